@@ -6,6 +6,10 @@ them to keyed tables and a search index through idempotent writes. The same
 DataFrame functions serve batch backfills and Structured Streaming jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from ledgerline.schemas import (
     MESSAGE_SCHEMA,
     TRANSACTION_SCHEMA,
@@ -14,6 +18,11 @@ from ledgerline.schemas import (
     SALES_PER_MONTH_SCHEMA,
 )
 
+# Functions of this package that run in Python workers (the bulk sender, the
+# running-total state function) travel by value, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "MESSAGE_SCHEMA",
     "TRANSACTION_SCHEMA",

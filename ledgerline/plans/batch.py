@@ -14,15 +14,15 @@ from ledgerline.functions.money import money_total
 from ledgerline.operators import documents, latest, running, totals
 from ledgerline.plans import inputs
 from ledgerline.schemas import (
+    CONSOLE_TABLE,
     DECODED_SCHEMA,
     INDEX_NAME,
     OUTPUT_TABLES,
-    REJECT_SCHEMA,
+    REJECTS_TABLE,
     SALES_PER_CATEGORY_TABLE,
     SALES_PER_DAY_TABLE,
     SALES_PER_MONTH_TABLE,
     TRANSACTIONS_TABLE,
-    TableSpec,
 )
 from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
@@ -30,11 +30,6 @@ from ledgerline.sinks.tables import TableStore, create_output_tables
 from ledgerline.sinks.upserts import transaction_changes
 from ledgerline.sources import decode
 
-# Quarantine of rejected messages, one row per seq.
-REJECTS_TABLE = TableSpec("rejects", REJECT_SCHEMA, ["seq"])
-# Records the console printed, one row per seq.
-CONSOLE_TABLE = TableSpec("console", DECODED_SCHEMA, ["seq"])
-
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.accepted_transactions(inputs.messages(spark, data_dir))
@@ -138,26 +133,10 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.search_documents(_accepted(spark, data_dir))
 
 
-def _versioned_actions(rows: DataFrame) -> DataFrame:
-    with_id = documents.indexable(rows)
-    return with_id.select(
-        F.lit(INDEX_NAME).alias("_index"),
-        F.col("transaction_id").alias("_id"),
-        documents.document_source(with_id).alias("source"),
-        F.col("seq").alias("_version"),
-    )
-
-
-def index_latest(store: TableStore, txns: DataFrame, commit: str, **delivery) -> None:
-    """Index the newest accepted message of each id; older ones would be replaced."""
-    newest = latest.latest_transactions(txns)
-    search_index.deliver(store, _versioned_actions(newest), commit, **delivery)
-
-
 def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bulk-index the accepted messages; returns the index's final content."""
     store = _store(spark, "index", store)
-    index_latest(store, _accepted(spark, data_dir), "batch")
+    search_index.index_newest(store, _accepted(spark, data_dir), "batch")
     return search_index.index_content(store)
 
 
@@ -281,5 +260,5 @@ def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | N
     store.write(SALES_PER_CATEGORY_TABLE.name, totals.sales_per_category(accepted, version=True), "backfill")
     store.write(SALES_PER_DAY_TABLE.name, totals.sales_per_day(accepted, version=True), "backfill")
     store.write(SALES_PER_MONTH_TABLE.name, totals.sales_per_month(accepted, version=True), "backfill")
-    index_latest(store, accepted, "backfill")
+    search_index.index_newest(store, accepted, "backfill")
     return output_summary(store)

@@ -154,14 +154,14 @@ SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(month(transaction_d
 FROM t GROUP BY 1, 2
 """)
 
-SALES_PER_DAY_AS_WRITTEN_SQL = _with_accepted(f"""
+SALES_PER_DAY_AS_WRITTEN_SQL = _with_accepted("""
 , ms AS (
   SELECT transaction_date AS instant, SUM(CAST(total_amount AS DECIMAL(38,9))) AS total, max(seq) AS last_seq
   FROM t GROUP BY transaction_date
 )
 SELECT CAST(instant AS DATE) AS transaction_date, CAST(arg_max(total, last_seq) AS DOUBLE) AS total_sales
 FROM ms GROUP BY 1
-""".replace("\n, ms AS", ", ms AS", 1))
+""")
 
 RECONCILE_DAILY_TOTALS_SQL = _with_accepted(f"""
 , d AS (
@@ -301,11 +301,6 @@ SELECT {columns} FROM {prior} p WHERE NOT EXISTS (SELECT 1 FROM n WHERE {match})
 """)
 
 
-def _body(sql: str) -> str:
-    """The SELECT of a totals query without its accepted-rows prefix."""
-    return sql.split("\n", 1)[1] if sql.startswith("WITH t AS") else sql
-
-
 def _strip(sql: str) -> str:
     prefix = f"WITH t AS ({DECODE_TRANSACTIONS_SQL})\n"
     return sql[len(prefix):]
@@ -372,3 +367,35 @@ ORACLE_SQL: dict[str, str] = {
     "reconcile_daily_totals": RECONCILE_DAILY_TOTALS_SQL,
     "sales_backfill_job": SALES_BACKFILL_JOB_SQL,
 }
+
+# The stored daily table with each date's as-written total replacing or adding its row.
+UPSERT_SALES_PER_DAY_AS_WRITTEN_SQL = _with_accepted("""
+, ms AS (
+  SELECT transaction_date AS instant, SUM(CAST(total_amount AS DECIMAL(38,9))) AS total, max(seq) AS last_seq
+  FROM t GROUP BY transaction_date
+), n AS (
+  SELECT CAST(instant AS DATE) AS transaction_date, CAST(arg_max(total, last_seq) AS DOUBLE) AS total_sales
+  FROM ms GROUP BY 1
+)
+SELECT transaction_date, total_sales FROM n
+UNION ALL
+SELECT transaction_date, total_sales FROM prior_sales_per_day p
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.transaction_date = p.transaction_date)
+""")
+
+# Streaming jobs end where the batch jobs over the same messages end.
+STREAM_ORACLE_SQL: dict[str, str] = {
+    "live_sales_job": SALES_BACKFILL_JOB_SQL,
+    "stream_transactions_upsert": UPSERT_TRANSACTIONS_SQL,
+    "stream_category_totals": UPSERT_SALES_PER_CATEGORY_SQL,
+    "stream_category_day_totals": UPSERT_SALES_PER_CATEGORY_DAY_SQL,
+    "stream_daily_totals": UPSERT_SALES_PER_DAY_SQL,
+    "stream_daily_totals_as_written": UPSERT_SALES_PER_DAY_AS_WRITTEN_SQL,
+    "stream_monthly_totals": UPSERT_SALES_PER_MONTH_SQL,
+    "stream_search_index": INDEX_TRANSACTIONS_SQL,
+    "stream_console_echo": DECODE_TRANSACTIONS_SQL,
+    "stream_decode_quarantine": DECODE_REJECTS_SQL,
+    "stream_running_category_totals": RUNNING_CATEGORY_TOTALS_SQL,
+    "stream_running_millisecond_totals": RUNNING_MILLISECOND_TOTALS_SQL,
+    "stream_running_monthly_totals": RUNNING_MONTHLY_TOTALS_SQL,
+}

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.latest import latest_per_key
-from ledgerline.schemas import TableSpec
+from ledgerline.operators.documents import document_source, indexable
+from ledgerline.operators.latest import latest_per_key, latest_transactions
+from ledgerline.schemas import INDEX_NAME, TableSpec
 
 RESULT_SCHEMA = (
     "_index string, _id string, source string, _version bigint, "
@@ -195,3 +196,19 @@ def failed_deliveries(store) -> DataFrame:
     rows = store.changes(DELIVERIES_TABLE.name)
     latest = latest_per_key(rows, ["_index", "_id"], "_version")
     return latest.where(F.col("status") >= 300)
+
+
+def versioned_actions(txns: DataFrame, index: str = INDEX_NAME) -> DataFrame:
+    """Index actions of transactions with an id, versioned by their seq."""
+    rows = indexable(txns)
+    return rows.select(
+        F.lit(index).alias("_index"),
+        F.col("transaction_id").alias("_id"),
+        document_source(rows).alias("source"),
+        F.col("seq").alias("_version"),
+    )
+
+
+def index_newest(store, txns: DataFrame, commit: str, **delivery) -> None:
+    """Index the newest accepted message of each id; older ones would be replaced anyway."""
+    deliver(store, versioned_actions(latest_transactions(txns)), commit, **delivery)

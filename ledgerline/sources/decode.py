@@ -50,7 +50,7 @@ def _reason(value: Column, parsed: Column, members: Column) -> Column:
         (parsed.isNull(), F.lit("invalid JSON")),
         (members.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
         (members.isNull(), F.lit("not a JSON object")),
-        (~trimmed.endswith("}"), F.lit("invalid JSON: data after the object")),
+        (~value.rlike(r"\}\s*$"), F.lit("invalid JSON: data after the object")),
         (F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", "))),
     ]
     for name in REQUIRED_FIELDS:
@@ -73,12 +73,13 @@ def _reason(value: Column, parsed: Column, members: Column) -> Column:
     return reason
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message row, keeping the verdict beside the typed columns.
 
     Returns ``seq, msg_value, status, reason`` followed by the twelve
-    transaction columns. ``status`` is ``accepted``, ``rejected`` or
-    ``skipped`` (the JSON literal null). Repeated seq rows are not merged here.
+    transaction columns and the ``keep`` columns of the input. ``status`` is
+    ``accepted``, ``rejected`` or ``skipped`` (the JSON literal null).
+    Repeated seq rows are not merged here.
     """
     value = F.col("msg_value")
     parsed = F.expr("try_parse_json(msg_value)")
@@ -86,16 +87,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("seq").cast("bigint").alias("seq"),
         value.alias("msg_value"),
         parsed.alias("_parsed"),
+        *keep,
     ).select(
         "seq",
         "msg_value",
+        *keep,
         F.expr("is_variant_null(_parsed)").alias("_is_null"),
         F.col("_parsed").isNull().alias("_unparsed"),
         F.expr("try_variant_get(_parsed, '$', 'map<string,string>')").alias("_m"),
     )
     members = F.col("_m")
     parsed_flag = F.when(~F.col("_unparsed"), F.lit(True))
-    reason = _reason(F.col("msg_value"), parsed_flag, members)
+    judged = staged.withColumn("_reason", _reason(F.col("msg_value"), parsed_flag, members))
+    reason = F.col("_reason")
     status = (
         F.when(F.col("_is_null") & F.col("_m").isNull(), F.lit(SKIPPED))
         .when(reason.isNotNull(), F.lit(REJECTED))
@@ -115,12 +119,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     typed["total_amount"] = number("totalAmount")
     typed["transaction_date"] = parse_event_time(_member(members, "transactionDate"))
 
-    return staged.select(
+    return judged.select(
         "seq",
         "msg_value",
         status.alias("status"),
-        F.when(status == REJECTED, reason).alias("reason"),
+        F.when(~(F.col("_is_null") & F.col("_m").isNull()), reason).alias("reason"),
         *[typed[c].alias(c) for c in DECODED_COLUMNS if c != "seq"],
+        *keep,
     )
 
 

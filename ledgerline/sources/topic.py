@@ -38,12 +38,16 @@ def read_topic(messages: DataFrame) -> DataFrame:
 def read_message_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None,
                         path_glob: str | None = None) -> DataFrame:
-    """A streaming read of message files, oldest file first.
+    """A streaming read of message files under ``path``, oldest file first.
 
     A new checkpoint starts from the earliest file; a restarted query resumes
     after the last file its checkpoint committed.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    reader = (
+        spark.readStream.schema(MESSAGE_SCHEMA)
+        .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path_glob is not None:
@@ -98,3 +102,30 @@ def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) ->
     options.pop("maxOffsetsPerTrigger", None)
     options["endingOffsets"] = "latest"
     return _from_kafka(spark.read.format("kafka").options(**options).load())
+
+
+def land_topic(messages: DataFrame, folder: str, files: int,
+               only: list[int] | None = None) -> list[str]:
+    """Land stored messages as message files for replay, in arrival order.
+
+    The seq range is cut into ``files`` consecutive slices and each slice is
+    written by its own job, one after the other, so a file stream reading the
+    folder oldest-first delivers the messages in seq order. Copies of a
+    message share its seq and land in the same file. ``only`` lands some
+    slices now and leaves the rest for a later call. Returns the folders
+    written, in delivery order.
+    """
+    bounds = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return []
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    step = max(1, -(-(hi - lo + 1) // max(1, files)))
+    written = []
+    for part, start in enumerate(range(lo, hi + 1, step)):
+        if only is not None and part not in only:
+            continue
+        path = f"{folder.rstrip('/')}/part-{part:05d}"
+        piece = messages.where((F.col("seq") >= start) & (F.col("seq") < start + step))
+        piece.select(*MESSAGE_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+        written.append(path)
+    return written

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from ledgerline.plans import batch, batch_sql, inputs
+from ledgerline.plans import batch, batch_sql, inputs, live
 from tests.frames import assert_same_rows
 
 JSON_COLUMNS = ("source",)
@@ -32,3 +32,14 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     want = run_reference(data_dir, batch_sql.ORACLE_SQL[name])
     assert list(got.columns) == list(want.columns)
     assert_same_rows(got, want, list(got.columns), JSON_COLUMNS)
+
+
+@pytest.mark.parametrize("name", sorted(batch_sql.STREAM_ORACLE_SQL))
+def test_stream_job_matches_reference_sql(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.001"
+    job = getattr(live, name)
+    kwargs = {"print_console": False} if name in ("live_sales_job", "stream_console_echo") else {}
+    got = job(spark, data_dir, **kwargs).toPandas()
+    want = run_reference(data_dir, batch_sql.STREAM_ORACLE_SQL[name])
+    assert list(got.columns) == list(want.columns)
+    assert_same_rows(got, want, list(got.columns), JSON_COLUMNS)
