@@ -81,20 +81,28 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ``accepted``, ``rejected`` or ``skipped`` (the JSON literal null).
     Repeated seq rows are not merged here.
     """
-    value = F.col("msg_value")
     parsed = F.expr("try_parse_json(msg_value)")
+    # The parse feeds a generator of exactly one row per message. Catalyst
+    # does not push filters through a generator, so a filter on the verdict
+    # reads the parsed members instead of parsing the payload again.
     staged = messages.select(
         F.col("seq").cast("bigint").alias("seq"),
-        value.alias("msg_value"),
+        F.col("msg_value"),
         parsed.alias("_parsed"),
         *keep,
     ).select(
         "seq",
         "msg_value",
         *keep,
-        F.expr("is_variant_null(_parsed)").alias("_is_null"),
-        F.col("_parsed").isNull().alias("_unparsed"),
-        F.expr("try_variant_get(_parsed, '$', 'map<string,string>')").alias("_m"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.expr("is_variant_null(_parsed)").alias("_is_null"),
+                    F.col("_parsed").isNull().alias("_unparsed"),
+                    F.expr("try_variant_get(_parsed, '$', 'map<string,string>')").alias("_m"),
+                )
+            )
+        ),
     )
     members = F.col("_m")
     parsed_flag = F.when(~F.col("_unparsed"), F.lit(True))
@@ -130,8 +138,15 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per seq: rows that repeat a seq are redeliveries of one message."""
-    return messages.dropDuplicates(["seq"])
+    """One row per seq: rows that repeat a seq are redeliveries of one message.
+
+    Redelivered rows are exact copies, so a ``distinct`` over all columns
+    removes them. Every column is a grouping key and there is no aggregate
+    buffer, so Spark runs a hash aggregate whose map-side combine folds the
+    copies of a message inside each task before the shuffle, however many
+    copies there are.
+    """
+    return messages.distinct()
 
 
 def accepted_transactions(messages: DataFrame) -> DataFrame:

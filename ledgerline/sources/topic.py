@@ -19,9 +19,20 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 OFFSET_BITS = 44
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """All stored message rows of a message folder or file, copies included."""
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """All stored message rows of a message folder or file, copies included.
+
+    Decoding is the costly step and runs where the rows are read. A topic
+    stored in fewer splits than the cluster has cores (one large row group,
+    say) is spread round-robin over the cores first; a topic stored in many
+    splits is decoded in place, without a shuffle.
+    """
+    frame = spark.read.parquet(path).select(*MESSAGE_COLUMNS)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if frame.rdd.getNumPartitions() < cores:
+            frame = frame.repartition(cores)
+    return frame
 
 
 def read_topic(messages: DataFrame) -> DataFrame:
@@ -29,10 +40,11 @@ def read_topic(messages: DataFrame) -> DataFrame:
 
     Rows that repeat a seq are redeliveries of one message. Nothing is decoded,
     trimmed or dropped: null keys and null, empty or malformed payloads stay.
-    The de-duplication is a hash aggregate on seq; its map-side combine folds
-    the copies of a message before the shuffle, however many there are.
+    Copies are identical rows, so the de-duplication is a ``distinct``: a hash
+    aggregate whose map-side combine folds the copies of a message before the
+    shuffle, however many there are.
     """
-    return messages.select(*MESSAGE_COLUMNS).dropDuplicates(["seq"])
+    return messages.select(*MESSAGE_COLUMNS).distinct()
 
 
 def read_message_stream(spark: SparkSession, path: str,
