@@ -62,26 +62,26 @@ def first_arrival_label(rows: DataFrame, key: str, label: str, order: str = "seq
 
 
 def running_category_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                            scale: int = MONEY_SCALE) -> DataFrame:
+                            scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Per accepted message: its category's running total, labelled with the
     UTC date of the category's first-arriving row."""
-    sales = category_sale(txns)
+    sales = category_sale(txns, dedupe)
     totals = running_sum(sales, ["category"], bucket_width=bucket_width, scale=scale)
     labelled = first_arrival_label(totals, "category", "transaction_date")
     return labelled.select("seq", "transaction_date", "category", "total_sales")
 
 
 def running_millisecond_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                               scale: int = MONEY_SCALE) -> DataFrame:
+                               scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Per accepted message: the running total of its exact millisecond instant."""
-    sales = daily_sale(txns)
+    sales = daily_sale(txns, dedupe)
     totals = running_sum(sales, ["transaction_time"], bucket_width=bucket_width, scale=scale)
     return totals.select("seq", "transaction_time", "transaction_date", "total_sales")
 
 
 def running_monthly_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                           scale: int = MONEY_SCALE) -> DataFrame:
+                           scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Per accepted message: the running total of its UTC year and month."""
-    sales = monthly_sale(txns)
+    sales = monthly_sale(txns, dedupe)
     totals = running_sum(sales, ["year", "month"], bucket_width=bucket_width, scale=scale)
     return totals.select("seq", "year", "month", "total_sales")

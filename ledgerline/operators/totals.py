@@ -7,6 +7,10 @@ the input changes nothing. All totals are hash aggregates with a map-side
 partial aggregation, so a hot category or day is folded inside each task
 before the shuffle.
 
+With ``dedupe=True`` the input may still hold redelivered copies of a
+message: each total removes them from its own narrow projection, so the
+de-duplication shuffles only the few columns the total reads.
+
 With ``version=True`` each total also carries ``_version``: the largest seq
 that contributed to it. A later state of a total always has a larger or equal
 version, which is what the keyed tables use to keep the newest total.
@@ -35,42 +39,47 @@ def _aggregate(txns: DataFrame, keys: list[Column], extra: list[Column],
     return txns.groupBy(*keys).agg(*aggs)
 
 
-def category_sale(txns: DataFrame) -> DataFrame:
+def _once(sales: DataFrame, dedupe: bool) -> DataFrame:
+    """Copies of a message are identical, so their projections are too."""
+    return sales.distinct() if dedupe else sales
+
+
+def category_sale(txns: DataFrame, dedupe: bool = False) -> DataFrame:
     """The category branch's projection: ``seq, transaction_date, category, amount``."""
-    return txns.select(
+    return _once(txns.select(
         "seq",
         calendar_date(F.col("transaction_date")).alias("transaction_date"),
         F.col("product_category").alias("category"),
         F.col("total_amount"),
-    )
+    ), dedupe)
 
 
-def daily_sale(txns: DataFrame) -> DataFrame:
+def daily_sale(txns: DataFrame, dedupe: bool = False) -> DataFrame:
     """The daily branch's projection: ``seq, transaction_time, transaction_date, amount``."""
-    return txns.select(
+    return _once(txns.select(
         "seq",
         F.col("transaction_date").alias("transaction_time"),
         calendar_date(F.col("transaction_date")).alias("transaction_date"),
         F.col("total_amount"),
-    )
+    ), dedupe)
 
 
-def monthly_sale(txns: DataFrame) -> DataFrame:
+def monthly_sale(txns: DataFrame, dedupe: bool = False) -> DataFrame:
     """The monthly branch's projection: ``seq, year, month, amount``."""
-    return txns.select(
+    return _once(txns.select(
         "seq",
         calendar_year(F.col("transaction_date")).alias("year"),
         calendar_month(F.col("transaction_date")).alias("month"),
         F.col("total_amount"),
-    )
+    ), dedupe)
 
 
 def sales_per_category(txns: DataFrame, scale: int = MONEY_SCALE,
-                       version: bool = False) -> DataFrame:
+                       version: bool = False, dedupe: bool = False) -> DataFrame:
     """Lifetime sales per exact category, labelled with the UTC date of the
     category's first-arriving row (smallest seq), as the live job's category
     table holds it. The label is a first arrival, not a sales day."""
-    sales = category_sale(txns)
+    sales = category_sale(txns, dedupe)
     out = _aggregate(
         sales,
         [F.col("category")],
@@ -83,29 +92,31 @@ def sales_per_category(txns: DataFrame, scale: int = MONEY_SCALE,
 
 
 def sales_per_category_day(txns: DataFrame, scale: int = MONEY_SCALE,
-                           version: bool = False) -> DataFrame:
+                           version: bool = False, dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar date and exact category."""
-    sales = category_sale(txns)
+    sales = category_sale(txns, dedupe)
     return _aggregate(sales, [F.col("transaction_date"), F.col("category")], [], scale, version)
 
 
-def sales_per_day(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False) -> DataFrame:
+def sales_per_day(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False,
+                  dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar date, however late the rows arrived."""
-    sales = daily_sale(txns)
+    sales = daily_sale(txns, dedupe)
     return _aggregate(sales, [F.col("transaction_date")], [], scale, version)
 
 
-def sales_per_month(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False) -> DataFrame:
+def sales_per_month(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False,
+                    dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar year and month."""
-    sales = monthly_sale(txns)
+    sales = monthly_sale(txns, dedupe)
     return _aggregate(sales, [F.col("year"), F.col("month")], [], scale, version)
 
 
-def sales_per_millisecond(txns: DataFrame, scale: int = MONEY_SCALE) -> DataFrame:
+def sales_per_millisecond(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Sales per exact millisecond instant, with the instant's last-arriving seq:
     ``transaction_time, transaction_date, total_sales, last_seq``. This is the
     grain the live job's daily branch really keys by."""
-    sales = daily_sale(txns)
+    sales = daily_sale(txns, dedupe)
     return sales.groupBy("transaction_time", "transaction_date").agg(
         _total(scale),
         F.max("seq").alias("last_seq"),
@@ -121,7 +132,7 @@ def days_as_written(per_millisecond: DataFrame, version: bool = False) -> DataFr
 
 
 def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE,
-                             version: bool = False) -> DataFrame:
+                             version: bool = False, dedupe: bool = False) -> DataFrame:
     """Daily totals as the live job's daily table ends up.
 
     The job keys its daily sums by the exact millisecond and overwrites the
@@ -129,18 +140,18 @@ def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE,
     its last-arriving row (largest seq); other instants of the day do not
     count. For reconciling with tables that job wrote.
     """
-    return days_as_written(sales_per_millisecond(txns, scale), version)
+    return days_as_written(sales_per_millisecond(txns, scale, dedupe), version)
 
 
 def reconcile_daily_totals(txns: DataFrame, scale: int = MONEY_SCALE,
-                           tolerance: float = 0.005) -> DataFrame:
+                           tolerance: float = 0.005, dedupe: bool = False) -> DataFrame:
     """True daily totals beside the totals as written, flagging the days that differ.
 
     Both columns come from one millisecond aggregate: a day's true total is
     the exact sum of its milliseconds' totals, its written total the total of
     its last-arriving millisecond. The rows are shuffled once.
     """
-    sales = daily_sale(txns)
+    sales = daily_sale(txns, dedupe)
     per_ms = sales.groupBy("transaction_time", "transaction_date").agg(
         money_sum(F.col("total_amount"), scale).alias("_ms_total"),
         F.max("seq").alias("last_seq"),

@@ -32,9 +32,15 @@ from ledgerline.sources import decode
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows, one per seq."""
     return decode.accepted_transactions(inputs.messages(spark, data_dir))
 
 
+def _copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rows with redelivered copies kept, for consumers that fold them."""
+    return decode.accepted_rows(inputs.messages(spark, data_dir))
+
+
 def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableStore:
     return store if store is not None else TableStore(spark, new_run_folder(spark, name))
 
@@ -73,56 +79,56 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_category(_accepted(spark, data_dir))
+    return totals.sales_per_category(_copies(spark, data_dir), dedupe=True)
 
 
 def sales_per_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_category_day(_accepted(spark, data_dir))
+    return totals.sales_per_category_day(_copies(spark, data_dir), dedupe=True)
 
 
 def sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_day(_accepted(spark, data_dir))
+    return totals.sales_per_day(_copies(spark, data_dir), dedupe=True)
 
 
 def sales_per_day_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_day_as_written(_accepted(spark, data_dir))
+    return totals.sales_per_day_as_written(_copies(spark, data_dir), dedupe=True)
 
 
 def sales_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_month(_accepted(spark, data_dir))
+    return totals.sales_per_month(_copies(spark, data_dir), dedupe=True)
 
 
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.reconcile_daily_totals(_accepted(spark, data_dir))
+    return totals.reconcile_daily_totals(_copies(spark, data_dir), dedupe=True)
 
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest.latest_transactions(_accepted(spark, data_dir))
+    return latest.latest_transactions(_copies(spark, data_dir))
 
 
 def deduplicated_sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales counting each transaction once, at its latest version."""
-    return totals.sales_per_day(latest.latest_transactions(_accepted(spark, data_dir)))
+    return totals.sales_per_day(latest.latest_transactions(_copies(spark, data_dir)))
 
 
 def deduplicated_sales_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_month(latest.latest_transactions(_accepted(spark, data_dir)))
+    return totals.sales_per_month(latest.latest_transactions(_copies(spark, data_dir)))
 
 
 def deduplicated_sales_per_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_category_day(latest.latest_transactions(_accepted(spark, data_dir)))
+    return totals.sales_per_category_day(latest.latest_transactions(_copies(spark, data_dir)))
 
 
 def running_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_category_totals(_accepted(spark, data_dir))
+    return running.running_category_totals(_copies(spark, data_dir), dedupe=True)
 
 
 def running_millisecond_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_millisecond_totals(_accepted(spark, data_dir))
+    return running.running_millisecond_totals(_copies(spark, data_dir), dedupe=True)
 
 
 def running_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running.running_monthly_totals(_accepted(spark, data_dir))
+    return running.running_monthly_totals(_copies(spark, data_dir), dedupe=True)
 
 
 # --- search documents -------------------------------------------------------
@@ -136,7 +142,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bulk-index the accepted messages; returns the index's final content."""
     store = _store(spark, "index", store)
-    search_index.index_newest(store, _accepted(spark, data_dir), "batch")
+    search_index.index_newest(store, _copies(spark, data_dir), "batch")
     return search_index.index_content(store)
 
 
@@ -174,13 +180,13 @@ def create_sink_tables(spark: SparkSession, data_dir: str, store: TableStore | N
 
 def upsert_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     store = open_output_tables(spark, data_dir, "transactions", store)
-    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_accepted(spark, data_dir)), "batch")
+    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_copies(spark, data_dir)), "batch")
     return store.read(TRANSACTIONS_TABLE.name)
 
 
 def _upsert_total(spark: SparkSession, data_dir: str, table: str, compute, store: TableStore | None) -> DataFrame:
     store = open_output_tables(spark, data_dir, table, store)
-    store.write(table, compute(_accepted(spark, data_dir), version=True), "batch")
+    store.write(table, compute(_copies(spark, data_dir), version=True, dedupe=True), "batch")
     return store.read(table)
 
 

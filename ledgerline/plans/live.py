@@ -34,7 +34,7 @@ from ledgerline.sources.topic import land_topic, read_message_stream
 from ledgerline.streaming.jobs import RecordOutputs, StreamSettings, start_days_as_written, start_records, start_totals
 from ledgerline.streaming.running import running_table, start_running
 
-REPLAY_FILES = 6
+REPLAY_FILES = 4
 
 
 class Replay:

@@ -212,3 +212,14 @@ def versioned_actions(txns: DataFrame, index: str = INDEX_NAME) -> DataFrame:
 def index_newest(store, txns: DataFrame, commit: str, **delivery) -> None:
     """Index the newest accepted message of each id; older ones would be replaced anyway."""
     deliver(store, versioned_actions(latest_transactions(txns)), commit, **delivery)
+
+
+def write_bulk_files(docs: DataFrame, path: str) -> None:
+    """Write ``_index, _id, source`` rows as NDJSON bulk bodies, for loading later.
+
+    Each line pair is an ``index`` action and its document; every file is a
+    valid ``_bulk`` request body.
+    """
+    action = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_id")).alias("index")))
+    lines = docs.select(F.concat_ws("\n", action, F.col("source")).alias("value"))
+    lines.write.mode("overwrite").text(path)

@@ -149,16 +149,23 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def accepted_rows(messages: DataFrame) -> DataFrame:
+    """Typed rows of the accepted messages, redelivered copies still included.
+
+    For consumers that de-duplicate what they project (the totals), or that
+    need no de-duplication because copies are identical (latest per id).
+    """
+    decoded = decode_messages(messages)
+    return decoded.where(F.col("status") == ACCEPTED).select(*DECODED_COLUMNS)
+
+
 def accepted_transactions(messages: DataFrame) -> DataFrame:
     """Typed rows of the accepted messages, one per seq.
 
     Decoding is a narrow projection, so it runs before the seq de-duplication
     and only the typed columns reach the shuffle.
     """
-    decoded = decode_messages(messages)
-    return distinct_messages(
-        decoded.where(F.col("status") == ACCEPTED).select(*DECODED_COLUMNS)
-    )
+    return distinct_messages(accepted_rows(messages))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

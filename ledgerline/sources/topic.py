@@ -24,14 +24,15 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
 
     Decoding is the costly step and runs where the rows are read. A topic
     stored in fewer splits than the cluster has cores (one large row group,
-    say) is spread round-robin over the cores first; a topic stored in many
-    splits is decoded in place, without a shuffle.
+    say) is first spread over the cores by a hash of seq; the copies of a
+    message then share a partition, so the later seq de-duplication needs no
+    shuffle of its own. A topic stored in many splits is decoded in place.
     """
     frame = spark.read.parquet(path).select(*MESSAGE_COLUMNS)
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if frame.rdd.getNumPartitions() < cores:
-            frame = frame.repartition(cores)
+            frame = frame.repartition(cores, "seq")
     return frame
 
 
