@@ -1,8 +1,9 @@
 """The live sales job and its streaming branches, replayed from stored messages.
 
 ``live_sales_job`` is the entry point of the live job: one start creates the
-four tables, then runs the totals queries (category, day, month) and the
-per-record query (transactions, index, console, quarantine) together.
+four tables, then runs two queries together: one stateful query keeps the
+category, daily and monthly totals, one stateless query feeds the
+transactions table, the index, the console and the quarantine.
 
 The ``stream_*`` jobs each run one branch. Every job here replays the stored
 topic through its streaming queries: the topic is landed as message files in
@@ -31,7 +32,14 @@ from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
 from ledgerline.sinks.tables import TableStore, create_output_tables
 from ledgerline.sources.topic import land_topic, read_message_stream
-from ledgerline.streaming.jobs import RecordOutputs, StreamSettings, start_days_as_written, start_records, start_totals
+from ledgerline.streaming.jobs import (
+    RecordOutputs,
+    StreamSettings,
+    start_all_totals,
+    start_days_as_written,
+    start_records,
+    start_totals,
+)
 from ledgerline.streaming.running import running_table, start_running
 
 REPLAY_FILES = 4
@@ -41,17 +49,20 @@ class Replay:
     """A run folder holding landed message files, checkpoints and tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, files: int = REPLAY_FILES,
-                 settings: StreamSettings | None = None):
+                 settings: StreamSettings | None = None, files_per_batch: int | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = new_run_folder(spark, name)
         self.landing = f"{self.root}/landing"
         self.files = files
+        self.files_per_batch = files_per_batch
         self.settings = settings or StreamSettings(checkpoint_root=f"{self.root}/checkpoints")
         self.store = TableStore(spark, f"{self.root}/tables")
 
     def messages(self) -> DataFrame:
-        return read_message_stream(self.spark, self.landing, max_files_per_trigger=1)
+        spread = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return read_message_stream(self.spark, self.landing, max_files_per_trigger=self.files_per_batch,
+                                   spread=spread)
 
     def run(self, start: Callable[[DataFrame], list]) -> None:
         """Deliver the topic in two parts, running the queries after each."""
@@ -167,10 +178,13 @@ def start_live_job(messages: DataFrame, store: TableStore, settings: StreamSetti
         rejects=True,
         delivery=delivery or {},
     )
+    totals = {
+        "category": SALES_PER_CATEGORY_TABLE.name,
+        "day": SALES_PER_DAY_TABLE.name,
+        "month": SALES_PER_MONTH_TABLE.name,
+    }
     return [
-        start_totals(messages, store, SALES_PER_CATEGORY_TABLE.name, "category", settings),
-        start_totals(messages, store, SALES_PER_DAY_TABLE.name, "day", settings),
-        start_totals(messages, store, SALES_PER_MONTH_TABLE.name, "month", settings),
+        start_all_totals(messages, store, totals, settings),
         start_records(messages, store, outputs, settings),
     ]
 

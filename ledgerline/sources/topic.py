@@ -50,11 +50,16 @@ def read_topic(messages: DataFrame) -> DataFrame:
 
 def read_message_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None,
-                        path_glob: str | None = None) -> DataFrame:
+                        path_glob: str | None = None,
+                        spread: int | None = None) -> DataFrame:
     """A streaming read of message files under ``path``, oldest file first.
 
     A new checkpoint starts from the earliest file; a restarted query resumes
-    after the last file its checkpoint committed.
+    after the last file its checkpoint committed. A file is one task, so a
+    micro-batch of few large files can be ``spread`` over that many
+    partitions by a hash of seq before decoding; with the session's shuffle
+    partition count, the seq de-duplication state then needs no second
+    shuffle.
     """
     reader = (
         spark.readStream.schema(MESSAGE_SCHEMA)
@@ -65,7 +70,10 @@ def read_message_stream(spark: SparkSession, path: str,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path_glob is not None:
         reader = reader.option("pathGlobFilter", path_glob)
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    frame = reader.parquet(path).select(*MESSAGE_COLUMNS)
+    if spread:
+        frame = frame.repartition(spread, "seq")
+    return frame
 
 
 def kafka_position_seq(partition_col: str = "partition", offset_col: str = "offset"):

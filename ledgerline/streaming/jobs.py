@@ -175,3 +175,66 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
             batch.unpersist()
 
     return _start(decoded, name, settings, write, "append")
+
+
+def _kinds_of(txns: DataFrame, kinds: list[str]) -> DataFrame:
+    """One row per transaction and kind of total, with that kind's key columns."""
+    date = F.to_date(F.col("transaction_date"))
+    keys = {
+        "category": (F.lit(None).cast("date"), F.col("product_category"), F.lit(None).cast("int"), F.lit(None).cast("int")),
+        "category_day": (date, F.col("product_category"), F.lit(None).cast("int"), F.lit(None).cast("int")),
+        "day": (date, F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("int")),
+        "month": (F.lit(None).cast("date"), F.lit(None).cast("string"),
+                  F.year("transaction_date").cast("int"), F.month("transaction_date").cast("int")),
+    }
+    entries = [
+        F.struct(F.lit(kind).alias("kind"), k_date.alias("k_date"), k_cat.alias("k_category"),
+                 k_year.alias("k_year"), k_month.alias("k_month"))
+        for kind in kinds
+        for k_date, k_cat, k_year, k_month in [keys[kind]]
+    ]
+    return txns.select("seq", "transaction_date", "total_amount", F.inline(F.array(*entries)))
+
+
+def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, str],
+                     settings: StreamSettings, name: str = "totals") -> StreamingQuery:
+    """Maintain several kinds of totals in one stateful query.
+
+    ``tables`` maps a kind (``category``, ``category_day``, ``day``,
+    ``month``) to its table. Every transaction is decoded and de-duplicated
+    once, then emitted once per kind and aggregated by (kind, key): one read
+    of the topic and one state for all totals, instead of one per table.
+    """
+    from ledgerline.functions.money import money_sum
+
+    kinds = list(tables)
+    txns = accepted_stream(messages, settings)
+    rows = _kinds_of(txns, kinds)
+    state = rows.groupBy("kind", "k_date", "k_category", "k_year", "k_month").agg(
+        money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
+        F.max("seq").alias("_version"),
+        F.min_by(F.to_date(F.col("transaction_date")), F.col("seq")).alias("first_date"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            commit = commit_name(name, batch_id)
+            for kind, table in tables.items():
+                part = batch.where(F.col("kind") == kind)
+                if kind == "category":
+                    out = part.select(F.col("first_date").alias("transaction_date"),
+                                      F.col("k_category").alias("category"), "total_sales", "_version")
+                elif kind == "category_day":
+                    out = part.select(F.col("k_date").alias("transaction_date"),
+                                      F.col("k_category").alias("category"), "total_sales", "_version")
+                elif kind == "day":
+                    out = part.select(F.col("k_date").alias("transaction_date"), "total_sales", "_version")
+                else:
+                    out = part.select(F.col("k_year").alias("year"), F.col("k_month").alias("month"),
+                                      "total_sales", "_version")
+                store.write(table, out, commit)
+        finally:
+            batch.unpersist()
+
+    return _start(state, name, settings, write, "update")
