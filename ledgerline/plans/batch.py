@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_total
-from ledgerline.operators import documents, latest, running, totals
+from ledgerline.operators import audits, documents, latest, running, totals
 from ledgerline.plans import inputs
 from ledgerline.schemas import (
     CONSOLE_TABLE,
@@ -268,3 +268,23 @@ def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | N
     store.write(SALES_PER_MONTH_TABLE.name, totals.sales_per_month(accepted, version=True), "backfill")
     search_index.index_newest(store, accepted, "backfill")
     return output_summary(store)
+
+
+# --- audits -------------------------------------------------------------------
+
+
+def sales_per_currency_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales split by currency, with the messages counted."""
+    return audits.sales_per_currency_day(_copies(spark, data_dir), dedupe=True)
+
+
+def amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted messages whose amount differs from price times quantity by more than half a cent."""
+    return audits.amount_mismatches(_copies(spark, data_dir), dedupe=True)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival date, how late the accepted messages came after their sales."""
+    decoded = decode.decode_messages(inputs.messages(spark, data_dir), keep=("msg_time",))
+    accepted = decoded.where(F.col("status") == decode.ACCEPTED)
+    return audits.late_arrival_profile(accepted, dedupe=True)

@@ -339,7 +339,48 @@ SALES_BACKFILL_JOB_SQL = "\nUNION ALL\n".join(
     ]
 )
 
+SALES_PER_CURRENCY_DAY_SQL = _with_accepted(f"""
+SELECT CAST(transaction_date AS DATE) AS transaction_date, currency,
+       {_MONEY.format('total_amount')} AS total_sales, count(*) AS messages
+FROM t GROUP BY 1, 2
+""")
+
+AMOUNT_MISMATCHES_SQL = _with_accepted("""
+SELECT seq, transaction_id, product_price, product_quantity, total_amount,
+       CAST(CAST(product_price AS DECIMAL(38,9)) * CAST(product_quantity AS DECIMAL(38,9)) AS DOUBLE) AS expected_amount,
+       CAST(CAST(total_amount AS DECIMAL(38,9))
+            - CAST(product_price AS DECIMAL(38,9)) * CAST(product_quantity AS DECIMAL(38,9)) AS DOUBLE) AS difference
+FROM t
+WHERE abs(CAST(total_amount AS DECIMAL(38,9))
+          - CAST(product_price AS DECIMAL(38,9)) * CAST(product_quantity AS DECIMAL(38,9))) > 0.005
+""")
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH a AS (
+  SELECT d.seq, d.total_amount, d.transaction_date, m.msg_time
+  FROM ({DECODED_MESSAGES_SQL}) d
+  JOIN (SELECT DISTINCT seq, msg_time FROM txn_messages) m USING (seq)
+  WHERE d.status = 'accepted'
+), l AS (
+  SELECT CAST(msg_time AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+         (epoch_ms(msg_time) - epoch_ms(transaction_date)) / 1000.0 AS late, total_amount
+  FROM a
+)
+SELECT arrival_date,
+  CASE WHEN late < 0 THEN 'ahead of arrival'
+       WHEN late < 3600 THEN 'within an hour'
+       WHEN late < 86400 THEN 'within a day'
+       WHEN late < 2592000 THEN 'within 30 days'
+       ELSE 'later' END AS lateness,
+  count(*) AS messages,
+  {_MONEY.format('total_amount')} AS total_sales
+FROM l GROUP BY 1, 2
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "sales_per_currency_day": SALES_PER_CURRENCY_DAY_SQL,
+    "amount_mismatches": AMOUNT_MISMATCHES_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
     "read_topic": READ_TOPIC_SQL,
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
     "decode_rejects": DECODE_REJECTS_SQL,
