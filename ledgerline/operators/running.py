@@ -11,6 +11,8 @@ each key is cut into seq-range buckets instead:
    one row per bucket only;
 4. the running total is (1) plus (3), joined on ``(key, bucket)``.
 
+The input is checkpointed once first, so the branches do not each decode it.
+
 Sums are exact decimals, so the result does not depend on the partitioning.
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY_SCALE, exact_money, money_type
 from ledgerline.operators.totals import category_sale, daily_sale, monthly_sale
+from ledgerline.session import materialize
 
 # Seq values per bucket; seqs are distinct, so also the most rows a bucket holds.
 DEFAULT_BUCKET_WIDTH = 1 << 20
@@ -28,9 +31,16 @@ DEFAULT_BUCKET_WIDTH = 1 << 20
 
 def running_sum(rows: DataFrame, keys: list[str], amount: str = "total_amount",
                 order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                scale: int = MONEY_SCALE, output: str = "total_sales") -> DataFrame:
+                scale: int = MONEY_SCALE, output: str = "total_sales",
+                first_label: str | None = None) -> DataFrame:
     """Add ``output``: the sum of ``amount`` over rows of the same keys with
-    ``order`` up to and including this row. ``order`` must be distinct."""
+    ``order`` up to and including this row. ``order`` must be distinct.
+
+    With ``first_label``, that column is replaced by its value on the key's
+    row with the smallest ``order``, taken from the bucket totals rather than
+    from another pass over the rows.
+    """
+    rows = materialize(rows)
     bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
     staged = rows.withColumn("_bucket", bucket).withColumn("_amount", exact_money(F.col(amount), scale))
 
@@ -39,26 +49,26 @@ def running_sum(rows: DataFrame, keys: list[str], amount: str = "total_amount",
     )
     local = staged.withColumn("_local", F.sum("_amount").over(inside))
 
-    chunks = staged.groupBy(*keys, "_bucket").agg(F.sum("_amount").alias("_chunk"))
+    chunk_aggs = [F.sum("_amount").alias("_chunk")]
+    if first_label:
+        chunk_aggs += [F.min(order).alias("_first_order"), F.min_by(first_label, order).alias("_first_label")]
+    chunks = staged.groupBy(*keys, "_bucket").agg(*chunk_aggs)
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunks.select(
+    offset_cols = [
         *keys,
         "_bucket",
         F.coalesce(F.sum("_chunk").over(before), F.lit(0).cast(money_type(scale))).alias("_offset"),
-    )
+    ]
+    if first_label:
+        whole_key = Window.partitionBy(*keys)
+        offset_cols.append(F.min_by("_first_label", "_first_order").over(whole_key).alias("_label"))
+    offsets = chunks.select(*offset_cols)
     joined = local.join(offsets, on=[*keys, "_bucket"], how="inner")
     total = (F.col("_local") + F.col("_offset")).cast("double")
-    return joined.withColumn(output, total).drop("_bucket", "_amount", "_local", "_offset")
-
-
-def first_arrival_label(rows: DataFrame, key: str, label: str, order: str = "seq") -> DataFrame:
-    """Add the ``label`` of the key's row with the smallest ``order``.
-
-    A ``min_by`` aggregate per key (partially combined) joined back, instead of
-    a window over the whole key.
-    """
-    firsts = rows.groupBy(key).agg(F.min_by(label, order).alias("_first"))
-    return rows.drop(label).join(firsts, on=key, how="inner").withColumnRenamed("_first", label)
+    out = joined.withColumn(output, total)
+    if first_label:
+        out = out.withColumn(first_label, F.col("_label")).drop("_label")
+    return out.drop("_bucket", "_amount", "_local", "_offset")
 
 
 def running_category_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
@@ -66,9 +76,9 @@ def running_category_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_
     """Per accepted message: its category's running total, labelled with the
     UTC date of the category's first-arriving row."""
     sales = category_sale(txns, dedupe)
-    totals = running_sum(sales, ["category"], bucket_width=bucket_width, scale=scale)
-    labelled = first_arrival_label(totals, "category", "transaction_date")
-    return labelled.select("seq", "transaction_date", "category", "total_sales")
+    totals = running_sum(sales, ["category"], bucket_width=bucket_width, scale=scale,
+                         first_label="transaction_date")
+    return totals.select("seq", "transaction_date", "category", "total_sales")
 
 
 def running_millisecond_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,

@@ -37,16 +37,20 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerline",
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a local test session, a fresh folder is
-    created and registered as the checkpoint directory.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory) and
+    makes sure the context checkpoints there. Only when neither is set, as in
+    a local test session, a fresh folder is created and registered.
     """
+    context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    if folder:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    folder = context.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.sparkContext.setCheckpointDir(folder)
+        context.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
@@ -54,3 +58,14 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run, inside the shared checkpoint folder."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(frame):
+    """Write a DataFrame to the shared checkpoint folder and read it back.
+
+    Cuts the lineage where several branches of one job read the same costly
+    input (a decode and a de-duplication), so it is computed once; the files
+    survive the loss of an executor.
+    """
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint(eager=True)
