@@ -1,10 +1,11 @@
 """Decode JSON transaction messages into typed rows.
 
-Each message's payload is parsed once into a VARIANT and read as a map of
-member name to member text, so that unknown members can be found, numbers
-given as text convert, and null and missing members can be told from bad
-ones. Every rule is a column expression: decoding is a narrow, codegen-friendly
-projection and never leaves the JVM.
+Each payload is parsed once with ``from_json`` into its twelve members as
+text, under strict JSON rules, and its member names are listed with
+``json_object_keys``, so that unknown members can be found, numbers given as
+text convert, and null and missing members can be told from bad ones. Every
+rule is a column expression: decoding is a narrow projection that never
+leaves the JVM.
 
 A payload is rejected when it is null, empty or invalid JSON, not an object,
 has a member outside the twelve transaction fields, lacks transactionId,
@@ -21,10 +22,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerline.functions.numbers import is_number_text, number_from_text, whole_toward_zero
+from ledgerline.functions.numbers import number_from_text, whole_toward_zero
 from ledgerline.functions.times import parse_event_time
-from ledgerline.schemas import DECODED_COLUMNS, FIELD_TO_COLUMN, NUMBER_FIELDS, STRING_FIELDS
+from ledgerline.schemas import DECODED_COLUMNS, FIELD_TO_COLUMN, STRING_FIELDS
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -33,38 +35,60 @@ SKIPPED = "skipped"
 REQUIRED_FIELDS = ["transactionId", "productCategory", "transactionDate"]
 
 
-def _member(members: Column, name: str) -> Column:
-    return members.getItem(name)
+# The twelve members, all read as text: numbers keep their JSON spelling,
+# strings are unescaped. The extra field receives payloads that are not
+# valid JSON under strict rules (no single quotes, NaN or raw control codes).
+_CORRUPT = "_corrupt"
+_MEMBER_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType(), True) for name in FIELD_TO_COLUMN]
+    + [T.StructField(_CORRUPT, T.StringType(), True)]
+)
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+}
+_LITERAL_NULL = r"^\s*null\s*$"
+
+
+def _fields(members: Column, keys: Column) -> Column:
+    """Everything the rules and the row need, each computed once per message."""
+    known = F.array(*[F.lit(n) for n in FIELD_TO_COLUMN])
+    values = [members.getField(name).alias(name) for name in FIELD_TO_COLUMN]
+    return F.struct(
+        members.getField(_CORRUPT).alias("_corrupt"),
+        F.array_except(keys, known).alias("_unknown"),
+        parse_event_time(members.getField("transactionDate")).alias("_time"),
+        number_from_text(members.getField("productPrice")).alias("_price"),
+        number_from_text(members.getField("productQuantity")).alias("_quantity"),
+        number_from_text(members.getField("totalAmount")).alias("_amount"),
+        *values,
+    )
 
 
-def _reason(value: Column, parsed: Column, members: Column) -> Column:
+def _reason() -> Column:
     """The first broken rule of a message, or null when it is accepted."""
+    value = F.col("msg_value")
     trimmed = F.trim(value)
-    unknown = F.filter(
-        F.map_keys(members),
-        lambda k: ~F.array_contains(F.array(*[F.lit(n) for n in FIELD_TO_COLUMN]), k),
-    )
+    keys = F.col("_keys")
     rules: list[tuple[Column, Column]] = [
         (value.isNull(), F.lit("null payload")),
         (trimmed == "", F.lit("empty payload")),
-        (parsed.isNull(), F.lit("invalid JSON")),
-        (members.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
-        (members.isNull(), F.lit("not a JSON object")),
+        (keys.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
+        (keys.isNull() & value.rlike(r'^\s*(true|false|-?[0-9]|")'), F.lit("not a JSON object")),
+        (keys.isNull() | F.col("_corrupt").isNotNull(), F.lit("invalid JSON")),
         (~value.rlike(r"\}\s*$"), F.lit("invalid JSON: data after the object")),
-        (F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", "))),
+        (F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join("_unknown", ", "))),
     ]
     for name in REQUIRED_FIELDS:
-        rules.append((_member(members, name).isNull(), F.lit(f"missing {name}")))
-    rules.append(
-        (parse_event_time(_member(members, "transactionDate")).isNull(),
-         F.lit("unparseable transactionDate"))
-    )
-    for name in NUMBER_FIELDS:
-        text = _member(members, name)
-        rules.append((text.isNotNull() & ~is_number_text(text), F.lit(f"non-numeric {name}")))
-    quantity = _member(members, "productQuantity")
+        rules.append((F.col(name).isNull(), F.lit(f"missing {name}")))
+    rules.append((F.col("_time").isNull(), F.lit("unparseable transactionDate")))
+    for name, parsed in (("productPrice", "_price"), ("productQuantity", "_quantity"), ("totalAmount", "_amount")):
+        rules.append((F.col(name).isNotNull() & F.col(parsed).isNull(), F.lit(f"non-numeric {name}")))
     rules.append(
-        (quantity.isNotNull() & whole_toward_zero(number_from_text(quantity)).isNull(),
+        (F.col("_quantity").isNotNull() & whole_toward_zero(F.col("_quantity")).isNull(),
          F.lit("productQuantity out of range"))
     )
     reason = F.lit(None).cast("string")
@@ -81,57 +105,38 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     ``accepted``, ``rejected`` or ``skipped`` (the JSON literal null).
     Repeated seq rows are not merged here.
     """
-    parsed = F.expr("try_parse_json(msg_value)")
-    # The parse feeds a generator of exactly one row per message. Catalyst
-    # does not push filters through a generator, so a filter on the verdict
-    # reads the parsed members instead of parsing the payload again.
-    staged = messages.select(
+    # The payload is parsed in a projection that feeds a generator of exactly
+    # one row per message. Catalyst does not push filters through a
+    # generator, so a filter on the verdict reads the parsed fields instead of
+    # parsing the payload again.
+    parsed = messages.select(
         F.col("seq").cast("bigint").alias("seq"),
         F.col("msg_value"),
-        parsed.alias("_parsed"),
-        *keep,
-    ).select(
-        "seq",
-        "msg_value",
         *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.expr("is_variant_null(_parsed)").alias("_is_null"),
-                    F.col("_parsed").isNull().alias("_unparsed"),
-                    F.expr("try_variant_get(_parsed, '$', 'map<string,string>')").alias("_m"),
-                )
-            )
-        ),
+        F.from_json(F.col("msg_value"), _MEMBER_SCHEMA, _JSON_OPTIONS).alias("_members"),
+        F.json_object_keys(F.col("msg_value")).alias("_keys"),
     )
-    members = F.col("_m")
-    parsed_flag = F.when(~F.col("_unparsed"), F.lit(True))
-    judged = staged.withColumn("_reason", _reason(F.col("msg_value"), parsed_flag, members))
-    reason = F.col("_reason")
+    fields = parsed.select(
+        "seq", "msg_value", *keep, "_keys",
+        F.inline(F.array(_fields(F.col("_members"), F.col("_keys")))),
+    )
+    judged = fields.withColumn("_reason", _reason())
+    skipped = F.coalesce(F.col("msg_value").rlike(_LITERAL_NULL), F.lit(False))
     status = (
-        F.when(F.col("_is_null") & F.col("_m").isNull(), F.lit(SKIPPED))
-        .when(reason.isNotNull(), F.lit(REJECTED))
+        F.when(skipped, F.lit(SKIPPED))
+        .when(F.col("_reason").isNotNull(), F.lit(REJECTED))
         .otherwise(F.lit(ACCEPTED))
     )
-
-    def number(name: str) -> Column:
-        return F.coalesce(number_from_text(_member(members, name)), F.lit(0.0))
-
-    typed = {}
-    for name in STRING_FIELDS:
-        typed[FIELD_TO_COLUMN[name]] = _member(members, name)
-    typed["product_price"] = number("productPrice")
-    typed["product_quantity"] = F.coalesce(
-        whole_toward_zero(number_from_text(_member(members, "productQuantity"))), F.lit(0)
-    )
-    typed["total_amount"] = number("totalAmount")
-    typed["transaction_date"] = parse_event_time(_member(members, "transactionDate"))
-
+    typed = {FIELD_TO_COLUMN[name]: F.col(name) for name in STRING_FIELDS}
+    typed["product_price"] = F.coalesce(F.col("_price"), F.lit(0.0))
+    typed["product_quantity"] = F.coalesce(whole_toward_zero(F.col("_quantity")), F.lit(0))
+    typed["total_amount"] = F.coalesce(F.col("_amount"), F.lit(0.0))
+    typed["transaction_date"] = F.col("_time")
     return judged.select(
         "seq",
         "msg_value",
         status.alias("status"),
-        F.when(~(F.col("_is_null") & F.col("_m").isNull()), reason).alias("reason"),
+        F.when(~skipped, F.col("_reason")).alias("reason"),
         *[typed[c].alias(c) for c in DECODED_COLUMNS if c != "seq"],
         *keep,
     )
