@@ -26,9 +26,10 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
+from ledgerline.sinks.console import print_records
 from ledgerline.sinks.tables import TableStore, create_output_tables
 from ledgerline.sinks.upserts import transaction_changes
-from ledgerline.sources import decode
+from ledgerline.sources import decode, topic
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,7 @@ def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableSto
 
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole topic from its earliest message, one row per distinct seq."""
-    from ledgerline.sources.topic import read_topic as distinct_topic
-
-    return distinct_topic(inputs.messages(spark, data_dir))
+    return topic.read_topic(inputs.messages(spark, data_dir))
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +258,6 @@ def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | N
     store.write(REJECTS_TABLE.name, rejected.withColumn("_version", F.col("seq")), "backfill")
     store.write(CONSOLE_TABLE.name, accepted.withColumn("_version", F.col("seq")), "backfill")
     if print_console:
-        from ledgerline.sinks.console import print_records
-
         print_records(accepted)
     store.write(TRANSACTIONS_TABLE.name, transaction_changes(accepted), "backfill")
     store.write(SALES_PER_CATEGORY_TABLE.name, totals.sales_per_category(accepted, version=True), "backfill")
