@@ -1,6 +1,8 @@
 """Time expressions: parse message times, format them, and derive calendar keys.
 
-All calendar keys are taken in the session time zone, which the jobs pin to UTC.
+Calendar keys and message texts are in UTC whatever the session time zone:
+they are computed from the epoch offset of the instant, not from a rendering
+of it.
 """
 
 from __future__ import annotations
@@ -14,9 +16,11 @@ ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d
 EPOCH_MILLIS = r"^-?\d{1,16}$"
 # Instants beyond year 9999 are not times of sale.
 _MAX_EPOCH_MILLIS = 253402300799999
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_MINUTE = 60_000_000
+_MICROS_PER_SECOND = 1_000_000
 
-# Message time format: microseconds and a +hhmm offset.
-MESSAGE_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSZ"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -35,9 +39,26 @@ def parse_event_time(text: Column) -> Column:
     )
 
 
+def _utc_day(micros: Column) -> Column:
+    return F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
+
+
 def message_time_text(ts: Column) -> Column:
-    """The message format of a time: ``2025-01-31T10:00:00.123456+0000``."""
-    return F.date_format(ts, MESSAGE_TIME_PATTERN)
+    """The message format of a time in UTC: ``2025-01-31T10:00:00.123456+0000``."""
+    micros = F.unix_micros(ts.cast("timestamp"))
+    day = _utc_day(micros)
+    of_day = micros - day * F.lit(_MICROS_PER_DAY)
+    return F.when(
+        micros.isNotNull(),
+        F.format_string(
+            "%sT%02d:%02d:%02d.%06d+0000",
+            F.date_from_unix_date(day.cast("int")).cast("string"),
+            (of_day / F.lit(_MICROS_PER_HOUR)).cast("int"),
+            ((of_day % F.lit(_MICROS_PER_HOUR)) / F.lit(_MICROS_PER_MINUTE)).cast("int"),
+            ((of_day % F.lit(_MICROS_PER_MINUTE)) / F.lit(_MICROS_PER_SECOND)).cast("int"),
+            (of_day % F.lit(_MICROS_PER_SECOND)).cast("int"),
+        ),
+    )
 
 
 def epoch_millis(ts: Column) -> Column:
@@ -46,12 +67,15 @@ def epoch_millis(ts: Column) -> Column:
 
 
 def calendar_date(ts: Column) -> Column:
-    return F.to_date(ts)
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(_utc_day(F.unix_micros(ts.cast("timestamp"))).cast("int"))
 
 
 def calendar_year(ts: Column) -> Column:
-    return F.year(ts).cast("int")
+    """The UTC calendar year of an instant."""
+    return F.year(calendar_date(ts)).cast("int")
 
 
 def calendar_month(ts: Column) -> Column:
-    return F.month(ts).cast("int")
+    """The UTC calendar month (1 to 12) of an instant."""
+    return F.month(calendar_date(ts)).cast("int")

@@ -82,12 +82,12 @@ def late_arrival_profile(txns_with_arrival: DataFrame, scale: int = MONEY_SCALE,
     """Per UTC arrival date and lateness class: messages and their sales.
 
     Input rows carry ``msg_time``, when the topic stored the message. The
-    lateness is arrival minus the time of sale, in milliseconds; a negative
+    lateness is arrival minus the time of sale, in seconds; a negative
     lateness (a sale time after its arrival, from clock skew) is its own class.
     """
     rows = txns_with_arrival.select(
         "seq",
-        F.to_date(F.col("msg_time")).alias("arrival_date"),
+        calendar_date(F.col("msg_time")).alias("arrival_date"),
         ((F.unix_millis(F.col("msg_time")) - F.unix_millis(F.col("transaction_date"))) / 1000.0).alias("_late"),
         F.col("total_amount"),
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.money import money_sum
+from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 from ledgerline.operators import totals
 from ledgerline.schemas import CONSOLE_TABLE, DECODED_COLUMNS, REJECTS_TABLE
 from ledgerline.sinks.console import print_records
@@ -180,13 +181,13 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
 
 def _kinds_of(txns: DataFrame, kinds: list[str]) -> DataFrame:
     """One row per transaction and kind of total, with that kind's key columns."""
-    date = F.to_date(F.col("transaction_date"))
+    date = calendar_date(F.col("transaction_date"))
     keys = {
         "category": (F.lit(None).cast("date"), F.col("product_category"), F.lit(None).cast("int"), F.lit(None).cast("int")),
         "category_day": (date, F.col("product_category"), F.lit(None).cast("int"), F.lit(None).cast("int")),
         "day": (date, F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("int")),
         "month": (F.lit(None).cast("date"), F.lit(None).cast("string"),
-                  F.year("transaction_date").cast("int"), F.month("transaction_date").cast("int")),
+                  calendar_year(F.col("transaction_date")), calendar_month(F.col("transaction_date"))),
     }
     entries = [
         F.struct(F.lit(kind).alias("kind"), k_date.alias("k_date"), k_cat.alias("k_category"),
@@ -212,7 +213,7 @@ def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, s
     state = rows.groupBy("kind", "k_date", "k_category", "k_year", "k_month").agg(
         money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
         F.max("seq").alias("_version"),
-        F.min_by(F.to_date(F.col("transaction_date")), F.col("seq")).alias("first_date"),
+        F.min_by(calendar_date(F.col("transaction_date")), F.col("seq")).alias("first_date"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

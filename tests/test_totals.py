@@ -105,3 +105,20 @@ def test_totals_do_not_depend_on_partitioning(golden):
     base = _rows(totals.sales_per_month(golden), "year", "month", "total_sales")
     for n in (1, 3, 7):
         assert _rows(totals.sales_per_month(golden.repartition(n)), "year", "month", "total_sales") == base
+
+
+def test_calendar_keys_are_utc_in_any_session_time_zone(spark, golden):
+    from ledgerline.operators.documents import publish_messages
+
+    utc = _rows(totals.sales_per_day(golden), "transaction_date", "total_sales")
+    months = _rows(totals.sales_per_month(golden), "year", "month", "total_sales")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert _rows(totals.sales_per_day(golden), "transaction_date", "total_sales") == utc
+            assert _rows(totals.sales_per_month(golden), "year", "month", "total_sales") == months
+            text = publish_messages(golden.drop("seq").where("transaction_id = 't1'")).first().msg_value
+            assert '"transactionDate":"2024-12-31T23:59:59.999000+0000"' in text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
