@@ -100,8 +100,24 @@ class TableStore:
     def _base(self, name: str) -> str | None:
         return _spec_from_json(files.read_text(self.spark, self._meta_path(name)))[1]
 
+    def _retired_dir(self, name: str) -> str:
+        return f"{self._folder(name)}/_retired"
+
+    def _retired(self, name: str) -> tuple[set[str], bool]:
+        """Commits folded into later snapshots, and whether the base rows are."""
+        folded: set[str] = set()
+        base_folded = False
+        folder = self._retired_dir(name)
+        for entry in files.list_files(self.spark, folder):
+            meta = json.loads(files.read_text(self.spark, f"{folder}/{entry}"))
+            folded.update(meta["commits"])
+            base_folded = base_folded or meta["base"]
+        return folded, base_folded
+
     def commits(self, name: str) -> list[str]:
-        return files.list_folders(self.spark, self._changes(name))
+        """The commits a read takes: all of them but those folded into a snapshot."""
+        folded, _ = self._retired(name)
+        return [c for c in files.list_folders(self.spark, self._changes(name)) if c not in folded]
 
     def write(self, name: str, rows: DataFrame, commit: str) -> None:
         """Upsert absolute rows (the table's columns plus ``_version``).
@@ -124,20 +140,39 @@ class TableStore:
         commits = self.commits(name)
         if not commits:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self._changes(name)}/*")
+        return self.spark.read.schema(schema).parquet(*[f"{self._changes(name)}/{c}" for c in commits])
 
-    def read(self, name: str) -> DataFrame:
-        """The table: per key, the row of the highest version."""
+    def _versioned(self, name: str) -> DataFrame:
+        """Per key, the row of the highest version, with that version."""
         spec = self.spec(name)
         base = self._base(name)
+        _, base_folded = self._retired(name)
         rows = self.changes(name)
-        if base is not None:
+        if base is not None and not base_folded:
             start = self.spark.read.parquet(base).select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
                 F.lit(BASE_VERSION).cast("bigint").alias(VERSION),
             )
             rows = start.unionByName(rows)
-        return latest_per_key(rows, spec.key, VERSION).select(*spec.columns)
+        return latest_per_key(rows, spec.key, VERSION)
+
+    def read(self, name: str) -> DataFrame:
+        """The table: per key, the row of the highest version."""
+        return self._versioned(name).select(*self.spec(name).columns)
+
+    def compact(self, name: str, snapshot: str) -> None:
+        """Fold the base rows and every commit so far into one snapshot commit.
+
+        The snapshot keeps each row's version, so reads give the same table
+        with or without it; a crash between the two steps changes nothing.
+        Folded commits stay on storage and reads skip them. Run it while no
+        write is in flight, for example every so many batches from the
+        streaming query's own batch function.
+        """
+        folded = self.commits(name)
+        self.write(name, self._versioned(name), snapshot)
+        record = json.dumps({"commits": folded, "base": True})
+        files.create_text(self.spark, f"{self._retired_dir(name)}/{snapshot}.json", record)
 
     def describe(self, names: list[str] | None = None) -> DataFrame:
         """One row per column: table_name, ordinal, column_name, data_type, key_position."""

@@ -164,3 +164,24 @@ def test_console_lines_keep_every_column_untruncated(spark):
     txns = decode.accepted_transactions(frame(spark, rows))
     line = json.loads(record_lines(txns).first().line)
     assert line["product_name"] == long_name and "currency" in line and line["currency"] is None
+
+
+def test_compaction_keeps_the_table_and_retires_commits(spark, scratch):
+    store = TableStore(spark, scratch)
+    prior = spark.createDataFrame([(dt.date(2024, 1, 1), 5.0), (dt.date(2024, 1, 2), 6.0)], SALES_PER_DAY_TABLE.schema)
+    prior.write.parquet(f"{scratch}/prior")
+    store.create(SALES_PER_DAY_TABLE, f"{scratch}/prior")
+    schema = "transaction_date date, total_sales double, _version bigint"
+    for i in range(4):
+        rows = spark.createDataFrame([(dt.date(2024, 1, 2), 10.0 + i, i), (dt.date(2024, 2, i + 1), 1.0, i)], schema)
+        store.write("sales_per_day", rows, f"b{i}")
+    before = sorted(store.read("sales_per_day").collect())
+    store.compact("sales_per_day", "snapshot-1")
+    assert store.commits("sales_per_day") == ["snapshot-1"]
+    assert sorted(store.read("sales_per_day").collect()) == before
+    newer = spark.createDataFrame([(dt.date(2024, 1, 2), 99.0, 10)], schema)
+    store.write("sales_per_day", newer, "b5")
+    stale = spark.createDataFrame([(dt.date(2024, 1, 2), 0.0, 1)], schema)
+    store.write("sales_per_day", stale, "b1")
+    got = {r.transaction_date: r.total_sales for r in store.read("sales_per_day").collect()}
+    assert got[dt.date(2024, 1, 2)] == 99.0 and got[dt.date(2024, 1, 1)] == 5.0 and len(got) == 6
