@@ -134,3 +134,16 @@ def test_stream_running_totals_emit_once_per_message(spark, scratch, kind, expec
     if kind == "category":
         labels = {r.seq: r.transaction_date for r in store.read(running_table(kind).name).collect()}
         assert labels[6] == D(2024, 12, 31) and labels[8] == D(2025, 1, 31)
+
+
+def test_bounded_redelivery_state_gives_the_same_totals(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+
+    def start(messages, settings):
+        bounded = StreamSettings(checkpoint_root=settings.checkpoint_root, redelivery_window="1 hour")
+        return [start_totals(messages, store, SALES_PER_MONTH_TABLE.name, "month", bounded)]
+
+    _replay(spark, scratch, start)
+    assert _rows(store.read("sales_per_month"), "year", "month", "total_sales") == [
+        (2024, 1, 20.0), (2024, 12, 200.0), (2025, 1, 1330.0), (2025, 2, 30.0)]
