@@ -1,11 +1,10 @@
 """Decode JSON transaction messages into typed rows.
 
-Each payload is parsed once with ``from_json`` into its twelve members as
-text, under strict JSON rules, and its member names are listed with
-``json_object_keys``, so that unknown members can be found, numbers given as
-text convert, and null and missing members can be told from bad ones. Every
-rule is a column expression: decoding is a narrow projection that never
-leaves the JVM.
+Each payload is parsed once with ``from_json`` into a map of member name to
+member text, under strict JSON rules, so that unknown members can be found,
+numbers given as text convert, and null and missing members can be told from
+bad ones. Every rule is a column expression: decoding is a narrow projection
+that never leaves the JVM.
 
 A payload is rejected when it is null, empty or invalid JSON, not an object,
 has a member outside the twelve transaction fields, lacks transactionId,
@@ -35,17 +34,13 @@ SKIPPED = "skipped"
 REQUIRED_FIELDS = ["transactionId", "productCategory", "transactionDate"]
 
 
-# The twelve members, all read as text: numbers keep their JSON spelling,
-# strings are unescaped. The extra field receives payloads that are not
-# valid JSON under strict rules (no single quotes, NaN or raw control codes).
-_CORRUPT = "_corrupt"
-_MEMBER_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in FIELD_TO_COLUMN]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+# Every member as text: numbers keep their JSON spelling, strings are
+# unescaped, and a repeated member keeps its last value. A payload that is
+# not a JSON object under strict rules (no single quotes, NaN or raw control
+# codes) gives null.
+_MEMBER_SCHEMA = T.MapType(T.StringType(), T.StringType(), True)
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedControlChars": "false",
@@ -53,17 +48,16 @@ _JSON_OPTIONS = {
 _LITERAL_NULL = r"^\s*null\s*$"
 
 
-def _fields(members: Column, keys: Column) -> Column:
+def _fields(members: Column) -> Column:
     """Everything the rules and the row need, each computed once per message."""
     known = F.array(*[F.lit(n) for n in FIELD_TO_COLUMN])
-    values = [members.getField(name).alias(name) for name in FIELD_TO_COLUMN]
+    values = [members.getItem(name).alias(name) for name in FIELD_TO_COLUMN]
     return F.struct(
-        members.getField(_CORRUPT).alias("_corrupt"),
-        F.array_except(keys, known).alias("_unknown"),
-        parse_event_time(members.getField("transactionDate")).alias("_time"),
-        number_from_text(members.getField("productPrice")).alias("_price"),
-        number_from_text(members.getField("productQuantity")).alias("_quantity"),
-        number_from_text(members.getField("totalAmount")).alias("_amount"),
+        F.array_except(F.map_keys(members), known).alias("_unknown"),
+        parse_event_time(members.getItem("transactionDate")).alias("_time"),
+        number_from_text(members.getItem("productPrice")).alias("_price"),
+        number_from_text(members.getItem("productQuantity")).alias("_quantity"),
+        number_from_text(members.getItem("totalAmount")).alias("_amount"),
         *values,
     )
 
@@ -72,21 +66,21 @@ def _reason() -> Column:
     """The first broken rule of a message, or null when it is accepted."""
     value = F.col("msg_value")
     trimmed = F.trim(value)
-    keys = F.col("_keys")
+    parsed = F.when(~F.col("_unparsed"), F.lit(True))
     rules: list[tuple[Column, Column]] = [
         (value.isNull(), F.lit("null payload")),
         (trimmed == "", F.lit("empty payload")),
-        (keys.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
-        (keys.isNull() & value.rlike(r'^\s*(true|false|-?[0-9]|")'), F.lit("not a JSON object")),
-        (keys.isNull() | F.col("_corrupt").isNotNull(), F.lit("invalid JSON")),
+        (parsed.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
+        (parsed.isNull() & value.rlike(r'^\s*(true|false|-?[0-9]|")'), F.lit("not a JSON object")),
+        (parsed.isNull(), F.lit("invalid JSON")),
         (~value.rlike(r"\}\s*$"), F.lit("invalid JSON: data after the object")),
         (F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join("_unknown", ", "))),
     ]
     for name in REQUIRED_FIELDS:
         rules.append((F.col(name).isNull(), F.lit(f"missing {name}")))
     rules.append((F.col("_time").isNull(), F.lit("unparseable transactionDate")))
-    for name, parsed in (("productPrice", "_price"), ("productQuantity", "_quantity"), ("totalAmount", "_amount")):
-        rules.append((F.col(name).isNotNull() & F.col(parsed).isNull(), F.lit(f"non-numeric {name}")))
+    for name, number in (("productPrice", "_price"), ("productQuantity", "_quantity"), ("totalAmount", "_amount")):
+        rules.append((F.col(name).isNotNull() & F.col(number).isNull(), F.lit(f"non-numeric {name}")))
     rules.append(
         (F.col("_quantity").isNotNull() & whole_toward_zero(F.col("_quantity")).isNull(),
          F.lit("productQuantity out of range"))
@@ -114,11 +108,10 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.col("msg_value"),
         *keep,
         F.from_json(F.col("msg_value"), _MEMBER_SCHEMA, _JSON_OPTIONS).alias("_members"),
-        F.json_object_keys(F.col("msg_value")).alias("_keys"),
     )
     fields = parsed.select(
-        "seq", "msg_value", *keep, "_keys",
-        F.inline(F.array(_fields(F.col("_members"), F.col("_keys")))),
+        "seq", "msg_value", *keep, F.col("_members").isNull().alias("_unparsed"),
+        F.inline(F.array(_fields(F.col("_members")))),
     )
     judged = fields.withColumn("_reason", _reason())
     skipped = F.coalesce(F.col("msg_value").rlike(_LITERAL_NULL), F.lit(False))
