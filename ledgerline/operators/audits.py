@@ -97,3 +97,24 @@ def late_arrival_profile(txns_with_arrival: DataFrame, scale: int = MONEY_SCALE,
         F.count(F.lit(1)).alias("messages"),
         money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
     )
+
+
+def category_variants(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
+    """Exact categories that share a form once case and surrounding spaces are ignored.
+
+    One row per exact category of such a group: the shared form, the exact
+    category, its messages and sales. The totals keep them apart; this shows
+    what merging them would combine.
+    """
+    rows = txns.select("seq", "product_category", "total_amount")
+    if dedupe:
+        rows = rows.distinct()
+    per_category = rows.groupBy("product_category").agg(
+        F.count(F.lit(1)).alias("messages"),
+        money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
+    ).withColumn("normalized_category", F.lower(F.trim(F.col("product_category"))))
+    shared = per_category.groupBy("normalized_category").agg(F.count(F.lit(1)).alias("_variants"))
+    return (
+        per_category.join(shared.where(F.col("_variants") > 1), "normalized_category", "inner")
+        .select("normalized_category", F.col("product_category").alias("category"), "messages", "total_sales")
+    )

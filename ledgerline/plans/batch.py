@@ -285,3 +285,8 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode.decode_messages(inputs.messages(spark, data_dir), keep=("msg_time",))
     accepted = decoded.where(F.col("status") == decode.ACCEPTED)
     return audits.late_arrival_profile(accepted, dedupe=True)
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that differ only in case or padding, with their messages and sales."""
+    return audits.category_variants(_copies(spark, data_dir), dedupe=True)

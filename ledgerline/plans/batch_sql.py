@@ -377,7 +377,20 @@ SELECT arrival_date,
 FROM l GROUP BY 1, 2
 """
 
+CATEGORY_VARIANTS_SQL = _with_accepted(f"""
+, c AS (
+  SELECT product_category, count(*) AS messages, {_MONEY.format('total_amount')} AS total_sales,
+         lower(trim(product_category)) AS normalized_category
+  FROM t GROUP BY product_category
+), s AS (
+  SELECT normalized_category FROM c GROUP BY 1 HAVING count(*) > 1
+)
+SELECT c.normalized_category, c.product_category AS category, c.messages, c.total_sales
+FROM c JOIN s USING (normalized_category)
+""")
+
 ORACLE_SQL: dict[str, str] = {
+    "category_variants": CATEGORY_VARIANTS_SQL,
     "sales_per_currency_day": SALES_PER_CURRENCY_DAY_SQL,
     "amount_mismatches": AMOUNT_MISMATCHES_SQL,
     "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
