@@ -138,7 +138,10 @@ def land_topic(messages: DataFrame, folder: str, files: int,
     """
     bounds = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return []
+        # An empty topic still lands one empty file, so a stream over the folder starts.
+        path = f"{folder.rstrip('/')}/part-00000"
+        messages.select(*MESSAGE_COLUMNS).limit(0).write.mode("overwrite").parquet(path)
+        return [path]
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     step = max(1, -(-(hi - lo + 1) // max(1, files)))
     written = []

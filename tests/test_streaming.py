@@ -147,3 +147,16 @@ def test_bounded_redelivery_state_gives_the_same_totals(spark, scratch):
     _replay(spark, scratch, start)
     assert _rows(store.read("sales_per_month"), "year", "month", "total_sales") == [
         (2024, 1, 20.0), (2024, 12, 200.0), (2025, 1, 1330.0), (2025, 2, 30.0)]
+
+
+def test_an_empty_topic_streams_nothing_without_failing(spark, scratch):
+    from ledgerline.sources.topic import land_topic
+
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+    landed = land_topic(frame(spark, []), f"{scratch}/landing", 4)
+    assert len(landed) == 1
+    settings = StreamSettings(checkpoint_root=f"{scratch}/checkpoints")
+    messages = read_message_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
+    _run([start_totals(messages, store, SALES_PER_DAY_TABLE.name, "day", settings)])
+    assert store.read("sales_per_day").count() == 0
