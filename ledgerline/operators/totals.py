@@ -115,7 +115,7 @@ def sales_per_month(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = F
 def sales_per_millisecond(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Sales per exact millisecond instant, with the instant's last-arriving seq:
     ``transaction_time, transaction_date, total_sales, last_seq``. This is the
-    grain the live job's daily branch really keys by."""
+    grain the earlier job that wrote the stored daily table keyed by."""
     sales = daily_sale(txns, dedupe)
     return sales.groupBy("transaction_time", "transaction_date").agg(
         _total(scale),
@@ -133,9 +133,9 @@ def days_as_written(per_millisecond: DataFrame, version: bool = False) -> DataFr
 
 def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE,
                              version: bool = False, dedupe: bool = False) -> DataFrame:
-    """Daily totals as the live job's daily table ends up.
+    """Daily totals as the stored daily table ends up under the earlier job.
 
-    The job keys its daily sums by the exact millisecond and overwrites the
+    That job keyed its daily sums by the exact millisecond and overwrote the
     day's row on every record, so a day holds the total of the millisecond of
     its last-arriving row (largest seq); other instants of the day do not
     count. For reconciling with tables that job wrote.

@@ -108,7 +108,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_totals_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals as the original job writes them, over the stored daily table."""
+    """Daily totals as the earlier job wrote them (each day keeps its last-arriving millisecond), over the stored daily table."""
     replay = Replay(spark, data_dir, "stream_daily_totals_as_written")
     store = _with_tables(replay)
     table = SALES_PER_DAY_TABLE.name

@@ -112,7 +112,7 @@ def start_totals(messages: DataFrame, store: TableStore, table: str, kind: str,
 
 def start_days_as_written(messages: DataFrame, store: TableStore, table: str,
                           settings: StreamSettings, name: str | None = None) -> StreamingQuery:
-    """Daily totals as the live job writes them.
+    """Daily totals as the earlier job wrote them into the stored daily table.
 
     The state keeps a running total per exact millisecond. Messages arrive in
     seq order, so each day touched by a batch has its last-arriving row in
