@@ -133,8 +133,9 @@ def land_topic(messages: DataFrame, folder: str, files: int,
     written by its own job, one after the other, so a file stream reading the
     folder oldest-first delivers the messages in seq order. Copies of a
     message share its seq and land in the same file. ``only`` lands some
-    slices now and leaves the rest for a later call. Returns the folders
-    written, in delivery order.
+    slices now and leaves the rest for a later call. Each slice is one file
+    written by one task, so choose enough slices for a slice to fit a task.
+    Returns the folders written, in delivery order.
     """
     bounds = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:

@@ -160,3 +160,23 @@ def test_an_empty_topic_streams_nothing_without_failing(spark, scratch):
     messages = read_message_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
     _run([start_totals(messages, store, SALES_PER_DAY_TABLE.name, "day", settings)])
     assert store.read("sales_per_day").count() == 0
+
+
+def test_published_messages_stream_back_as_the_stored_rows(spark, scratch):
+    from ledgerline.operators.documents import publish_messages
+    from ledgerline.schemas import TRANSACTION_SCHEMA
+    from ledgerline.sinks.topic import write_message_folder
+
+    stored = spark.createDataFrame(
+        [("a", "P1", "mug", "home", 12.5, 3, "b", 37.5, "EUR", "u1", dt.datetime(2025, 1, 31, 10, 0, 0, 123000), "wallet"),
+         ("b", "P2", None, "toys", 2.0, 1, None, 2.0, "USD", None, dt.datetime(2026, 12, 31, 23, 59, 59, 999000), None)],
+        TRANSACTION_SCHEMA)
+    write_message_folder(publish_messages(stored), f"{scratch}/topic/part-0")
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+    settings = StreamSettings(checkpoint_root=f"{scratch}/checkpoints")
+    messages = read_message_stream(spark, f"{scratch}/topic")
+    outputs = RecordOutputs(transactions=TRANSACTIONS_TABLE.name, rejects=True)
+    _run([start_records(messages, store, outputs, settings)])
+    assert sorted(store.read("transactions").collect()) == sorted(stored.collect())
+    assert store.read(REJECTS_TABLE.name).count() == 0
