@@ -41,3 +41,30 @@ def test_bulk_files_are_bulk_bodies(spark, scratch):
     lines = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
     assert json.loads(lines[0]) == {"index": {"_index": "transactions", "_id": "a"}}
     assert json.loads(lines[1]) == {"x": 1}
+
+
+def test_http_transport_posts_ndjson_to_bulk(monkeypatch):
+    seen = {}
+
+    class Response:
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read(self):
+            return json.dumps({"errors": False, "items": [{"index": {"_id": "a", "status": 201}}]}).encode()
+
+    def fake_urlopen(request, timeout):
+        seen["url"], seen["method"], seen["body"] = request.full_url, request.get_method(), request.data
+        seen["type"] = request.get_header("Content-type")
+        return Response()
+
+    monkeypatch.setattr(search_index.urllib.request, "urlopen", fake_urlopen)
+    transport = search_index.HttpTransport("http://search.example:9200/")
+    body = search_index.bulk_body([("transactions", "a", '{"x": 1}')])
+    results = search_index.send_with_retries(transport, [("transactions", "a", '{"x": 1}')], sleep=lambda s: None)
+    assert results == [(201, None, 1)]
+    assert seen["url"] == "http://search.example:9200/_bulk" and seen["method"] == "POST"
+    assert seen["type"] == "application/x-ndjson" and seen["body"] == body
