@@ -180,3 +180,23 @@ def test_published_messages_stream_back_as_the_stored_rows(spark, scratch):
     _run([start_records(messages, store, outputs, settings)])
     assert sorted(store.read("transactions").collect()) == sorted(stored.collect())
     assert store.read(REJECTS_TABLE.name).count() == 0
+
+
+def test_live_job_feeds_every_output_across_restarts(spark, scratch):
+    from ledgerline.plans.batch import output_summary
+    from ledgerline.plans.live import start_live_job
+
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+    store.create(REJECTS_TABLE)
+    store.create(CONSOLE_TABLE)
+
+    def start(messages, settings):
+        return start_live_job(messages, store, settings, print_console=False)
+
+    _replay(spark, scratch, start, restart_last_batch=True)
+    summary = {r.output: (r.rows, r.total) for r in output_summary(store).collect()}
+    assert summary == {
+        "transactions": (7, 1180.0), "sales_per_category": (3, 1580.0), "sales_per_day": (5, 1580.0),
+        "sales_per_month": (4, 1580.0), "index": (7, 1180.0), "console": (8, 1580.0), "rejects": (1, None),
+    }
