@@ -138,14 +138,20 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.search_documents(_accepted(spark, data_dir))
 
 
-def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Bulk-index the accepted messages; returns the index's final content."""
+def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                       delivery: dict | None = None) -> DataFrame:
+    """Bulk-index the accepted messages; returns the index's final content.
+
+    ``delivery`` passes transport and flush settings to the bulk sender, for
+    example ``{"transport_factory": lambda: HttpTransport(url)}``.
+    """
     store = _store(spark, "index", store)
-    search_index.index_newest(store, _copies(spark, data_dir), "batch")
+    search_index.index_newest(store, _copies(spark, data_dir), "batch", **(delivery or {}))
     return search_index.index_content(store)
 
 
-def reindex_from_store(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+def reindex_from_store(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                       delivery: dict | None = None) -> DataFrame:
     """Rebuild the index from the stored transactions table, a document per row."""
     store = _store(spark, "reindex", store)
     stored = inputs.stored_transactions(spark, data_dir)
@@ -155,7 +161,7 @@ def reindex_from_store(spark: SparkSession, data_dir: str, store: TableStore | N
         documents.document_source(stored).alias("source"),
         F.lit(0).cast("bigint").alias("_version"),
     )
-    search_index.deliver(store, actions, "reindex")
+    search_index.deliver(store, actions, "reindex", **(delivery or {}))
     return search_index.index_content(store)
 
 
