@@ -185,3 +185,33 @@ def test_compaction_keeps_the_table_and_retires_commits(spark, scratch):
     store.write("sales_per_day", stale, "b1")
     got = {r.transaction_date: r.total_sales for r in store.read("sales_per_day").collect()}
     assert got[dt.date(2024, 1, 2)] == 99.0 and got[dt.date(2024, 1, 1)] == 5.0 and len(got) == 6
+
+
+class FailFirstTransport:
+    """Drops the first request of each task (a made-up outage), then accepts everything."""
+
+    def __init__(self):
+        self.failed = False
+
+    def send(self, body: bytes) -> dict:
+        if not self.failed:
+            self.failed = True
+            raise ConnectionError("connection reset")
+        return search_index.AcceptingTransport().send(body)
+
+
+def test_executors_retry_failed_bulk_requests(spark, scratch):
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    store = TableStore(spark, scratch)
+    txns = decode.accepted_transactions(frame(spark, golden_rows())).repartition(3)
+    search_index.index_newest(store, txns, "c", transport_factory=FailFirstTransport, base_delay=0.01,
+                              max_actions=2)
+    deliveries = store.changes(search_index.DELIVERIES_TABLE.name).collect()
+    assert {r.status for r in deliveries} == {201}
+    assert max(r.attempts for r in deliveries) == 2
+    assert {r._id for r in search_index.index_content(store).collect()} == {f"t{i}" for i in range(1, 8)}
+    assert search_index.failed_deliveries(store).count() == 0
