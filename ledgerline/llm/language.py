@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -13,36 +14,121 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import by_bytes, ranges, starts_of, words
 
 UNDETERMINED = "und"
-# N-grams of 1 to 4 letters, as many of the most frequent ones per profile and text.
-LONGEST = 4
-PROFILE_SIZE = 400
+# N-grams of 1 to 3 letters, as many of the most frequent ones per profile and text.
+LONGEST = 3
+PROFILE_SIZE = 300
+# Each letter of a batch gives several n-grams, so batches are small.
+GRAM_BATCH_BYTES = 2 << 20
 
 
-def letter_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case runs of letters, padded with a space on both sides, and how many each text has."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\\PL+", " ")
-    found, counts = words(letters)
-    return pc.binary_join_element_wise("", found, "", " "), counts
+class Grams:
+    """The n-grams of a batch of texts: distinct ones, and how often each occurs in each text."""
 
+    def __init__(self, texts: pa.Array):
+        letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " ")
+        found, counts = words(letters)
+        coded = found.dictionary_encode()
+        key, times = np.unique(np.repeat(np.arange(len(counts)), counts) * (1 << 32) + coded.indices.to_numpy(),
+                               return_counts=True)
+        text, word = key >> 32, key & 0xFFFFFFFF
+        each = [[padded[k:k + n] for n in range(1, LONGEST + 1) for k in range(len(padded) - n + 1)]
+                for padded in (f" {word} " for word in coded.dictionary.to_pylist())]
+        sizes = np.array([len(x) for x in each], np.int64)
+        grams = pa.array([gram for x in each for gram in x], pa.string()).dictionary_encode()
+        self.distinct = grams.dictionary
+        gram = grams.indices.to_numpy()[ranges(starts_of(sizes)[word], sizes[word])]
+        key, inverse = np.unique(np.repeat(text, sizes[word]) * (1 << 32) + gram, return_inverse=True)
+        self.text, self.gram = key >> 32, key & 0xFFFFFFFF
+        self.times = np.bincount(inverse, np.repeat(times, sizes[word])).astype(np.int64)
 
-def grams(distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of 1 to ``LONGEST`` characters in each padded word, and how many each has."""
-    found = [{word[k:k + n] for n in range(1, LONGEST + 1) for k in range(len(word) - n + 1)} - {" "}
-             for word in distinct.to_pylist()]
-    return (pa.array([gram for each in found for gram in each], pa.string()),
-            np.array([len(each) for each in found], np.int64))
 
+def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> pd.DataFrame:
+    """The most frequent n-grams of each language: ``lang``, ``gram`` and ``rank`` from 0.
 
-def ranked(gram: np.ndarray, group: np.ndarray, weight: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Sum weights per group and n-gram; keep each group's ``size`` heaviest with their ranks.
+    Counts cover all rows with a language. At most ``PROFILE_SIZE`` n-grams of
+    each language reach the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, limit=GRAM_BATCH_BYTES):
+            grams = Grams(batch.column("text"))
+            if len(grams.text):
+                table = pa.table({"lang": batch.column("lang").take(pa.array(grams.text)),
+                                  "gram": grams.distinct.take(pa.array(grams.gram)), "n": pa.array(grams.times)})
+                summed = table.group_by(["lang", "gram"]).aggregate([("n", "sum")]).rename_columns(["lang", "gram", "n"])
+                yield from summed.combine_chunks().to_batches()
+
+    known = docs.select(docs[lang_col].cast("string").alias("lang"), docs[text_col].alias("text")).dropna()
+    counted = known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    return (counted.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < PROFILE_SIZE)
+            .select("lang", "gram", "rank").toPandas())
+
+
+class Profiles:
+    """Compares texts with language profiles by out-of-place distance."""
+
+    def __init__(self, table: pd.DataFrame):
+        self.langs = sorted(table["lang"].unique())
+        grams = sorted(table["gram"].unique())
+        self.grams = pa.array(grams, pa.string())
+        # The last column stands for n-grams in no profile.
+        self.ranks = np.full((len(self.langs), len(grams) + 1), PROFILE_SIZE)
+        self.ranks[np.searchsorted(self.langs, table["lang"]), np.searchsorted(grams, table["gram"])] = table["rank"]
+
+    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The nearest language of each text and its closeness from 0 to 1."""
+        found = Grams(texts)
+        order = np.lexsort((found.gram, -found.times, found.text))
+        text, gram = found.text[order], found.gram[order]
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        text, gram, rank = (x[rank < PROFILE_SIZE] for x in (text, gram, rank))
+        column = pc.fill_null(pc.index_in(found.distinct, self.grams), len(self.grams)).to_numpy(zero_copy_only=False)
+        used = np.bincount(text, minlength=len(texts))
+        if not self.langs:
+            return pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))
+        distance = np.array([np.bincount(text, np.abs(ranks[column[gram]] - rank), len(texts)) for ranks in self.ranks])
+        nearest = distance.argmin(axis=0)
+        closeness = 1 - distance.min(axis=0) / np.maximum(used * PROFILE_SIZE, 1)
+        names = np.array([*self.langs, UNDETERMINED], object)[np.where(used > 0, nearest, len(self.langs))]
+        return pa.array(names, pa.string()), np.where(used > 0, closeness, 0.0)
+
+
+def identify(docs: DataFrame, profiles: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Predict the language of every whole text.
 
-    Equal weights rank by n-gram number.
+    Returns one row per input row: the id, ``lang_pred`` and ``score``, the
+    closeness to that profile from 0 to 1. A null text or one without letters
+    is ``und`` with score 0, as is every text if there are no profiles. Equal
+    distances go to the first language by name. Other columns are left out.
     """
-    key, inverse = np.unique(group * (1 << 32) + gram, return_inverse=True)
-    total = np.bincount(inverse, weight)
-    group, gram = key >> 32, key & 0xFFFFFFFF
-    order = np.lexsort((gram, -total, group))
-    group, gram = group[order], gram[order]
-    rank = np.arange(len(group)) - np.searchsorted(group, group)
-    kept = rank < size
-    return group[kept], gram[kept], rank[kept]
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Profiles(shared.value)
+        for batch in by_bytes(batches, limit=GRAM_BATCH_BYTES):
+            langs, scores = known.predict(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), langs, pa.array(scores)], ["id", "lang_pred", "score"])
+
+    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(predict, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, profiles: pd.DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language; a missing ``lang`` is filled with it.
+
+    Rows whose text is null or has no letter go. All columns stay as they are.
+    """
+    names = [f"column_{k}" for k in range(len(docs.columns))]
+    text, lang = (docs.columns.index(name) for name in (text_col, lang_col))
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Profiles(shared.value)
+        for batch in by_bytes(batches, names[text], GRAM_BATCH_BYTES):
+            langs, _ = known.predict(batch.column(text))
+            columns = batch.columns
+            columns[lang] = pc.coalesce(columns[lang], langs)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pc.not_equal(langs, UNDETERMINED))
+
+    return docs.toDF(*names).mapInArrow(keep, docs.toDF(*names).schema).toDF(*docs.columns)

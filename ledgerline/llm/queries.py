@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, packing, rules, tokens
+from ledgerline.llm import (
+    bpe,
+    fingerprints,
+    language,
+    neardup,
+    packing,
+    quality,
+    rules,
+    scoring,
+    substring,
+    tokens,
+)
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -23,6 +34,18 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """The fold of a row by its id; fold 0 is held out from learning."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document, by models learned from nine tenths of them."""
+    docs = documents(spark, data_dir)
+    scored = scoring.score_documents(docs, docs.where(fold("doc_id", 10) != 0))
+    return scored.withColumn("held_out", fold("doc_id", 10) == 0)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's word-level BPE ids and of the text decoded from them."""
     encoded = bpe.encode_documents(documents(spark, data_dir), vocabulary("word_bpe_49k.json"))
@@ -30,6 +53,22 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document without the 50-word windows that an earlier one has."""
+    removed = substring.remove_repeated(documents(spark, data_dir))
+    return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, ranked by what four fifths of the labels prefer."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    ranking = quality.learn(docs, labels.where(fold("doc_id", 5) != 0), "quality")
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                         quality.score(F.col("text"), ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document; short or repetitive ones fail whatever the table says."""
     measured = rules.apply_rules(documents(spark, data_dir))
@@ -43,6 +82,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.count_tokens(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), TOKEN_LIMIT)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with 80% of their four-word runs in common."""
+    return neardup.group_near_duplicates(documents(spark, data_dir), shingle_words=4, percent=80)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from four fifths of them."""
+    docs = documents(spark, data_dir)
+    profiles = language.learn_profiles(docs.where(fold("doc_id", 5) != 0))
+    return language.identify(docs, profiles).withColumn("held_out", fold("doc_id", 5) == 0)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 1024 tokens."""
     pieces = packing.tokenize_pieces(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"),
@@ -51,3 +102,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.crc32("ids").alias("ids_crc32"))
     packed = packing.pack(digests, SEQUENCE_TOKENS)
     return packed.withColumn("offset", F.col("offset").cast("long"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited copy, compared with each other and the next one's."""
+    compared = fingerprints.compare_edited(documents(spark, data_dir))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                           "edited_fingerprint", "near_edited", "near_next")
