@@ -19,10 +19,10 @@ from ledgerline.session import materialize
 ORDER = 5
 # Entries of the model that every worker holds. Beyond it the rarest ones are
 # left to shorter contexts, which then predict those bytes.
-MAX_ENTRIES = 4_000_000
+MAX_ENTRIES = 1_500_000
 # Frequent words whose counts every worker holds; all others are joined.
 FREQUENT_WORDS = 200_000
-SCORE_BATCH_BYTES = 4 << 20
+SCORE_BATCH_BYTES = 2 << 20
 END = "\n"
 SMOOTHING = 0.1
 
