@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date and time with a zone offset: Z, +hh:mm or +hhmm.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+# ISO-8601 date and time, seconds optional, with a zone offset: Z, +hh, +hh:mm or +hhmm.
+ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 # Integer epoch milliseconds.
 EPOCH_MILLIS = r"^-?\d{1,16}$"
 # Instants beyond year 9999 are not times of sale.
@@ -31,7 +31,8 @@ def parse_event_time(text: Column) -> Column:
     from_millis = F.when(
         F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
-    from_iso = F.date_trunc("millisecond", trimmed.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(trimmed, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    from_iso = F.date_trunc("millisecond", with_seconds.try_cast("timestamp"))
     return (
         F.when(trimmed.rlike(EPOCH_MILLIS), from_millis)
         .when(trimmed.rlike(ISO_WITH_OFFSET), from_iso)

@@ -7,7 +7,7 @@ each of those visible, over the same accepted messages the totals count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import MONEY_SCALE, money_sum
@@ -113,8 +113,8 @@ def category_variants(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool =
         F.count(F.lit(1)).alias("messages"),
         money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
     ).withColumn("normalized_category", F.lower(F.trim(F.col("product_category"))))
-    shared = per_category.groupBy("normalized_category").agg(F.count(F.lit(1)).alias("_variants"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("normalized_category"))
     return (
-        per_category.join(shared.where(F.col("_variants") > 1), "normalized_category", "inner")
+        per_category.withColumn("_variants", variants).where(F.col("_variants") > 1)
         .select("normalized_category", F.col("product_category").alias("category"), "messages", "total_sales")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_total
-from ledgerline.operators import audits, documents, latest, running, totals
+from ledgerline.operators import audits, documents, latest, running, summaries, totals
 from ledgerline.plans import inputs
 from ledgerline.schemas import (
     CONSOLE_TABLE,
@@ -28,6 +28,7 @@ from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
 from ledgerline.sinks.console import print_records
 from ledgerline.sinks.tables import TableStore, create_output_tables
+from ledgerline.sinks.topic import write_message_folder
 from ledgerline.sinks.upserts import transaction_changes
 from ledgerline.sources import decode, topic
 
@@ -70,8 +71,11 @@ def decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored transactions as the producer's messages, keyed by id."""
-    return documents.publish_messages(inputs.stored_transactions(spark, data_dir))
+    """Write the stored transactions as the producer's messages, keyed by id; returns what was written."""
+    messages = documents.publish_messages(inputs.stored_transactions(spark, data_dir))
+    folder = new_run_folder(spark, "published")
+    write_message_folder(messages, folder)
+    return spark.read.parquet(folder).select(*messages.columns)
 
 
 # --- totals -----------------------------------------------------------------
@@ -296,3 +300,21 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories that differ only in case or padding, with their messages and sales."""
     return audits.category_variants(_copies(spark, data_dir), dedupe=True)
+
+
+# --- summaries ----------------------------------------------------------------
+
+
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases of each customer in each currency, each transaction counted once."""
+    return summaries.customer_summary(latest.latest_transactions(_copies(spark, data_dir)))
+
+
+def monthly_sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by product, category, brand and payment method, each transaction counted once."""
+    return summaries.monthly_sales_breakdown(latest.latest_transactions(_copies(spark, data_dir)))
+
+
+def failed_index_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that the search index never accepted, although all retries were made."""
+    return summaries.failed_index_deliveries(spark.read.parquet(inputs.table_path(data_dir, inputs.INDEX_DELIVERIES)))

@@ -15,6 +15,7 @@ from ledgerline.schemas import (
 from ledgerline.sources.topic import read_messages
 
 MESSAGES = "txn_messages"
+INDEX_DELIVERIES = "index_deliveries"
 STORED_TRANSACTIONS = "stored_transactions"
 PRIOR_SALES_PER_CATEGORY = "prior_sales_per_category"
 PRIOR_SALES_PER_DAY = "prior_sales_per_day"

@@ -164,11 +164,12 @@ def stream_running_monthly_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def start_live_job(messages: DataFrame, store: TableStore, settings: StreamSettings,
-                   print_console: bool = True, delivery: dict | None = None) -> list:
+                   delivery: dict, print_console: bool = True) -> list:
     """Start every branch of the live job over one message stream.
 
     The four output tables must exist (see :func:`create_output_tables`)
-    before this is called. Returns the running queries.
+    before this is called. ``delivery`` says how documents reach the search
+    index: at least its ``transport_factory``. Returns the running queries.
     """
     outputs = RecordOutputs(
         transactions=TRANSACTIONS_TABLE.name,
@@ -176,7 +177,7 @@ def start_live_job(messages: DataFrame, store: TableStore, settings: StreamSetti
         console=True,
         print_console=print_console,
         rejects=True,
-        delivery=delivery or {},
+        delivery=delivery,
     )
     totals = {
         "category": SALES_PER_CATEGORY_TABLE.name,
@@ -198,5 +199,6 @@ def live_sales_job(spark: SparkSession, data_dir: str, print_console: bool = Tru
     store = _with_tables(replay)
     store.create(REJECTS_TABLE)
     store.create(CONSOLE_TABLE)
-    replay.run(lambda m: start_live_job(m, store, replay.settings, print_console))
+    replay.run(lambda m: start_live_job(
+        m, store, replay.settings, {"transport_factory": search_index.AcceptingTransport}, print_console))
     return output_summary(store)

@@ -41,8 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory) and
-    makes sure the context checkpoints there. Only when neither is set, as in
-    a local test session, a fresh folder is created and registered.
+    makes sure the context checkpoints there. A local session without either
+    gets a fresh folder. On a cluster that is an error, as executors would each
+    write to their own disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +53,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     folder = context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerline-")
         context.setCheckpointDir(folder)
         spark.conf.set("spark.checkpoint.dir", folder)

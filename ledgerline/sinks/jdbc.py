@@ -24,7 +24,7 @@ from ledgerline.schemas import TableSpec
 
 # PostgreSQL column types of the Spark types the tables use.
 SQL_TYPES = {
-    "string": "VARCHAR(255)",
+    "string": "TEXT",
     "double": "DOUBLE PRECISION",
     "int": "INTEGER",
     "bigint": "BIGINT",
@@ -107,8 +107,7 @@ class JdbcTables:
     def write(self, spec: TableSpec, rows: DataFrame, commit: str, conflict: list[str] | None = None) -> None:
         staging = staging_name(spec, commit)
         staged = rows.select(*[F.col(c) for c in spec.columns])
-        if staged.rdd.getNumPartitions() > self.max_writers:
-            staged = staged.coalesce(self.max_writers)
+        staged = staged.repartition(self.max_writers)
         options = {**self.properties, "batchsize": str(self.batch_size)}
         staged.write.mode("overwrite").jdbc(self.url, _quote(staging), properties=options)
         self._execute(upsert_sql(spec, staging, conflict))

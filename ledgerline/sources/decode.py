@@ -62,6 +62,15 @@ def _fields(members: Column) -> Column:
     )
 
 
+def _is_flat_object(value: Column) -> Column:
+    """Whether nothing follows the first object and no member is an object or array.
+
+    Without escapes and strings, such a text has one pair of braces.
+    """
+    bare = F.regexp_replace(F.regexp_replace(value, r"(?s)\\.", ""), '"[^"]*"', "")
+    return bare.rlike(r"^\s*\{[^{}\[\]]*\}\s*$")
+
+
 def _reason() -> Column:
     """The first broken rule of a message, or null when it is accepted."""
     value = F.col("msg_value")
@@ -75,6 +84,7 @@ def _reason() -> Column:
         (parsed.isNull(), F.lit("invalid JSON")),
         (~value.rlike(r"\}\s*$"), F.lit("invalid JSON: data after the object")),
         (F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join("_unknown", ", "))),
+        (~_is_flat_object(value), F.lit("invalid JSON: nested value or data after the object")),
     ]
     for name in REQUIRED_FIELDS:
         rules.append((F.col(name).isNull(), F.lit(f"missing {name}")))

@@ -16,7 +16,7 @@ FIELDS = [
     "productQuantity", "productBrand", "totalAmount", "currency", "customerId",
     "transactionDate", "paymentMethod",
 ]
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:?\d{2})$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$")
 NUMBER = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
@@ -41,7 +41,7 @@ def _time(text: str):
     match = ISO.match(text)
     if not match:
         return None
-    year, month, day, hour, minute, second = map(int, match.groups()[:6])
+    year, month, day, hour, minute, second = (int(part or 0) for part in match.groups()[:6])
     fraction = match.group(7) or ""
     micros = int((fraction[1:] + "000000")[:6]) if fraction else 0
     try:
@@ -52,7 +52,7 @@ def _time(text: str):
     if zone != "Z":
         sign = 1 if zone[0] == "+" else -1
         digits = zone[1:].replace(":", "")
-        local -= sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+        local -= sign * dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:] or 0))
     return local.replace(microsecond=(local.microsecond // 1000) * 1000)
 
 
@@ -68,6 +68,8 @@ def decode(value: str | None):
         return "skipped", None
     if not isinstance(body, dict) or set(body) - set(FIELDS):
         return "rejected", None
+    if any(isinstance(member, dict | list) for member in body.values()):
+        return "rejected", None
     if any(body.get(name) is None for name in ("transactionId", "productCategory", "transactionDate")):
         return "rejected", None
     when = _time(_text(body["transactionDate"]))

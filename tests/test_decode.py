@@ -61,6 +61,16 @@ CASES = [
     ("non-numeric price", payload(price="cheap", amount=1.0), "rejected", None),
     ("boolean amount", payload(totalAmount=True), "rejected", None),
     ("trailing data", payload() + " extra", "rejected", None),
+    ("second brace", payload() + "}", "rejected", None),
+    ("second object", payload() + ' {"x":1}', "rejected", None),
+    ("text that ends in a brace", payload() + " junk }", "rejected", None),
+    ("list as id", payload(transactionId=[1]), "rejected", None),
+    ("braces and quotes in a name", payload(productName='a "{[b]}" \\ c'), "accepted",
+     {"product_name": 'a "{[b]}" \\ c'}),
+    ("time without seconds", payload(when="2025-01-31T10:00+0000"), "accepted",
+     {"transaction_date": dt.datetime(2025, 1, 31, 10)}),
+    ("hours as offset", payload(when="2025-01-31T10:00:00+02"), "accepted",
+     {"transaction_date": dt.datetime(2025, 1, 31, 8)}),
     ("wrong member case", payload().replace('"currency"', '"Currency"'), "rejected", None),
 ]
 

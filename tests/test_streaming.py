@@ -185,6 +185,7 @@ def test_published_messages_stream_back_as_the_stored_rows(spark, scratch):
 def test_live_job_feeds_every_output_across_restarts(spark, scratch):
     from ledgerline.plans.batch import output_summary
     from ledgerline.plans.live import start_live_job
+    from ledgerline.sinks.search_index import AcceptingTransport
 
     store = TableStore(spark, f"{scratch}/tables")
     create_output_tables(store)
@@ -192,7 +193,7 @@ def test_live_job_feeds_every_output_across_restarts(spark, scratch):
     store.create(CONSOLE_TABLE)
 
     def start(messages, settings):
-        return start_live_job(messages, store, settings, print_console=False)
+        return start_live_job(messages, store, settings, {"transport_factory": AcceptingTransport}, print_console=False)
 
     _replay(spark, scratch, start, restart_last_batch=True)
     summary = {r.output: (r.rows, r.total) for r in output_summary(store).collect()}
