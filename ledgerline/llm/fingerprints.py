@@ -88,7 +88,7 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     borrowed = (source.join(F.broadcast(table), F.col("id").eqNullSafe(F.col("first")))
                 .select("id", "text", F.col("owner").alias("part"), F.lit(True).alias("borrowed")))
     return (dealt.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
-            .repartition(n_parts, "part").sortWithinPartitions("part", "borrowed", "id", "text"))
+            .repartitionByRange(n_parts, "part").sortWithinPartitions("part", "borrowed", "id", "text"))
 
 
 def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
