@@ -50,12 +50,13 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, limit=GRAM_BATCH_BYTES):
-            grams = Grams(batch.column("text"))
-            if len(grams.text):
-                table = pa.table({"lang": batch.column("lang").take(pa.array(grams.text)),
-                                  "gram": grams.distinct.take(pa.array(grams.gram)), "n": pa.array(grams.times)})
-                summed = table.group_by(["lang", "gram"]).aggregate([("n", "sum")]).rename_columns(["lang", "gram", "n"])
-                yield from summed.combine_chunks().to_batches()
+            langs = batch.column("lang").unique()
+            texts = [" ".join(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist())
+                     for lang in langs]
+            grams = Grams(pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [langs.take(pa.array(grams.text)), grams.distinct.take(pa.array(grams.gram)), pa.array(grams.times)],
+                ["lang", "gram", "n"])
 
     known = docs.select(docs[lang_col].cast("string").alias("lang"), docs[text_col].alias("text")).dropna()
     counted = known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
