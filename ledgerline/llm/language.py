@@ -11,35 +11,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import by_bytes, ranges, starts_of, words
+from ledgerline.llm.text import by_bytes
 
 UNDETERMINED = "und"
 # N-grams of 1 to 3 letters, as many of the most frequent ones per profile and text.
 LONGEST = 3
 PROFILE_SIZE = 300
-# Each letter of a batch gives several n-grams, so batches are small.
+# Bits that hold a code point in the number of an n-gram.
+CODE_BITS = 21
+# Letters whose n-grams are counted at once, and text handled at once: each letter gives several n-grams.
+PIECE_LETTERS = 1 << 20
 GRAM_BATCH_BYTES = 2 << 20
 
 
-class Grams:
-    """The n-grams of a batch of texts: distinct ones, and how often each occurs in each text."""
+def count_grams(letters: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a text, as numbers in ascending order, and how often each occurs.
 
-    def __init__(self, texts: pa.Array):
-        letters = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " ")
-        found, counts = words(letters)
-        coded = found.dictionary_encode()
-        key, times = np.unique(np.repeat(np.arange(len(counts)), counts) * (1 << 32) + coded.indices.to_numpy(),
-                               return_counts=True)
-        text, word = key >> 32, key & 0xFFFFFFFF
-        each = [[padded[k:k + n] for n in range(1, LONGEST + 1) for k in range(len(padded) - n + 1)]
-                for padded in (f" {word} " for word in coded.dictionary.to_pylist())]
-        sizes = np.array([len(x) for x in each], np.int64)
-        grams = pa.array([gram for x in each for gram in x], pa.string()).dictionary_encode()
-        self.distinct = grams.dictionary
-        gram = grams.indices.to_numpy()[ranges(starts_of(sizes)[word], sizes[word])]
-        key, inverse = np.unique(np.repeat(text, sizes[word]) * (1 << 32) + gram, return_inverse=True)
-        self.text, self.gram = key >> 32, key & 0xFFFFFFFF
-        self.times = np.bincount(inverse, np.repeat(times, sizes[word])).astype(np.int64)
+    ``letters`` holds runs of letters with one space between them. An n-gram
+    may begin or end with a space but has none inside. Its number packs its
+    code points, so it is the same for every text. A long text is counted
+    piece by piece, which bounds the memory.
+    """
+    codes = np.frombuffer(f" {letters.strip()} ".encode("utf-32-le"), np.uint32).astype(np.int64)
+    if len(codes) < 3:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    counted = []
+    for start in range(0, len(codes), PIECE_LETTERS):
+        found = []
+        for length in range(1, LONGEST + 1):
+            size = min(PIECE_LETTERS, len(codes) - start - length + 1)
+            if size <= 0:
+                continue
+            places = [codes[start + k:start + k + size] for k in range(length)]
+            grams = sum(place << CODE_BITS * (LONGEST - 1 - k) for k, place in enumerate(places))
+            found.append(grams if length < 3 else grams[places[1] != ord(" ")])
+        counted.append(np.unique(np.concatenate(found), return_counts=True))
+    if len(counted) == 1:
+        return counted[0]
+    grams, place = np.unique(np.concatenate([grams for grams, _ in counted]), return_inverse=True)
+    times = np.zeros(len(grams), np.int64)
+    np.add.at(times, place, np.concatenate([times for _, times in counted]))
+    return grams, times
+
+
+def only_letters(texts: pa.Array) -> pa.Array:
+    """Lower-case texts with one space for each run of other characters. Null is empty."""
+    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"\PL+", " ")
 
 
 def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> pd.DataFrame:
@@ -53,13 +70,13 @@ def learn_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "tex
             langs = batch.column("lang").unique()
             texts = [" ".join(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist())
                      for lang in langs]
-            grams = Grams(pa.array(texts, pa.string()))
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(grams.text)), grams.distinct.take(pa.array(grams.gram)), pa.array(grams.times)],
-                ["lang", "gram", "n"])
+            for lang, letters in zip(langs, only_letters(pa.array(texts, pa.string())).to_pylist()):
+                grams, times = count_grams(letters)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(grams)), pa.array(grams), pa.array(times)], ["lang", "gram", "n"])
 
     known = docs.select(docs[lang_col].cast("string").alias("lang"), docs[text_col].alias("text")).dropna()
-    counted = known.mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return (counted.withColumn("rank", F.row_number().over(order) - 1).where(F.col("rank") < PROFILE_SIZE)
             .select("lang", "gram", "rank").toPandas())
@@ -70,28 +87,27 @@ class Profiles:
 
     def __init__(self, table: pd.DataFrame):
         self.langs = sorted(table["lang"].unique())
-        grams = sorted(table["gram"].unique())
-        self.grams = pa.array(grams, pa.string())
+        self.grams = np.unique(table["gram"].to_numpy(np.int64))
         # The last column stands for n-grams in no profile.
-        self.ranks = np.full((len(self.langs), len(grams) + 1), PROFILE_SIZE)
-        self.ranks[np.searchsorted(self.langs, table["lang"]), np.searchsorted(grams, table["gram"])] = table["rank"]
+        self.ranks = np.full((len(self.langs), len(self.grams) + 1), PROFILE_SIZE)
+        self.ranks[np.searchsorted(self.langs, table["lang"]), np.searchsorted(self.grams, table["gram"])] = table["rank"]
+
+    def nearest(self, letters: str) -> tuple[str, float]:
+        """The nearest language of one text and its closeness from 0 to 1."""
+        grams, times = count_grams(letters)
+        if not len(grams) or not self.langs:
+            return UNDETERMINED, 0.0
+        top = grams[np.argsort(-times, kind="stable")[:PROFILE_SIZE]]
+        column = np.searchsorted(self.grams, top)
+        column[self.grams[np.minimum(column, len(self.grams) - 1)] != top] = len(self.grams)
+        distance = np.abs(self.ranks[:, column] - np.arange(len(top))).sum(axis=1)
+        best = int(distance.argmin())
+        return self.langs[best], 1 - distance[best] / (len(top) * PROFILE_SIZE)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The nearest language of each text and its closeness from 0 to 1."""
-        found = Grams(texts)
-        order = np.lexsort((found.gram, -found.times, found.text))
-        text, gram = found.text[order], found.gram[order]
-        rank = np.arange(len(text)) - np.searchsorted(text, text)
-        text, gram, rank = (x[rank < PROFILE_SIZE] for x in (text, gram, rank))
-        column = pc.fill_null(pc.index_in(found.distinct, self.grams), len(self.grams)).to_numpy(zero_copy_only=False)
-        used = np.bincount(text, minlength=len(texts))
-        if not self.langs:
-            return pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))
-        distance = np.array([np.bincount(text, np.abs(ranks[column[gram]] - rank), len(texts)) for ranks in self.ranks])
-        nearest = distance.argmin(axis=0)
-        closeness = 1 - distance.min(axis=0) / np.maximum(used * PROFILE_SIZE, 1)
-        names = np.array([*self.langs, UNDETERMINED], object)[np.where(used > 0, nearest, len(self.langs))]
-        return pa.array(names, pa.string()), np.where(used > 0, closeness, 0.0)
+        """The nearest language of each text and its closeness."""
+        found = [self.nearest(letters.as_py()) for letters in only_letters(texts)]
+        return pa.array([lang for lang, _ in found], pa.string()), np.array([score for _, score in found], float)
 
 
 def identify(docs: DataFrame, profiles: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
