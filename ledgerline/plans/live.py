@@ -42,34 +42,32 @@ from ledgerline.streaming.jobs import (
 )
 from ledgerline.streaming.running import running_table, start_running
 
-REPLAY_FILES = 4
+REPLAY_SLICES = 4
 
 
 class Replay:
     """A run folder holding landed message files, checkpoints and tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str, files: int = REPLAY_FILES,
-                 settings: StreamSettings | None = None, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, slices: int = REPLAY_SLICES,
+                 settings: StreamSettings | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.root = new_run_folder(spark, name)
         self.landing = f"{self.root}/landing"
-        self.files = files
-        self.files_per_batch = files_per_batch
+        self.slices = slices
         self.settings = settings or StreamSettings(checkpoint_root=f"{self.root}/checkpoints")
         self.store = TableStore(spark, f"{self.root}/tables")
 
     def messages(self) -> DataFrame:
         spread = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return read_message_stream(self.spark, self.landing, max_files_per_trigger=self.files_per_batch,
-                                   spread=spread)
+        return read_message_stream(self.spark, self.landing, spread=spread)
 
     def run(self, start: Callable[[DataFrame], list]) -> None:
         """Deliver the topic in two parts, running the queries after each."""
         stored = inputs.messages(self.spark, self.data_dir)
-        half = self.files // 2
-        for part in (list(range(half)), list(range(half, self.files))):
-            land_topic(stored, self.landing, self.files, only=part)
+        half = self.slices // 2
+        for part in (list(range(half)), list(range(half, self.slices))):
+            land_topic(stored, self.landing, self.slices, only=part)
             for query in start(self.messages()):
                 query.awaitTermination()
 

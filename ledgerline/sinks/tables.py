@@ -11,8 +11,9 @@ A write is a blind append of absolute rows: it never reads the table, so
 writes of different batches do not conflict, and writing one commit again
 overwrites that commit's folder with the same rows. Reading takes, per key,
 the row with the largest ``_version`` (starting rows have the smallest
-version). Versions are arrival positions: the message seq for transactions,
-the largest contributing seq for totals. The newest version of a key wins
+version). Versions follow arrival: the message seq for transactions, and for
+totals the micro-batch that wrote them, or the largest contributing seq in a
+batch job. One table takes its totals from one such job. The newest version of a key wins
 whatever order the commits were written in, and a replayed batch changes
 nothing.
 

@@ -125,16 +125,16 @@ def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) ->
     return _from_kafka(spark.read.format("kafka").options(**options).load())
 
 
-def land_topic(messages: DataFrame, folder: str, files: int,
+def land_topic(messages: DataFrame, folder: str, slices: int,
                only: list[int] | None = None) -> list[str]:
     """Land stored messages as message files for replay, in arrival order.
 
-    The seq range is cut into ``files`` consecutive slices and each slice is
+    The seq range is cut into ``slices`` consecutive slices and each slice is
     written by its own job, one after the other, so a file stream reading the
     folder oldest-first delivers the messages in seq order. Copies of a
-    message share its seq and land in the same file. ``only`` lands some
-    slices now and leaves the rest for a later call. Each slice is one file
-    written by one task, so choose enough slices for a slice to fit a task.
+    message share its seq and land in the same slice. ``only`` lands some
+    slices now and leaves the rest for a later call. All tasks write a slice
+    together, one file each, so a micro-batch should take whole slices.
     Returns the folders written, in delivery order.
     """
     bounds = messages.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
@@ -144,13 +144,13 @@ def land_topic(messages: DataFrame, folder: str, files: int,
         messages.select(*MESSAGE_COLUMNS).limit(0).write.mode("overwrite").parquet(path)
         return [path]
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, -(-(hi - lo + 1) // max(1, files)))
+    step = max(1, -(-(hi - lo + 1) // max(1, slices)))
     written = []
     for part, start in enumerate(range(lo, hi + 1, step)):
         if only is not None and part not in only:
             continue
         path = f"{folder.rstrip('/')}/part-{part:05d}"
         piece = messages.where((F.col("seq") >= start) & (F.col("seq") < start + step))
-        piece.select(*MESSAGE_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+        piece.select(*MESSAGE_COLUMNS).write.mode("overwrite").parquet(path)
         written.append(path)
     return written

@@ -6,10 +6,11 @@ after the query and batch id. A batch replayed after a failure rewrites the
 same commit with the same absolute rows, so the outputs are idempotent, and
 each query resumes from its own checkpoint.
 
-* Totals keep Spark state: a seq de-duplication, then an update-mode
-  aggregation with no watermark, so a message of any age still updates its
-  total. The state holds one row per key plus one per seen seq; pass
-  ``redelivery_window`` to bound the seq state by arrival time instead.
+* Totals keep Spark state: an update-mode aggregation with no watermark, so a
+  message of any age still updates its total. The state holds one row per
+  key, plus one per seen seq if the source may deliver a message twice.
+* Totals are versioned by micro-batch, not by seq: with several topic
+  partitions a later message can have a smaller seq.
 * Per-record outputs (transactions, index, console, quarantine) are
   stateless: versions make the upserts exact whatever the batch split.
 * Running totals emit one row per message through ``applyInPandasWithState``.
@@ -29,7 +30,7 @@ from ledgerline.operators import totals
 from ledgerline.schemas import CONSOLE_TABLE, DECODED_COLUMNS, REJECTS_TABLE
 from ledgerline.sinks.console import print_records
 from ledgerline.sinks.search_index import index_newest
-from ledgerline.sinks.tables import TableStore
+from ledgerline.sinks.tables import VERSION, TableStore
 from ledgerline.sinks.upserts import transaction_changes
 from ledgerline.sources import decode
 
@@ -40,15 +41,15 @@ class StreamSettings:
 
     ``checkpoint_root`` must be on storage every executor and the driver share.
     ``available_now`` processes what is there and stops; otherwise queries run
-    on ``processing_time``. ``redelivery_window`` (e.g. ``"1 hour"``) bounds
-    the seq de-duplication state using arrival times; leave it unset for an
-    exact de-duplication whose state grows with the number of messages.
+    on ``processing_time``. ``redelivers`` says whether the source may deliver
+    a seq twice, as message files may: every seen seq then stays in the state.
+    A Kafka source delivers each offset once, so turn it off there.
     """
 
     checkpoint_root: str
     available_now: bool = True
     processing_time: str = "1 second"
-    redelivery_window: str | None = None
+    redelivers: bool = True
     options: dict[str, str] = field(default_factory=dict)
 
     def checkpoint(self, name: str) -> str:
@@ -75,55 +76,34 @@ def _start(frame: DataFrame, name: str, settings: StreamSettings, write, mode: s
     return writer.start()
 
 
-def accepted_stream(messages: DataFrame, settings: StreamSettings, dedupe: bool = True) -> DataFrame:
-    """Accepted transactions of the stream, each seq once unless ``dedupe`` is off."""
-    decoded = decode.decode_messages(messages, keep=("msg_time",))
-    accepted = decoded.where(F.col("status") == decode.ACCEPTED)
-    if not dedupe:
-        return accepted.select(*DECODED_COLUMNS)
-    if settings.redelivery_window:
-        # Copies of a message share its arrival time: keep each seq's state
-        # only while a copy can still arrive.
-        bounded = accepted.withWatermark("msg_time", settings.redelivery_window)
-        return bounded.dropDuplicatesWithinWatermark(["seq"]).select(*DECODED_COLUMNS)
-    return accepted.select(*DECODED_COLUMNS).dropDuplicates(["seq"])
-
-
-TOTALS = {
-    "category": totals.sales_per_category,
-    "category_day": totals.sales_per_category_day,
-    "day": totals.sales_per_day,
-    "month": totals.sales_per_month,
-}
+def accepted_stream(messages: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Accepted transactions of the stream, each seq once."""
+    decoded = decode.decode_messages(messages)
+    accepted = decoded.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS)
+    return accepted.dropDuplicates(["seq"]) if settings.redelivers else accepted
 
 
 def start_totals(messages: DataFrame, store: TableStore, table: str, kind: str,
                  settings: StreamSettings, name: str | None = None) -> StreamingQuery:
     """Maintain one kind of total in update mode, upserting absolute totals."""
-    name = name or f"{table}_{kind}"
-    txns = accepted_stream(messages, settings)
-    state = TOTALS[kind](txns, version=True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(table, batch, commit_name(name, batch_id))
-
-    return _start(state, name, settings, write, "update")
+    return start_all_totals(messages, store, {kind: table}, settings, name or f"{table}_{kind}")
 
 
 def start_days_as_written(messages: DataFrame, store: TableStore, table: str,
                           settings: StreamSettings, name: str | None = None) -> StreamingQuery:
     """Daily totals as the earlier job wrote them into the stored daily table.
 
-    The state keeps a running total per exact millisecond. Messages arrive in
-    seq order, so each day touched by a batch has its last-arriving row in
-    that batch; its day row takes the total of that row's millisecond.
+    The state keeps a running total per exact millisecond. Each day touched by
+    a batch has its last-arriving row in that batch, the one with the largest
+    seq; its day row takes the total of that row's millisecond.
     """
     name = name or f"{table}_as_written"
     txns = accepted_stream(messages, settings)
     per_ms = totals.sales_per_millisecond(txns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(table, totals.days_as_written(batch, version=True), commit_name(name, batch_id))
+        days = totals.days_as_written(batch).withColumn(VERSION, F.lit(batch_id))
+        store.write(table, days, commit_name(name, batch_id))
 
     return _start(per_ms, name, settings, write, "update")
 
@@ -164,7 +144,7 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
                 rejected = decode.distinct_messages(
                     batch.where(F.col("status") == decode.REJECTED).select("seq", "msg_value", "reason")
                 )
-                store.write(REJECTS_TABLE.name, rejected.withColumn("_version", F.col("seq")), commit)
+                store.write(REJECTS_TABLE.name, rejected.withColumn(VERSION, F.col("seq")), commit)
             if outputs.transactions:
                 store.write(outputs.transactions, transaction_changes(accepted), commit)
             if outputs.index:
@@ -172,7 +152,7 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
             if outputs.console:
                 if outputs.print_console:
                     print_records(accepted)
-                store.write(CONSOLE_TABLE.name, accepted.withColumn("_version", F.col("seq")), commit)
+                store.write(CONSOLE_TABLE.name, accepted.withColumn(VERSION, F.col("seq")), commit)
         finally:
             batch.unpersist()
 
@@ -195,7 +175,9 @@ def _kinds_of(txns: DataFrame, kinds: list[str]) -> DataFrame:
         for kind in kinds
         for k_date, k_cat, k_year, k_month in [keys[kind]]
     ]
-    return txns.select("seq", "transaction_date", "total_amount", F.inline(F.array(*entries)))
+    # The micro-batch's time, which Spark logs with its offsets: a batch that runs again has the same.
+    arrived = F.current_timestamp().alias("_arrived")
+    return txns.select("seq", "transaction_date", "total_amount", arrived, F.inline(F.array(*entries)))
 
 
 def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, str],
@@ -206,33 +188,36 @@ def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, s
     ``month``) to its table. Every transaction is decoded and de-duplicated
     once, then emitted once per kind and aggregated by (kind, key): one read
     of the topic and one state for all totals, instead of one per table.
+
+    A category's row carries the date of its first message by arrival: the
+    smallest seq of the first micro-batch that had one. Later messages never
+    change that date, whatever their seq, so each category keeps one row.
     """
     kinds = list(tables)
     txns = accepted_stream(messages, settings)
     rows = _kinds_of(txns, kinds)
     state = rows.groupBy("kind", "k_date", "k_category", "k_year", "k_month").agg(
         money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
-        F.max("seq").alias("_version"),
-        F.min_by(calendar_date(F.col("transaction_date")), F.col("seq")).alias("first_date"),
+        F.min_by(calendar_date(F.col("transaction_date")), F.struct("_arrived", "seq")).alias("first_date"),
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn(VERSION, F.lit(batch_id)).persist()
         try:
             commit = commit_name(name, batch_id)
             for kind, table in tables.items():
                 part = batch.where(F.col("kind") == kind)
                 if kind == "category":
                     out = part.select(F.col("first_date").alias("transaction_date"),
-                                      F.col("k_category").alias("category"), "total_sales", "_version")
+                                      F.col("k_category").alias("category"), "total_sales", VERSION)
                 elif kind == "category_day":
                     out = part.select(F.col("k_date").alias("transaction_date"),
-                                      F.col("k_category").alias("category"), "total_sales", "_version")
+                                      F.col("k_category").alias("category"), "total_sales", VERSION)
                 elif kind == "day":
-                    out = part.select(F.col("k_date").alias("transaction_date"), "total_sales", "_version")
+                    out = part.select(F.col("k_date").alias("transaction_date"), "total_sales", VERSION)
                 else:
                     out = part.select(F.col("k_year").alias("year"), F.col("k_month").alias("month"),
-                                      "total_sales", "_version")
+                                      "total_sales", VERSION)
                 store.write(table, out, commit)
         finally:
             batch.unpersist()

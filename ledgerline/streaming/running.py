@@ -4,8 +4,8 @@ Spark does not run row windows on streams, so each key (a category, an exact
 millisecond, or a month) keeps its total in ``applyInPandasWithState``. Per
 micro-batch a key's rows arrive in one call; they are sorted by seq, added
 one at a time to the stored total as exact decimals, and every row is
-emitted with its new total. Messages arrive in seq order, so a row whose seq
-is not above the key's last seq is a redelivery and is skipped.
+emitted with its new total. A later micro-batch may bring smaller seqs, from
+another topic partition; they are added when they arrive.
 
 A key's rows of one micro-batch go through one task, so a hot key costs at
 most one micro-batch of rows there; ``maxFilesPerTrigger`` or
@@ -31,7 +31,7 @@ from ledgerline.schemas import TableSpec
 from ledgerline.sinks.tables import TableStore
 from ledgerline.streaming.jobs import StreamSettings, _start, accepted_stream, commit_name
 
-STATE_SCHEMA = "total string, first_date date, last_seq bigint"
+STATE_SCHEMA = "total string, first_date date"
 
 _KINDS = {
     "category": (category_sale, ["category"], ["seq", "transaction_date", "category", "total_sales"]),
@@ -65,15 +65,11 @@ def _advance(kind: str):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches), ignore_index=True)
         if state.exists:
-            total_text, first_date, last_seq = state.get
+            total_text, first_date = state.get
             total = Decimal(total_text)
         else:
-            total, first_date, last_seq = Decimal(0), None, None
-        rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
-        if last_seq is not None:
-            rows = rows[rows["seq"] > last_seq]
-        if rows.empty:
-            return
+            total, first_date = Decimal(0), None
+        rows = rows.sort_values("seq")
         if label_first and first_date is None:
             first_date = rows["transaction_date"].iloc[0]
             if isinstance(first_date, pd.Timestamp):
@@ -88,8 +84,7 @@ def _advance(kind: str):
         out["total_sales"] = running
         if label_first:
             out["transaction_date"] = first_date
-        state.update((str(total), first_date if isinstance(first_date, dt.date) else None,
-                      int(rows["seq"].iloc[-1])))
+        state.update((str(total), first_date if isinstance(first_date, dt.date) else None))
         yield out[columns]
 
     return step
@@ -115,7 +110,7 @@ def start_running(messages: DataFrame, store: TableStore, kind: str, settings: S
     spec = running_table(kind)
     store.create(spec)
     name = name or spec.name
-    txns = accepted_stream(messages, settings, dedupe=False)
+    txns = accepted_stream(messages, settings)
     emitted = running_stream(txns, kind)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -7,9 +7,16 @@ from ledgerline.schemas import CONSOLE_TABLE, REJECTS_TABLE, SALES_PER_CATEGORY_
 from ledgerline.sinks import search_index
 from ledgerline.sinks.tables import TableStore, create_output_tables
 from ledgerline.sources.topic import read_message_stream
-from ledgerline.streaming.jobs import RecordOutputs, StreamSettings, start_days_as_written, start_records, start_totals
+from ledgerline.streaming.jobs import (
+    RecordOutputs,
+    StreamSettings,
+    start_all_totals,
+    start_days_as_written,
+    start_records,
+    start_totals,
+)
 from ledgerline.streaming.running import running_table, start_running
-from tests.messages import frame, golden_rows
+from tests.messages import BASE_TIME, frame, golden_rows, payload
 
 D = dt.date
 
@@ -136,17 +143,36 @@ def test_stream_running_totals_emit_once_per_message(spark, scratch, kind, expec
         assert labels[6] == D(2024, 12, 31) and labels[8] == D(2025, 1, 31)
 
 
-def test_bounded_redelivery_state_gives_the_same_totals(spark, scratch):
+@pytest.mark.parametrize("redelivers", [True, False])
+def test_later_messages_with_smaller_seqs_count(spark, scratch, redelivers):
+    """Two topic partitions: the second one's positions are below those of the first."""
     store = TableStore(spark, f"{scratch}/tables")
     create_output_tables(store)
+    settings = StreamSettings(checkpoint_root=f"{scratch}/checkpoints", redelivers=redelivers)
+    arrivals = [(1 << 44, 5.0, "2025-03-03"), (0, 7.0, "2025-03-01"), (1, 1.0, "2025-03-02")]
+    tables = {"category": SALES_PER_CATEGORY_TABLE.name, "month": SALES_PER_MONTH_TABLE.name}
+    for seq, amount, day in arrivals:
+        message = (seq, "k", payload(f"t{seq}", "toys", amount=amount, when=f"{day}T10:00:00.000000+0000"), BASE_TIME)
+        _deliver(spark, f"{scratch}/landing", f"part-{amount}", [message])
+        messages = read_message_stream(spark, f"{scratch}/landing")
+        _run([start_all_totals(messages, store, tables, settings),
+              start_running(messages, store, "category", settings),
+              start_running(messages, store, "month", settings)])
+    assert [tuple(r) for r in store.read("sales_per_category").collect()] == [(D(2025, 3, 3), "toys", 13.0)]
+    assert [tuple(r) for r in store.read("sales_per_month").collect()] == [(2025, 3, 13.0)]
+    for kind in ("category", "month"):
+        got = {r.seq: r.total_sales for r in store.read(running_table(kind).name).collect()}
+        assert got == {1 << 44: 5.0, 0: 12.0, 1: 13.0}
+
+
+def test_a_landed_slice_is_written_by_many_tasks(spark, scratch):
+    from ledgerline.sources.topic import land_topic
 
-    def start(messages, settings):
-        bounded = StreamSettings(checkpoint_root=settings.checkpoint_root, redelivery_window="1 hour")
-        return [start_totals(messages, store, SALES_PER_MONTH_TABLE.name, "month", bounded)]
-
-    _replay(spark, scratch, start)
-    assert _rows(store.read("sales_per_month"), "year", "month", "total_sales") == [
-        (2024, 1, 20.0), (2024, 12, 200.0), (2025, 1, 1330.0), (2025, 2, 30.0)]
+    rows = [(seq, "k", payload(f"t{seq}"), BASE_TIME) for seq in range(80)]
+    first, second = land_topic(frame(spark, rows).repartition(4), f"{scratch}/landing", 2)
+    assert len([name for name in os.listdir(first) if name.endswith(".parquet")]) == 4
+    assert sorted(r.seq for r in spark.read.parquet(first).collect()) == list(range(40))
+    assert sorted(r.seq for r in spark.read.parquet(second).collect()) == list(range(40, 80))
 
 
 def test_an_empty_topic_streams_nothing_without_failing(spark, scratch):
