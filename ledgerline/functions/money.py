@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # rest of the digits only hold floating-point noise.
 MONEY_SCALE = 9
 MONEY_PRECISION = 38
+# Amounts of this size are not summed as decimals.
+OUTSIZED = 1e15
 
 
 def money_type(scale: int = MONEY_SCALE) -> str:
@@ -32,8 +34,15 @@ def money_sum(amount: Column, scale: int = MONEY_SCALE) -> Column:
 
 
 def money_total(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """Sum of amounts, exact and independent of row order, as a double."""
-    return money_sum(amount, scale).cast("double")
+    """Sum of amounts as a double, exact and independent of row order.
+
+    Amounts from ``OUTSIZED`` up are added as doubles, since a decimal sum
+    could overflow: one absurd amount must not stop every other total.
+    """
+    outsized = F.abs(amount) >= OUTSIZED
+    exact = money_sum(F.when(~outsized, amount), scale).cast("double")
+    rest = F.sum(F.when(outsized, amount))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def line_total(price: Column, quantity: Column) -> Column:

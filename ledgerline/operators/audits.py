@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import MONEY_SCALE, money_sum
+from ledgerline.functions.money import MONEY_SCALE, money_total
 from ledgerline.functions.times import calendar_date
 
 # Lateness classes of a message: how long after the sale the topic stored it.
@@ -38,7 +38,7 @@ def sales_per_currency_day(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bo
     if dedupe:
         sales = sales.distinct()
     return sales.groupBy("transaction_date", "currency").agg(
-        money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount"), scale).alias("total_sales"),
         F.count(F.lit(1)).alias("messages"),
     )
 
@@ -95,7 +95,7 @@ def late_arrival_profile(txns_with_arrival: DataFrame, scale: int = MONEY_SCALE,
         rows = rows.distinct()
     return rows.groupBy("arrival_date", _lateness_class(F.col("_late")).alias("lateness")).agg(
         F.count(F.lit(1)).alias("messages"),
-        money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount"), scale).alias("total_sales"),
     )
 
 
@@ -111,7 +111,7 @@ def category_variants(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool =
         rows = rows.distinct()
     per_category = rows.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("messages"),
-        money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount"), scale).alias("total_sales"),
     ).withColumn("normalized_category", F.lower(F.trim(F.col("product_category"))))
     variants = F.count(F.lit(1)).over(Window.partitionBy("normalized_category"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import money_sum
+from ledgerline.functions.money import money_total
 from ledgerline.functions.times import calendar_month, calendar_year
 
 BREAKDOWN_COLUMNS = ("product_id", "product_category", "product_brand", "payment_method")
@@ -18,7 +18,7 @@ def customer_summary(txns: DataFrame) -> DataFrame:
     return txns.groupBy("customer_id", "currency").agg(
         F.count("*").alias("transactions"),
         F.count_distinct("product_id").alias("products"),
-        money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount")).alias("total_sales"),
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"),
     )
@@ -37,7 +37,7 @@ def monthly_sales_breakdown(txns: DataFrame) -> DataFrame:
     return rows.groupBy("year", "month", "dimension", "value", "currency").agg(
         F.count("*").alias("transactions"),
         F.sum(F.col("product_quantity").cast("bigint")).alias("units"),
-        money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount")).alias("total_sales"),
     )
 
 

@@ -21,14 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import MONEY_SCALE, money_sum
+from ledgerline.functions.money import MONEY_SCALE, money_sum, money_total
 from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 
 VERSION = "_version"
 
 
 def _total(scale: int) -> Column:
-    return money_sum(F.col("total_amount"), scale).cast("double").alias("total_sales")
+    return money_total(F.col("total_amount"), scale).alias("total_sales")
 
 
 def _aggregate(txns: DataFrame, keys: list[Column], extra: list[Column],

@@ -109,17 +109,23 @@ def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_transactions(_copies(spark, data_dir))
 
 
+def _latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's latest version, with only the columns that totals read."""
+    columns = ["seq", "transaction_id", "transaction_date", "product_category", "total_amount"]
+    return latest.latest_transactions(_copies(spark, data_dir).select(*columns))
+
+
 def deduplicated_sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales counting each transaction once, at its latest version."""
-    return totals.sales_per_day(latest.latest_transactions(_copies(spark, data_dir)))
+    return totals.sales_per_day(_latest_sales(spark, data_dir))
 
 
 def deduplicated_sales_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_month(latest.latest_transactions(_copies(spark, data_dir)))
+    return totals.sales_per_month(_latest_sales(spark, data_dir))
 
 
 def deduplicated_sales_per_category_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return totals.sales_per_category_day(latest.latest_transactions(_copies(spark, data_dir)))
+    return totals.sales_per_category_day(_latest_sales(spark, data_dir))
 
 
 def running_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:

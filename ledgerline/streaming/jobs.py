@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.money import money_sum
+from ledgerline.functions.money import money_total
 from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 from ledgerline.operators import totals
 from ledgerline.schemas import CONSOLE_TABLE, DECODED_COLUMNS, REJECTS_TABLE
@@ -197,7 +197,7 @@ def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, s
     txns = accepted_stream(messages, settings)
     rows = _kinds_of(txns, kinds)
     state = rows.groupBy("kind", "k_date", "k_category", "k_year", "k_month").agg(
-        money_sum(F.col("total_amount")).cast("double").alias("total_sales"),
+        money_total(F.col("total_amount")).alias("total_sales"),
         F.min_by(calendar_date(F.col("transaction_date")), F.struct("_arrived", "seq")).alias("first_date"),
     )
 

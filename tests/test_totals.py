@@ -34,6 +34,16 @@ def test_category_by_day(golden):
     ]
 
 
+def test_an_outsized_amount_counts_and_leaves_other_totals_exact(spark):
+    rows = [*golden_rows(), (20, "x", payload("x", "toys", amount=1e30, when="2025-06-01T00:00:00.000000+0000"), BASE_TIME),
+            (21, "y", payload("y", "toys", amount=5.5, when="2025-06-02T00:00:00.000000+0000"), BASE_TIME)]
+    txns = decode.accepted_transactions(frame(spark, rows))
+    days = {r.transaction_date: r.total_sales for r in totals.sales_per_day(txns).collect()}
+    assert (days[D(2025, 6, 1)], days[D(2025, 6, 2)], days[D(2025, 1, 31)]) == (1e30, 5.5, 1249.0)
+    months = {(r.year, r.month): r.total_sales for r in totals.sales_per_month(txns).collect()}
+    assert (months[2025, 6], months[2025, 1]) == (1e30, 1330.0)
+
+
 def test_days(golden):
     got = _rows(totals.sales_per_day(golden), "transaction_date", "total_sales")
     assert got == [(D(2024, 1, 15), 20.0), (D(2024, 12, 31), 200.0), (D(2025, 1, 1), 81.0),
