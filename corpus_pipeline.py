@@ -34,9 +34,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Assign each document's tokens to places in sequences of 1024 tokens."""
+    """Put each document's tokens (``ids``) into places in sequences of 1024 tokens."""
     pieces = packing.tokenize_pieces(docs, vocabulary("byte_bpe_50k.json"), END_OF_TEXT, SEQUENCE_TOKENS)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

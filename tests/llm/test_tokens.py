@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import bpe, packing, tokens
 
 # Invented fragments that meet in odd ways: special strings, white space of all kinds, combined letters.
@@ -92,3 +93,13 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, folder):
     ids = Tokenizer.from_file(path).encode(" word" * 22, add_special_tokens=False).ids + [2]
     assert zlib.crc32(b"".join(map(bytes, whole["ids"]))) == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert packing.pack(packing.tokenize_pieces(docs.limit(0), path, 2, 16), 16).count() == 0
+
+
+def test_pipeline_sequences_hold_the_tokens_of_every_text(spark, folder):
+    texts = {1: "a few words", 2: " long" * 2500, 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect()
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for doc_id, text in texts.items():
+        ids = np.frombuffer(b"".join(bytes(p["ids"]) for p in pieces if p["doc_id"] == doc_id), "<u4").tolist()
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, corpus_pipeline.END_OF_TEXT]
