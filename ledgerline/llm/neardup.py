@@ -17,8 +17,14 @@ from ledgerline.session import materialize
 BANDS = 32
 BAND_HASHES = 5
 HASHES = BANDS * BAND_HASHES
-# Members that every other member of a bucket is compared with.
+# Members that every other member of a bucket is compared with first.
 CENTRES = 4
+# Word runs are counted together by so many bits of their hash to put the rarest first.
+RARITY_BITS = 20
+# Lower ends of the classes of set sizes, each at most a tenth above the one before.
+SIZES = [1]
+while SIZES[-1] < 1 << 40:
+    SIZES.append(max(SIZES[-1] + 1, SIZES[-1] * 11 // 10))
 # Signatures are compared in steps of so many hashes. A pair is dropped once
 # the chance that it is similar enough is below the miss probability.
 STEP = 32
@@ -93,25 +99,107 @@ def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(compute, "id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` that share a bucket of some band, one of them a centre of that bucket.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The members of every band's buckets, ``id, bucket``, where there is more than one.
 
-    Every member is paired with a few centres, so a bucket gives a number of
-    pairs in proportion to its size. Bands group the members differently, and
-    with them the centres.
+    Each row has the ``centres`` of its bucket and whether it is ``wide``, with
+    pairs that no centre is part of.
     """
     width = 2 * BAND_HASHES
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)])
     members = sketches.select("id", F.explode(bands).alias("bucket"))
     centres = [F.min(F.struct(F.xxhash64(F.lit(k), "id") if k else F.lit(0), "id"))["id"] for k in range(CENTRES)]
-    buckets = (members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                             F.array_distinct(F.array(*centres)).alias("centres"))
-               .where(F.col("low") < F.col("high")).select("bucket", "centres"))
-    return (members.join(buckets, "bucket").select("id", F.explode("centres").alias("centre"))
+    buckets = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.array_distinct(F.array(*centres)).alias("centres"))
+               .where("size > 1").select("bucket", "centres", (F.col("size") > F.size("centres") + 1).alias("wide")))
+    return members.join(buckets, "bucket")
+
+
+def candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of a bucket's members and its centres, in proportion to its size."""
+    return (shared.select("id", F.explode("centres").alias("centre"))
             .where(F.col("id") != F.col("centre"))
             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
 
 
+def unsettled(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, ``id, component``, of wide buckets that hold more than one group."""
+    wide = shared.where("wide").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    mixed = wide.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return wide.join(mixed, "bucket").select("id", "component").distinct()
+
+
+def count_runs(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many word runs of all texts have each value of the first bits of their hash."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in by_bytes(batches, limit=SKETCH_BATCH_BYTES):
+            runs, _ = shingle_sets(batch.column("text"), shingle_words)
+            table += np.bincount((runs >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(table))
+        place = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(table[place])], ["place", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << RARITY_BITS, np.int64)
+    table[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    return table
+
+
+def rarest_runs(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest runs of each set, of which any two similar sets share at least one.
+
+    All sets have their runs in one order. Up to the first run that two sets
+    share, neither has any in common with the other, so that run comes early
+    enough to leave room for the required overlap. How early depends on both
+    sizes: a set is listed (``key``) for its own class of sizes (``own``) and
+    for every class of smaller sets that may reach ``percent``. ``size`` is that
+    of the set and ``rest`` the number of its runs from this one on.
+    """
+    frequency = texts.sparkSession.sparkContext.broadcast(count_runs(texts, shingle_words))
+    sizes = np.array(SIZES)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, limit=SKETCH_BATCH_BYTES):
+            runs, counts = shingle_sets(batch.column("text"), shingle_words)
+            text = np.repeat(np.arange(len(counts)), counts)
+            runs = runs[np.lexsort((runs, frequency.value[runs >> np.uint64(64 - RARITY_BITS)], text))]
+            position = ranges(np.zeros_like(counts), counts)
+            smallest = np.maximum(-(-percent * counts // 100), 1)
+            own, last = (np.searchsorted(sizes, np.maximum(x, 1), "right") - 1 for x in (counts, smallest))
+            for step in range(int((own - last).max(initial=0)) + 1):
+                other = np.maximum(sizes[np.maximum(own - step, 0)], smallest)
+                common = -(-percent * (counts + other) // (100 + percent))
+                early = np.where(own - step >= last, counts - common + 1, 0)
+                taken = position < early[text]
+                row = text[taken]
+                key = scramble(runs[taken] ^ scramble((own - step + 1)[row].astype(np.uint64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), batch.column("component").take(pa.array(row)),
+                     pa.array(key.view(np.int64)), pa.array(np.full(len(row), step == 0)),
+                     pa.array(counts[row]), pa.array(counts[row] - position[taken])],
+                    ["id", "component", "key", "own", "size", "rest"])
+
+    return texts.select("id", "component", "text").mapInArrow(select, "id long, component long, key long, own boolean, size long, rest long")
+
+
+def pairs_between_groups(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of different groups (``component``), among them all that reach ``percent``.
+
+    Of each key's members, those outside its largest group are paired with the
+    others, so a large group of near duplicates is never paired with itself.
+    """
+    listed = materialize(rarest_runs(texts, shingle_words, percent))
+    largest = (listed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.count("*").alias("groups"), F.max_by("component", "n").alias("largest")).where("groups > 1"))
+    mixed = materialize(listed.join(largest.select("key", "largest"), "key"))
+    outside = mixed.where("component != largest").select(
+        "key", F.col("id").alias("other"), F.col("component").alias("other_component"), F.col("own").alias("other_own"),
+        F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+    # The first run that two sets share leaves room for all they have in common.
+    room = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))
+    return (outside.join(mixed, "key").where("component != other_component and (own or other_own)").where(room)
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
 def prune(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Keep the pairs that may reach ``threshold``, with the share ``alike`` of equal hashes."""
     least = least_matches(threshold)
@@ -191,7 +279,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Equal sets are joined first and represented by one document. Only the pairs
     that survive the pruning of candidates are confirmed, first the likeliest
-    partner of each document, then what still lies between groups.
+    partner of each document, then what still lies between groups. Buckets that
+    then hold several groups are searched for all similar pairs between them.
     """
     source = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     sketches = materialize(sketch(source, shingle_words))
@@ -200,8 +289,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = filled.groupBy(*identity).agg(F.min("id").alias("class"))
     chosen = materialize(filled.join(classes.select(*identity, F.col("class").alias("id")), ["id", *identity])
                          .select("id", "signature").dropDuplicates(["id"]))
-    pairs = materialize(prune(candidates(chosen), chosen, percent / 100))
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    shared = materialize(shared_buckets(chosen))
+    pairs = materialize(prune(candidates(shared), chosen, percent / 100))
+    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(shared.where("wide").select("id")).distinct()
     texts = materialize(source.join(involved, "id").dropDuplicates(["id"]))
     likeliest = pairs.groupBy("b").agg(F.max(F.struct("alike", -F.col("a"))).alias("best")).select(
         (-F.col("best.col2")).alias("a"), "b")
@@ -215,6 +305,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")))
     bridges = confirm(apart, texts, shingle_words, percent)
     joined = components(bridges.union(groups.select("component", "id").where("component < id")))
+    between = pairs_between_groups(texts.join(unsettled(shared, joined), "id"), shingle_words, percent)
+    further = confirm(prune(between, chosen, percent / 100), texts, shingle_words, percent)
+    joined = components(further.union(joined.select("component", "id").where("component < id")))
     labels = classes.join(joined.withColumnRenamed("id", "class"), "class", "left").select(
         *identity, F.coalesce("component", "class").alias("component_id"))
     return (sketches.join(labels, identity, "left")

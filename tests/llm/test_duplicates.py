@@ -52,8 +52,22 @@ def test_repeated_windows_equal_brute_force(spark, monkeypatch, group_strings):
             enumerate(texts)).get(row["doc_id"], texts[0] if row["doc_id"] is None else None))
 
 
-def test_groups_equal_brute_force(spark):
-    texts = invented_texts()
+def invented_pages(seed=5):
+    """Made-up pages of one template, 72% alike, half of them with a second version that is 80% to 90% alike."""
+    pick = random.Random(seed)
+    template, pages = pick.choices(WORDS, k=160), []
+    for k in range(800):
+        own = [f"p{k}x{at}" for at in range(30)]
+        pages.append(" ".join(template + own))
+        if k % 2 == 0:
+            same = pick.randrange(10, 13)
+            pages.append(" ".join(template + own[:same] + [f"q{k}x{at}" for at in range(30 - same)]))
+    pick.shuffle(pages)
+    return pages
+
+
+@pytest.mark.parametrize("texts", [invented_texts(), invented_pages()], ids=["mixed", "one template"])
+def test_groups_equal_brute_force(spark, texts):
     sets = [{tuple(w[k:k + 4]) for k in range(max(len(w) - 3, 1))} if w else set() for w in map(str.split, texts)]
     group = list(range(len(texts)))
     for a, left in enumerate(sets):
