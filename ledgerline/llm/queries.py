@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     bpe,
+    clustering,
+    divergence,
     fingerprints,
     language,
     neardup,
@@ -16,6 +18,7 @@ from ledgerline.llm import (
     quality,
     rules,
     scoring,
+    secrets,
     substring,
     tokens,
 )
@@ -23,6 +26,7 @@ from ledgerline.llm import (
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
 TOKEN_LIMIT = 512
+VECTOR_COMPONENTS = 64
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +113,32 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     compared = fingerprints.compare_edited(documents(spark, data_dir))
     return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                            "edited_fingerprint", "near_edited", "near_next")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding after three rounds, with a digest of its centroid."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustering.cluster_vectors(vectors, VECTOR_COMPONENTS).withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of those found by their patterns."""
+    found = secrets.find_secrets(documents(spark, data_dir))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"].cast("string"), span["end"].cast("string")))
+        return F.array_join(parts, ",")
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and which terms stand out."""
+    return divergence.audit_sources(documents(spark, data_dir))
