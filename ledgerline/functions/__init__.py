@@ -11,7 +11,7 @@ from ledgerline.functions.times import (
 from ledgerline.functions.money import (
     MONEY_SCALE,
     exact_money,
-    money_sum,
+    money_parts,
     money_total,
     line_total,
 )
@@ -26,7 +26,7 @@ __all__ = [
     "calendar_month",
     "MONEY_SCALE",
     "exact_money",
-    "money_sum",
+    "money_parts",
     "money_total",
     "line_total",
     "is_number_text",

@@ -28,21 +28,21 @@ def exact_money(amount: Column, scale: int = MONEY_SCALE) -> Column:
     return amount.cast(money_type(scale))
 
 
-def money_sum(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """Sum of amounts, exact and independent of row order, as a decimal."""
-    return F.sum(exact_money(amount, scale))
+def money_parts(amount: Column, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
+    """An amount as an exact decimal and a double, one of which is zero.
 
-
-def money_total(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """Sum of amounts as a double, exact and independent of row order.
-
-    Amounts from ``OUTSIZED`` up are added as doubles, since a decimal sum
-    could overflow: one absurd amount must not stop every other total.
+    Amounts from ``OUTSIZED`` up go into the double, since a decimal sum could
+    overflow: one absurd amount must not stop every other total.
     """
     outsized = F.abs(amount) >= OUTSIZED
-    exact = money_sum(F.when(~outsized, amount), scale).cast("double")
-    rest = F.sum(F.when(outsized, amount))
-    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+    return (exact_money(F.when(outsized, F.lit(0.0)).otherwise(amount), scale),
+            F.when(outsized, amount).otherwise(F.lit(0.0)))
+
+
+def money_total(amount: Column, scale: int = MONEY_SCALE) -> Column:
+    """Sum of amounts as a double, exact and independent of row order but for outsized amounts."""
+    exact, rest = money_parts(amount, scale)
+    return F.sum(exact).cast("double") + F.sum(rest)
 
 
 def line_total(price: Column, quantity: Column) -> Column:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date and time, seconds optional, with a zone offset: Z, +hh, +hh:mm or +hhmm.
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+# The same without an offset, or a date alone: both are in UTC.
+ISO_WITHOUT_OFFSET = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 # Integer epoch milliseconds.
 EPOCH_MILLIS = r"^-?\d{1,16}$"
 # Instants beyond year 9999 are not times of sale.
@@ -22,20 +24,25 @@ _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_SECOND = 1_000_000
 
 
-
 def parse_event_time(text: Column) -> Column:
-    """Text of an ISO-8601 time with offset, or of integer epoch milliseconds,
-    as the instant truncated to milliseconds. Anything else gives null."""
+    """Text of an ISO-8601 time, or of integer epoch milliseconds, as the instant
+    truncated to milliseconds. A time without an offset is in UTC, and a date
+    alone is its midnight. Anything else gives null."""
     trimmed = F.trim(text)
     millis = trimmed.try_cast("bigint")
     from_millis = F.when(
         F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
-    with_seconds = F.regexp_replace(trimmed, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
-    from_iso = F.date_trunc("millisecond", with_seconds.try_cast("timestamp"))
+
+    def instant(iso: Column) -> Column:
+        with_seconds = F.regexp_replace(iso, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+        return F.date_trunc("millisecond", with_seconds.try_cast("timestamp"))
+
+    midnight = F.when(F.length(trimmed) == 10, F.lit("T00:00")).otherwise(F.lit(""))
     return (
         F.when(trimmed.rlike(EPOCH_MILLIS), from_millis)
-        .when(trimmed.rlike(ISO_WITH_OFFSET), from_iso)
+        .when(trimmed.rlike(ISO_WITH_OFFSET), instant(trimmed))
+        .when(trimmed.rlike(ISO_WITHOUT_OFFSET), instant(F.concat(trimmed, midnight, F.lit("Z"))))
         .cast("timestamp")
     )
 

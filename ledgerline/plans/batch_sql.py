@@ -17,7 +17,8 @@ _FIELDS = [
 ]
 _KNOWN = ", ".join(f"'{f}'" for f in _FIELDS)
 _NUMBER = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
-_ISO = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})"
+# DuckDB reads a time without an offset in the session's zone, which is UTC.
+_ISO = r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?)?"
 _MILLIS = r"-?\d{1,16}"
 
 

@@ -9,8 +9,9 @@ that never leaves the JVM.
 A payload is rejected when it is null, empty or invalid JSON, not an object,
 has a member outside the twelve transaction fields, lacks transactionId,
 productCategory or transactionDate (or holds null there), has a time that is
-neither ISO-8601 with an offset nor integer epoch milliseconds, or has a price,
-quantity or amount that is not a number. The JSON literal ``null`` is skipped.
+neither ISO-8601 nor integer epoch milliseconds, or has a price, quantity or
+amount that is not a number. The JSON literal ``null`` is skipped. Of a member
+that is repeated, the last value counts.
 
 Missing or null price, quantity and amount become 0; quantity drops its
 fraction toward zero; a numeric id becomes its decimal text; times become the
@@ -34,11 +35,11 @@ SKIPPED = "skipped"
 REQUIRED_FIELDS = ["transactionId", "productCategory", "transactionDate"]
 
 
-# Every member as text: numbers keep their JSON spelling, strings are
-# unescaped, and a repeated member keeps its last value. A payload that is
-# not a JSON object under strict rules (no single quotes, NaN or raw control
-# codes) gives null.
+# Every member as text: numbers keep their JSON spelling and strings are
+# unescaped. A payload that is not a JSON object under strict rules (no single
+# quotes, NaN or raw control codes) gives null.
 _MEMBER_SCHEMA = T.MapType(T.StringType(), T.StringType(), True)
+_LAST_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in FIELD_TO_COLUMN])
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -48,12 +49,12 @@ _JSON_OPTIONS = {
 _LITERAL_NULL = r"^\s*null\s*$"
 
 
-def _fields(members: Column) -> Column:
+def _fields(members: Column, names: Column) -> Column:
     """Everything the rules and the row need, each computed once per message."""
     known = F.array(*[F.lit(n) for n in FIELD_TO_COLUMN])
     values = [members.getItem(name).alias(name) for name in FIELD_TO_COLUMN]
     return F.struct(
-        F.array_except(F.map_keys(members), known).alias("_unknown"),
+        F.array_except(names, known).alias("_unknown"),
         parse_event_time(members.getItem("transactionDate")).alias("_time"),
         number_from_text(members.getItem("productPrice")).alias("_price"),
         number_from_text(members.getItem("productQuantity")).alias("_quantity"),
@@ -62,6 +63,19 @@ def _fields(members: Column) -> Column:
     )
 
 
+def _last_members(value: Column, members: Column) -> Column:
+    """The members, each repeated name with its last value, where a map lookup would find the first.
+
+    A payload that repeats a name is parsed once more into a struct, which keeps
+    the last value of each field.
+    """
+    names = F.map_keys(members)
+    last = F.from_json(value, _LAST_SCHEMA, _JSON_OPTIONS)
+    known = F.map_from_arrays(F.array(*[F.lit(name) for name in FIELD_TO_COLUMN]),
+                              F.array(*[last[name] for name in FIELD_TO_COLUMN]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), known).otherwise(members)
+
+
 def _is_flat_object(value: Column) -> Column:
     """Whether nothing follows the first object and no member is an object or array.
 
@@ -118,10 +132,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.col("msg_value"),
         *keep,
         F.from_json(F.col("msg_value"), _MEMBER_SCHEMA, _JSON_OPTIONS).alias("_members"),
-    )
+    ).withColumns({
+        "_names": F.map_keys("_members"),
+        "_members": _last_members(F.col("msg_value"), F.col("_members")),
+    })
     fields = parsed.select(
         "seq", "msg_value", *keep, F.col("_members").isNull().alias("_unparsed"),
-        F.inline(F.array(_fields(F.col("_members")))),
+        F.inline(F.array(_fields(F.col("_members"), F.col("_names")))),
     )
     judged = fields.withColumn("_reason", _reason())
     skipped = F.coalesce(F.col("msg_value").rlike(_LITERAL_NULL), F.lit(False))

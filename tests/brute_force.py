@@ -16,7 +16,7 @@ FIELDS = [
     "productQuantity", "productBrand", "totalAmount", "currency", "customerId",
     "transactionDate", "paymentMethod",
 ]
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:T(\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 NUMBER = re.compile(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
@@ -48,7 +48,7 @@ def _time(text: str):
         local = dt.datetime(year, month, day, hour, minute, second, micros)
     except ValueError:
         return None
-    zone = match.group(8)
+    zone = match.group(8) or "Z"
     if zone != "Z":
         sign = 1 if zone[0] == "+" else -1
         digits = zone[1:].replace(":", "")

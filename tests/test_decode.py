@@ -71,6 +71,17 @@ CASES = [
      {"transaction_date": dt.datetime(2025, 1, 31, 10)}),
     ("hours as offset", payload(when="2025-01-31T10:00:00+02"), "accepted",
      {"transaction_date": dt.datetime(2025, 1, 31, 8)}),
+    ("time without an offset is UTC", payload(when="2025-01-31T10:00:00.1239"), "accepted",
+     {"transaction_date": dt.datetime(2025, 1, 31, 10, 0, 0, 123000)}),
+    ("time without seconds or offset", payload(when="2025-01-31T10:05"), "accepted",
+     {"transaction_date": dt.datetime(2025, 1, 31, 10, 5)}),
+    ("date alone is midnight", payload(when="2025-01-31"), "accepted",
+     {"transaction_date": dt.datetime(2025, 1, 31)}),
+    ("impossible date alone", payload(when="2025-02-30"), "rejected", None),
+    ("last of repeated members counts", payload("old")[:-1] + ', "transactionId": "new", "productPrice": 1, "productPrice": 2}',
+     "accepted", {"transaction_id": "new", "product_price": 2.0, "product_category": "electronic"}),
+    ("last of repeated members is null", payload()[:-1] + ', "transactionId": null}', "rejected", None),
+    ("repeated unknown member", payload()[:-1] + ', "x": 1, "x": 2}', "rejected", None),
     ("wrong member case", payload().replace('"currency"', '"Currency"'), "rejected", None),
 ]
 
