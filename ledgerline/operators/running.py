@@ -14,6 +14,8 @@ each key is cut into seq-range buckets instead:
 The input is checkpointed once first, so the branches do not each decode it.
 
 Sums are exact decimals, so the result does not depend on the partitioning.
+Outsized amounts are added apart, as doubles. A stream adds each micro-batch
+to the totals that earlier ones left for their keys (:func:`key_totals`).
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import MONEY_SCALE, exact_money, money_type
+from ledgerline.functions.money import MONEY_SCALE, money_parts
 from ledgerline.operators.totals import category_sale, daily_sale, monthly_sale
 from ledgerline.session import materialize
 
@@ -29,46 +31,76 @@ from ledgerline.session import materialize
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
+def key_totals(rows: DataFrame, keys: list[str], amount: str = "total_amount", order: str = "seq",
+               scale: int = MONEY_SCALE, first_label: str | None = None,
+               before: DataFrame | None = None) -> DataFrame:
+    """What ``running_sum`` needs to carry on after these rows: per key the sums ``exact`` and ``rest``.
+
+    ``before`` is the same of earlier rows. With ``first_label``, that column has
+    its value on the key's first row of all.
+    """
+    exact, rest = money_parts(F.col(amount), scale)
+    label = F.min_by(first_label, order) if first_label else F.lit(None).cast("date")
+    now = rows.groupBy(*keys).agg(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"), label.alias("label"))
+    if before is None:
+        return now
+    earlier = before.select(*keys, F.col("exact").alias("_exact"), F.col("rest").alias("_rest"),
+                            F.col("label").alias("_label"), F.lit(True).alias("_known"))
+    return now.join(earlier, keys, "left").select(
+        *keys,
+        F.when(F.col("_known"), F.col("exact") + F.col("_exact")).otherwise(F.col("exact")).alias("exact"),
+        F.when(F.col("_known"), F.col("rest") + F.col("_rest")).otherwise(F.col("rest")).alias("rest"),
+        F.when(F.col("_known"), F.col("_label")).otherwise(F.col("label")).alias("label"),
+    )
+
+
 def running_sum(rows: DataFrame, keys: list[str], amount: str = "total_amount",
                 order: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH,
                 scale: int = MONEY_SCALE, output: str = "total_sales",
-                first_label: str | None = None) -> DataFrame:
+                first_label: str | None = None, before: DataFrame | None = None) -> DataFrame:
     """Add ``output``: the sum of ``amount`` over rows of the same keys with
     ``order`` up to and including this row. ``order`` must be distinct.
 
     With ``first_label``, that column is replaced by its value on the key's
     row with the smallest ``order``, taken from the bucket totals rather than
-    from another pass over the rows.
+    from another pass over the rows. ``before`` holds the :func:`key_totals` of
+    earlier rows, which the sums then carry on.
     """
     rows = materialize(rows)
     bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
-    staged = rows.withColumn("_bucket", bucket).withColumn("_amount", exact_money(F.col(amount), scale))
+    exact, rest = money_parts(F.col(amount), scale)
+    staged = rows.withColumns({"_bucket": bucket, "_exact": exact, "_rest": rest})
 
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = staged.withColumn("_local", F.sum("_amount").over(inside))
+    local = staged.withColumns({"_exact": F.sum("_exact").over(inside), "_rest": F.sum("_rest").over(inside)})
 
-    chunk_aggs = [F.sum("_amount").alias("_chunk")]
+    chunk_aggs = [F.sum("_exact").alias("_chunk_exact"), F.sum("_rest").alias("_chunk_rest")]
     if first_label:
         chunk_aggs += [F.min(order).alias("_first_order"), F.min_by(first_label, order).alias("_first_label")]
     chunks = staged.groupBy(*keys, "_bucket").agg(*chunk_aggs)
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_chunk").over(before), F.lit(0).cast(money_type(scale))).alias("_offset"),
-    ]
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offset_cols = [*keys, "_bucket", F.sum("_chunk_exact").over(earlier).alias("_exact_offset"),
+                   F.sum("_chunk_rest").over(earlier).alias("_rest_offset")]
     if first_label:
         whole_key = Window.partitionBy(*keys)
         offset_cols.append(F.min_by("_first_label", "_first_order").over(whole_key).alias("_label"))
     offsets = chunks.select(*offset_cols)
+    total = F.col("_exact") + F.coalesce("_exact_offset", F.lit(0))
+    outsized = F.col("_rest") + F.coalesce("_rest_offset", F.lit(0.0))
+    label = F.col("_label")
+    if before is not None:
+        offsets = offsets.join(before.select(*keys, F.col("exact").alias("_exact_before"), F.col("rest").alias("_rest_before"),
+                                             F.col("label").alias("_label_before")), keys, "left")
+        total += F.coalesce("_exact_before", F.lit(0))
+        outsized += F.coalesce("_rest_before", F.lit(0.0))
+        label = F.coalesce("_label_before", "_label")
     joined = local.join(offsets, on=[*keys, "_bucket"], how="inner")
-    total = (F.col("_local") + F.col("_offset")).cast("double")
-    out = joined.withColumn(output, total)
+    added = {output: total.cast("double") + outsized}
     if first_label:
-        out = out.withColumn(first_label, F.col("_label")).drop("_label")
-    return out.drop("_bucket", "_amount", "_local", "_offset")
+        added[first_label] = label
+    return joined.withColumns(added).select(*dict.fromkeys([*rows.columns, output]))
 
 
 def running_category_totals(txns: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,

@@ -10,10 +10,6 @@ before the shuffle.
 With ``dedupe=True`` the input may still hold redelivered copies of a
 message: each total removes them from its own narrow projection, so the
 de-duplication shuffles only the few columns the total reads.
-
-With ``version=True`` each total also carries ``_version``: the largest seq
-that contributed to it. A later state of a total always has a larger or equal
-version, which is what the keyed tables use to keep the newest total.
 """
 
 from __future__ import annotations
@@ -21,24 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import MONEY_SCALE, money_sum, money_total
+from ledgerline.functions.money import MONEY_SCALE, money_parts, money_total
 from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 
-VERSION = "_version"
-
 
 def _total(scale: int) -> Column:
     return money_total(F.col("total_amount"), scale).alias("total_sales")
 
 
-def _aggregate(txns: DataFrame, keys: list[Column], extra: list[Column],
-               scale: int, version: bool) -> DataFrame:
-    aggs = list(extra) + [_total(scale)]
-    if version:
-        aggs.append(F.max("seq").alias(VERSION))
-    return txns.groupBy(*keys).agg(*aggs)
-
-
 def _once(sales: DataFrame, dedupe: bool) -> DataFrame:
     """Copies of a message are identical, so their projections are too."""
     return sales.distinct() if dedupe else sales
@@ -74,42 +60,31 @@ def monthly_sale(txns: DataFrame, dedupe: bool = False) -> DataFrame:
     ), dedupe)
 
 
-def sales_per_category(txns: DataFrame, scale: int = MONEY_SCALE,
-                       version: bool = False, dedupe: bool = False) -> DataFrame:
+def sales_per_category(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Lifetime sales per exact category, labelled with the UTC date of the
     category's first-arriving row (smallest seq), as the live job's category
     table holds it. The label is a first arrival, not a sales day."""
     sales = category_sale(txns, dedupe)
-    out = _aggregate(
-        sales,
-        [F.col("category")],
-        [F.min_by("transaction_date", "seq").alias("transaction_date")],
-        scale,
-        version,
-    )
-    cols = ["transaction_date", "category", "total_sales"] + ([VERSION] if version else [])
-    return out.select(*cols)
+    first = F.min_by("transaction_date", "seq").alias("transaction_date")
+    return sales.groupBy("category").agg(first, _total(scale)).select("transaction_date", "category", "total_sales")
 
 
-def sales_per_category_day(txns: DataFrame, scale: int = MONEY_SCALE,
-                           version: bool = False, dedupe: bool = False) -> DataFrame:
+def sales_per_category_day(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar date and exact category."""
     sales = category_sale(txns, dedupe)
-    return _aggregate(sales, [F.col("transaction_date"), F.col("category")], [], scale, version)
+    return sales.groupBy("transaction_date", "category").agg(_total(scale))
 
 
-def sales_per_day(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False,
-                  dedupe: bool = False) -> DataFrame:
+def sales_per_day(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar date, however late the rows arrived."""
     sales = daily_sale(txns, dedupe)
-    return _aggregate(sales, [F.col("transaction_date")], [], scale, version)
+    return sales.groupBy("transaction_date").agg(_total(scale))
 
 
-def sales_per_month(txns: DataFrame, scale: int = MONEY_SCALE, version: bool = False,
-                    dedupe: bool = False) -> DataFrame:
+def sales_per_month(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Sales per UTC calendar year and month."""
     sales = monthly_sale(txns, dedupe)
-    return _aggregate(sales, [F.col("year"), F.col("month")], [], scale, version)
+    return sales.groupBy("year", "month").agg(_total(scale))
 
 
 def sales_per_millisecond(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
@@ -123,16 +98,12 @@ def sales_per_millisecond(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: boo
     )
 
 
-def days_as_written(per_millisecond: DataFrame, version: bool = False) -> DataFrame:
+def days_as_written(per_millisecond: DataFrame) -> DataFrame:
     """Each day keeps the total of its last-arriving millisecond."""
-    aggs = [F.max_by("total_sales", "last_seq").alias("total_sales")]
-    if version:
-        aggs.append(F.max("last_seq").alias(VERSION))
-    return per_millisecond.groupBy("transaction_date").agg(*aggs)
+    return per_millisecond.groupBy("transaction_date").agg(F.max_by("total_sales", "last_seq").alias("total_sales"))
 
 
-def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE,
-                             version: bool = False, dedupe: bool = False) -> DataFrame:
+def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE, dedupe: bool = False) -> DataFrame:
     """Daily totals as the stored daily table ends up under the earlier job.
 
     That job keyed its daily sums by the exact millisecond and overwrote the
@@ -140,7 +111,7 @@ def sales_per_day_as_written(txns: DataFrame, scale: int = MONEY_SCALE,
     its last-arriving row (largest seq); other instants of the day do not
     count. For reconciling with tables that job wrote.
     """
-    return days_as_written(sales_per_millisecond(txns, scale, dedupe), version)
+    return days_as_written(sales_per_millisecond(txns, scale, dedupe))
 
 
 def reconcile_daily_totals(txns: DataFrame, scale: int = MONEY_SCALE,
@@ -151,14 +122,12 @@ def reconcile_daily_totals(txns: DataFrame, scale: int = MONEY_SCALE,
     the exact sum of its milliseconds' totals, its written total the total of
     its last-arriving millisecond. The rows are shuffled once.
     """
-    sales = daily_sale(txns, dedupe)
-    per_ms = sales.groupBy("transaction_time", "transaction_date").agg(
-        money_sum(F.col("total_amount"), scale).alias("_ms_total"),
-        F.max("seq").alias("last_seq"),
-    )
+    exact, rest = money_parts(F.col("total_amount"), scale)
+    per_ms = daily_sale(txns, dedupe).groupBy("transaction_time", "transaction_date").agg(
+        F.sum(exact).alias("exact"), F.sum(rest).alias("rest"), F.max("seq").alias("last_seq"))
     days = per_ms.groupBy("transaction_date").agg(
-        F.sum("_ms_total").cast("double").alias("total_sales"),
-        F.max_by("_ms_total", "last_seq").cast("double").alias("total_as_written"),
+        (F.sum("exact").cast("double") + F.sum("rest")).alias("total_sales"),
+        F.max_by(F.col("exact").cast("double") + F.col("rest"), "last_seq").alias("total_as_written"),
     )
     return days.select(
         "transaction_date",

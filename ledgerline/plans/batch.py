@@ -7,6 +7,8 @@ checkpoint folder, unless a store is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,16 @@ from ledgerline.schemas import (
 from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
 from ledgerline.sinks.console import print_records
-from ledgerline.sinks.tables import TableStore, create_output_tables
+from ledgerline.sinks.tables import VERSION, TableStore, create_output_tables
 from ledgerline.sinks.topic import write_message_folder
 from ledgerline.sinks.upserts import transaction_changes
 from ledgerline.sources import decode, topic
 
 
+# Without a search server every document counts as delivered, and the delivery log stands in for the index.
+OFFLINE_DELIVERY = {"transport_factory": search_index.AcceptingTransport}
+
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rows, one per seq."""
     return decode.accepted_transactions(inputs.messages(spark, data_dir))
@@ -47,6 +53,11 @@ def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableSto
     return store if store is not None else TableStore(spark, new_run_folder(spark, name))
 
 
+def _new_commit(job: str) -> str:
+    """The name of one run's writes, which no other run has."""
+    return f"{job}-{uuid.uuid4().hex}"
+
+
 # --- the topic and decoding ------------------------------------------------
 
 
@@ -156,7 +167,7 @@ def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | N
     example ``{"transport_factory": lambda: HttpTransport(url)}``.
     """
     store = _store(spark, "index", store)
-    search_index.index_newest(store, _copies(spark, data_dir), "batch", **(delivery or {}))
+    search_index.index_newest(store, _copies(spark, data_dir), _new_commit("batch"), **(delivery or OFFLINE_DELIVERY))
     return search_index.index_content(store)
 
 
@@ -171,7 +182,7 @@ def reindex_from_store(spark: SparkSession, data_dir: str, store: TableStore | N
         documents.document_source(stored).alias("source"),
         F.lit(0).cast("bigint").alias("_version"),
     )
-    search_index.deliver(store, actions, "reindex", **(delivery or {}))
+    search_index.deliver(store, actions, _new_commit("reindex"), **(delivery or OFFLINE_DELIVERY))
     return search_index.index_content(store)
 
 
@@ -195,13 +206,13 @@ def create_sink_tables(spark: SparkSession, data_dir: str, store: TableStore | N
 
 def upsert_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     store = open_output_tables(spark, data_dir, "transactions", store)
-    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_copies(spark, data_dir)), "batch")
+    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_copies(spark, data_dir)), _new_commit("batch"))
     return store.read(TRANSACTIONS_TABLE.name)
 
 
 def _upsert_total(spark: SparkSession, data_dir: str, table: str, compute, store: TableStore | None) -> DataFrame:
     store = open_output_tables(spark, data_dir, table, store)
-    store.write(table, compute(_copies(spark, data_dir), version=True, dedupe=True), "batch")
+    store.replace(table, compute(_copies(spark, data_dir), dedupe=True), _new_commit("batch"))
     return store.read(table)
 
 
@@ -251,35 +262,42 @@ def output_summary(store: TableStore) -> DataFrame:
     return summary
 
 
-def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                       print_console: bool = False) -> DataFrame:
-    """Run the live job's transformations over all stored messages at once.
+def backfill(store: TableStore, messages: DataFrame, delivery: dict, print_console: bool = False) -> None:
+    """Write every output of the live job from a batch of messages.
 
     Decoding runs once: the verdict of every distinct message is written,
     partitioned by status, and each output reads only its partition and the
-    columns it needs. All writes use fixed commit names, so running the
-    backfill again replaces its own commits and changes nothing.
+    columns it needs. Payloads are kept for rejected messages alone. All rows
+    are absolute, so running the backfill again changes nothing. ``delivery``
+    says how documents reach the search index: at least its ``transport_factory``.
     """
-    store = open_output_tables(spark, data_dir, "backfill", store)
-    store.create(REJECTS_TABLE)
-    store.create(CONSOLE_TABLE)
-
-    decoded_path = f"{store.root}/_decoded"
-    verdicts = decode.distinct_messages(decode.decode_messages(inputs.messages(spark, data_dir)))
-    verdicts.write.mode("overwrite").partitionBy("status").parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
-    accepted = decoded.where(F.col("status") == decode.ACCEPTED).select(*DECODED_SCHEMA.fieldNames())
-    rejected = decoded.where(F.col("status") == decode.REJECTED).select("seq", "msg_value", "reason")
-
-    store.write(REJECTS_TABLE.name, rejected.withColumn("_version", F.col("seq")), "backfill")
-    store.write(CONSOLE_TABLE.name, accepted.withColumn("_version", F.col("seq")), "backfill")
+    commit = _new_commit("backfill")
+    for table in (*OUTPUT_TABLES, REJECTS_TABLE, CONSOLE_TABLE):
+        store.create(table)
+    decoded = decode.decode_messages(messages)
+    payload = F.when(F.col("status") == decode.REJECTED, F.col("msg_value"))
+    path = f"{store.root}/_decoded/{commit}"
+    decode.distinct_messages(decoded.withColumn("msg_value", payload)).write.partitionBy("status").parquet(path)
+    verdicts = store.spark.read.schema(decoded.schema).parquet(path)
+    accepted = verdicts.where(F.col("status") == decode.ACCEPTED).select(*DECODED_SCHEMA.fieldNames())
+    rejected = verdicts.where(F.col("status") == decode.REJECTED).select("seq", "msg_value", "reason")
+
+    store.write(REJECTS_TABLE.name, rejected.withColumn(VERSION, F.col("seq")), commit)
+    store.write(CONSOLE_TABLE.name, accepted.withColumn(VERSION, F.col("seq")), commit)
     if print_console:
         print_records(accepted)
-    store.write(TRANSACTIONS_TABLE.name, transaction_changes(accepted), "backfill")
-    store.write(SALES_PER_CATEGORY_TABLE.name, totals.sales_per_category(accepted, version=True), "backfill")
-    store.write(SALES_PER_DAY_TABLE.name, totals.sales_per_day(accepted, version=True), "backfill")
-    store.write(SALES_PER_MONTH_TABLE.name, totals.sales_per_month(accepted, version=True), "backfill")
-    search_index.index_newest(store, accepted, "backfill")
+    store.write(TRANSACTIONS_TABLE.name, transaction_changes(accepted), commit)
+    store.replace(SALES_PER_CATEGORY_TABLE.name, totals.sales_per_category(accepted), commit)
+    store.replace(SALES_PER_DAY_TABLE.name, totals.sales_per_day(accepted), commit)
+    store.replace(SALES_PER_MONTH_TABLE.name, totals.sales_per_month(accepted), commit)
+    search_index.index_newest(store, accepted, commit, **delivery)
+
+
+def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                       delivery: dict | None = None, print_console: bool = False) -> DataFrame:
+    """Run the live job's transformations over all stored messages at once; one row per output."""
+    store = open_output_tables(spark, data_dir, "backfill", store)
+    backfill(store, inputs.messages(spark, data_dir), delivery or OFFLINE_DELIVERY, print_console)
     return output_summary(store)
 
 

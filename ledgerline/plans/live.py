@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import inputs
-from ledgerline.plans.batch import output_summary
+from ledgerline.plans.batch import OFFLINE_DELIVERY, output_summary
 from ledgerline.schemas import (
     CONSOLE_TABLE,
     REJECTS_TABLE,
@@ -124,7 +124,7 @@ def stream_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, "stream_search_index")
-    outputs = RecordOutputs(index=True, rejects=True)
+    outputs = RecordOutputs(index=True, rejects=True, delivery=OFFLINE_DELIVERY)
     replay.run(lambda m: [start_records(m, replay.store, outputs, replay.settings)])
     return search_index.index_content(replay.store)
 
@@ -198,5 +198,5 @@ def live_sales_job(spark: SparkSession, data_dir: str, print_console: bool = Tru
     store.create(REJECTS_TABLE)
     store.create(CONSOLE_TABLE)
     replay.run(lambda m: start_live_job(
-        m, store, replay.settings, {"transport_factory": search_index.AcceptingTransport}, print_console))
+        m, store, replay.settings, OFFLINE_DELIVERY, print_console))
     return output_summary(store)

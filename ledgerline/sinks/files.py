@@ -67,12 +67,3 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
             if not name.startswith((".", "_")):
                 names.append(name)
     return sorted(names)
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the plain files directly under ``path``, sorted."""
-    fs, jpath = _path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isFile()]
-    return sorted(n for n in names if not n.startswith(".") and not n.endswith(".crc"))

@@ -121,7 +121,7 @@ def send_with_retries(transport, actions: list[tuple[str, str, str]],
 
 def _chunks(frame: pd.DataFrame, max_actions: int, max_bytes: int) -> Iterator[pd.DataFrame]:
     start, size = 0, 0
-    sizes = frame["source"].fillna("").str.len() + frame["_id"].fillna("").str.len() + 64
+    sizes = sum(frame[name].fillna("").str.encode("utf-8").str.len() for name in ("source", "_id")) + 64
     for pos, item_size in enumerate(sizes.tolist()):
         if pos > start and (pos - start >= max_actions or size + item_size > max_bytes):
             yield frame.iloc[start:pos]
@@ -171,7 +171,7 @@ DELIVERY_SCHEMA = T.StructType(
 DELIVERIES_TABLE = TableSpec("index_deliveries", DELIVERY_SCHEMA, ["_index", "_id"])
 
 
-def deliver(store, docs: DataFrame, commit: str, transport_factory: Callable[[], object] = AcceptingTransport,
+def deliver(store, docs: DataFrame, commit: str, transport_factory: Callable[[], object],
             max_actions: int = DEFAULT_MAX_ACTIONS, max_bytes: int = DEFAULT_MAX_BYTES,
             retries: int = DEFAULT_RETRIES, base_delay: float = DEFAULT_BASE_DELAY) -> None:
     """Send documents and record each delivery's outcome as one commit.

@@ -7,17 +7,18 @@ Parquet has no MERGE, so a table is kept as its rows plus a change log:
 * ``<root>/<table>/changes/<commit>/`` holds the rows one write replaced or
   added, each with ``_version``.
 
-A write is a blind append of absolute rows: it never reads the table, so
-writes of different batches do not conflict, and writing one commit again
-overwrites that commit's folder with the same rows. Reading takes, per key,
-the row with the largest ``_version`` (starting rows have the smallest
-version). Versions follow arrival: the message seq for transactions, and for
-totals the micro-batch that wrote them, or the largest contributing seq in a
-batch job. One table takes its totals from one such job. The newest version of a key wins
-whatever order the commits were written in, and a replayed batch changes
-nothing.
-
-The relational stand-in for this is :mod:`ledgerline.sinks.jdbc`.
+Reading takes, per key, the row with the largest ``_version``; starting rows
+have the smallest. There are two ways to write absolute rows, and neither reads
+the table's rows:
+
+* ``write`` takes the versions from the rows. Transactions have their message's
+  seq, so the newest message wins whatever order the commits are written in.
+* ``replace`` ranks the whole write above all earlier ones of the table. Totals
+  are written this way: the last job to write a key decides it, whether that is
+  a batch job, a live job or a live job that started anew.
+
+Repeating a write replaces its own commit, so a replayed batch changes nothing.
+The relational counterpart is :mod:`ledgerline.sinks.jdbc`.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ def _spec_to_json(spec: TableSpec, base: str | None) -> str:
 _TYPES = {
     "string": T.StringType(),
     "double": T.DoubleType(),
+    "decimal(38,9)": T.DecimalType(38, 9),
     "int": T.IntegerType(),
     "bigint": T.LongType(),
     "boolean": T.BooleanType(),
@@ -101,24 +103,8 @@ class TableStore:
     def _base(self, name: str) -> str | None:
         return _spec_from_json(files.read_text(self.spark, self._meta_path(name)))[1]
 
-    def _retired_dir(self, name: str) -> str:
-        return f"{self._folder(name)}/_retired"
-
-    def _retired(self, name: str) -> tuple[set[str], bool]:
-        """Commits folded into later snapshots, and whether the base rows are."""
-        folded: set[str] = set()
-        base_folded = False
-        folder = self._retired_dir(name)
-        for entry in files.list_files(self.spark, folder):
-            meta = json.loads(files.read_text(self.spark, f"{folder}/{entry}"))
-            folded.update(meta["commits"])
-            base_folded = base_folded or meta["base"]
-        return folded, base_folded
-
     def commits(self, name: str) -> list[str]:
-        """The commits a read takes: all of them but those folded into a snapshot."""
-        folded, _ = self._retired(name)
-        return [c for c in files.list_folders(self.spark, self._changes(name)) if c not in folded]
+        return files.list_folders(self.spark, self._changes(name))
 
     def write(self, name: str, rows: DataFrame, commit: str) -> None:
         """Upsert absolute rows (the table's columns plus ``_version``).
@@ -131,49 +117,43 @@ class TableStore:
         out = rows.select(*columns, F.col(VERSION).cast("bigint").alias(VERSION))
         out.write.mode("overwrite").parquet(f"{self._changes(name)}/{commit}")
 
+    def replace(self, name: str, rows: DataFrame, commit: str) -> None:
+        """Upsert absolute rows above all earlier writes of the table.
+
+        The commit's folder begins with its number, one more than the largest so
+        far; the same commit keeps its number when it is written again.
+        """
+        numbers = {}
+        for folder in self.commits(name):
+            number, _, writer = folder.partition("-")
+            if number.isdigit():
+                numbers[writer] = int(number)
+        version = numbers.get(commit) or max(numbers.values(), default=0) + 1
+        self.write(name, rows.withColumn(VERSION, F.lit(version)), f"{version:012d}-{commit}")
+
     def _change_schema(self, spec: TableSpec) -> T.StructType:
         return T.StructType(spec.schema.fields + [T.StructField(VERSION, T.LongType(), True)])
 
-    def changes(self, name: str) -> DataFrame:
-        """Every row every commit wrote, with its version."""
-        spec = self.spec(name)
-        schema = self._change_schema(spec)
-        commits = self.commits(name)
+    def changes(self, name: str, commits: list[str] | None = None) -> DataFrame:
+        """Every row that all commits, or those given, wrote, with its version."""
+        schema = self._change_schema(self.spec(name))
+        commits = self.commits(name) if commits is None else commits
         if not commits:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self._changes(name)}/{c}" for c in commits])
 
-    def _versioned(self, name: str) -> DataFrame:
-        """Per key, the row of the highest version, with that version."""
+    def read(self, name: str) -> DataFrame:
+        """The table: per key, the row of the highest version."""
         spec = self.spec(name)
         base = self._base(name)
-        _, base_folded = self._retired(name)
         rows = self.changes(name)
-        if base is not None and not base_folded:
+        if base is not None:
             start = self.spark.read.parquet(base).select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
                 F.lit(BASE_VERSION).cast("bigint").alias(VERSION),
             )
             rows = start.unionByName(rows)
-        return latest_per_key(rows, spec.key, VERSION)
-
-    def read(self, name: str) -> DataFrame:
-        """The table: per key, the row of the highest version."""
-        return self._versioned(name).select(*self.spec(name).columns)
-
-    def compact(self, name: str, snapshot: str) -> None:
-        """Fold the base rows and every commit so far into one snapshot commit.
-
-        The snapshot keeps each row's version, so reads give the same table
-        with or without it; a crash between the two steps changes nothing.
-        Folded commits stay on storage and reads skip them. Run it while no
-        write is in flight, for example every so many batches from the
-        streaming query's own batch function.
-        """
-        folded = self.commits(name)
-        self.write(name, self._versioned(name), snapshot)
-        record = json.dumps({"commits": folded, "base": True})
-        files.create_text(self.spark, f"{self._retired_dir(name)}/{snapshot}.json", record)
+        return latest_per_key(rows, spec.key, VERSION).select(*spec.columns)
 
     def describe(self, names: list[str] | None = None) -> DataFrame:
         """One row per column: table_name, ordinal, column_name, data_type, key_position."""

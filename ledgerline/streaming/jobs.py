@@ -1,23 +1,24 @@
 """Streaming queries of the live job.
 
 Every query reads the message stream, decodes it with the batch decoder and
-writes through ``foreachBatch`` into a :class:`TableStore`, naming each commit
-after the query and batch id. A batch replayed after a failure rewrites the
-same commit with the same absolute rows, so the outputs are idempotent, and
-each query resumes from its own checkpoint.
+writes through ``foreachBatch`` into a :class:`TableStore`. Commits are named
+after the query's own id, which its checkpoint keeps, and the micro-batch. A
+batch replayed after a failure rewrites the same commit with the same absolute
+rows, and a query that starts with a new checkpoint overwrites none of them.
 
 * Totals keep Spark state: an update-mode aggregation with no watermark, so a
   message of any age still updates its total. The state holds one row per
-  key, plus one per seen seq if the source may deliver a message twice.
-* Totals are versioned by micro-batch, not by seq: with several topic
-  partitions a later message can have a smaller seq.
+  key, and the ranges of seen seqs if the source may deliver a message twice.
+* Each write of totals ranks above all earlier ones of its table, those of batch
+  jobs included. A query with a new checkpoint reads the topic from its earliest
+  message and so replaces the totals that an earlier one left.
 * Per-record outputs (transactions, index, console, quarantine) are
   stateless: versions make the upserts exact whatever the batch split.
-* Running totals emit one row per message through ``applyInPandasWithState``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ from ledgerline.sinks.search_index import index_newest
 from ledgerline.sinks.tables import VERSION, TableStore
 from ledgerline.sinks.upserts import transaction_changes
 from ledgerline.sources import decode
+from ledgerline.streaming.deliveries import first_deliveries
 
 
 @dataclass
@@ -42,29 +44,40 @@ class StreamSettings:
     ``checkpoint_root`` must be on storage every executor and the driver share.
     ``available_now`` processes what is there and stops; otherwise queries run
     on ``processing_time``. ``redelivers`` says whether the source may deliver
-    a seq twice, as message files may: every seen seq then stays in the state.
-    A Kafka source delivers each offset once, so turn it off there.
+    a seq twice, as message files may: the ranges of seen seqs then stay in the
+    state. A Kafka source delivers each offset once, so turn it off there.
+    ``partitioned`` says whether seqs order the messages of one topic partition
+    only, as those of Kafka do: the message time then comes before the seq.
     """
 
     checkpoint_root: str
     available_now: bool = True
     processing_time: str = "1 second"
     redelivers: bool = True
+    partitioned: bool = False
     options: dict[str, str] = field(default_factory=dict)
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
 
 
-def commit_name(query: str, batch_id: int) -> str:
-    return f"{query}-{batch_id:012d}"
+def commit_name(query: str, query_id: str, batch_id: int) -> str:
+    return f"{query}-{query_id}-{batch_id:012d}"
 
 
-def _start(frame: DataFrame, name: str, settings: StreamSettings, write, mode: str) -> StreamingQuery:
+def _start(frame: DataFrame, name: str, settings: StreamSettings, write: Callable[[DataFrame, str], None],
+           mode: str) -> StreamingQuery:
+    """Run a query that hands each micro-batch to ``write`` with the name of its commit."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The id that the checkpoint keeps: a restarted query has the same one, a new checkpoint another.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, commit_name(name, query_id, batch_id))
+
     writer = (
         frame.writeStream.queryName(name)
         .outputMode(mode)
-        .foreachBatch(write)
+        .foreachBatch(write_batch)
         .option("checkpointLocation", settings.checkpoint(name))
     )
     for key, value in settings.options.items():
@@ -76,11 +89,19 @@ def _start(frame: DataFrame, name: str, settings: StreamSettings, write, mode: s
     return writer.start()
 
 
-def accepted_stream(messages: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Accepted transactions of the stream, each seq once."""
-    decoded = decode.decode_messages(messages)
-    accepted = decoded.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS)
-    return accepted.dropDuplicates(["seq"]) if settings.redelivers else accepted
+def accepted_sales(messages: DataFrame, settings: StreamSettings) -> DataFrame:
+    """What totals read of the stream's accepted transactions, each message once.
+
+    ``seq`` orders them by arrival: a number, or a time and a number where the
+    topic has several partitions.
+    """
+    sales = decode.decode_messages(messages, keep=("msg_time",)).select(
+        "seq", "status", "msg_time", "transaction_date", "product_category", "total_amount")
+    if settings.redelivers:
+        sales = first_deliveries(sales)
+    seq = F.struct("msg_time", "seq") if settings.partitioned else F.col("seq")
+    return sales.where(F.col("status") == decode.ACCEPTED).select(
+        seq.alias("seq"), "transaction_date", "product_category", "total_amount")
 
 
 def start_totals(messages: DataFrame, store: TableStore, table: str, kind: str,
@@ -98,12 +119,11 @@ def start_days_as_written(messages: DataFrame, store: TableStore, table: str,
     seq; its day row takes the total of that row's millisecond.
     """
     name = name or f"{table}_as_written"
-    txns = accepted_stream(messages, settings)
+    txns = accepted_sales(messages, settings)
     per_ms = totals.sales_per_millisecond(txns)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        days = totals.days_as_written(batch).withColumn(VERSION, F.lit(batch_id))
-        store.write(table, days, commit_name(name, batch_id))
+    def write(batch: DataFrame, commit: str) -> None:
+        store.replace(table, totals.days_as_written(batch), commit)
 
     return _start(per_ms, name, settings, write, "update")
 
@@ -133,8 +153,7 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
         store.create(CONSOLE_TABLE)
     decoded = decode.decode_messages(messages)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        commit = commit_name(name, batch_id)
+    def write(batch: DataFrame, commit: str) -> None:
         batch = batch.persist()
         try:
             accepted = decode.distinct_messages(
@@ -194,31 +213,29 @@ def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, s
     change that date, whatever their seq, so each category keeps one row.
     """
     kinds = list(tables)
-    txns = accepted_stream(messages, settings)
+    txns = accepted_sales(messages, settings)
     rows = _kinds_of(txns, kinds)
     state = rows.groupBy("kind", "k_date", "k_category", "k_year", "k_month").agg(
         money_total(F.col("total_amount")).alias("total_sales"),
         F.min_by(calendar_date(F.col("transaction_date")), F.struct("_arrived", "seq")).alias("first_date"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(VERSION, F.lit(batch_id)).persist()
+    def write(batch: DataFrame, commit: str) -> None:
+        batch = batch.persist()
         try:
-            commit = commit_name(name, batch_id)
             for kind, table in tables.items():
                 part = batch.where(F.col("kind") == kind)
                 if kind == "category":
                     out = part.select(F.col("first_date").alias("transaction_date"),
-                                      F.col("k_category").alias("category"), "total_sales", VERSION)
+                                      F.col("k_category").alias("category"), "total_sales")
                 elif kind == "category_day":
                     out = part.select(F.col("k_date").alias("transaction_date"),
-                                      F.col("k_category").alias("category"), "total_sales", VERSION)
+                                      F.col("k_category").alias("category"), "total_sales")
                 elif kind == "day":
-                    out = part.select(F.col("k_date").alias("transaction_date"), "total_sales", VERSION)
+                    out = part.select(F.col("k_date").alias("transaction_date"), "total_sales")
                 else:
-                    out = part.select(F.col("k_year").alias("year"), F.col("k_month").alias("month"),
-                                      "total_sales", VERSION)
-                store.write(table, out, commit)
+                    out = part.select(F.col("k_year").alias("year"), F.col("k_month").alias("month"), "total_sales")
+                store.replace(table, out, commit)
         finally:
             batch.unpersist()
 

@@ -1,37 +1,28 @@
 """Running totals of the stream: one new total after every accepted message.
 
-Spark does not run row windows on streams, so each key (a category, an exact
-millisecond, or a month) keeps its total in ``applyInPandasWithState``. Per
-micro-batch a key's rows arrive in one call; they are sorted by seq, added
-one at a time to the stored total as exact decimals, and every row is
-emitted with its new total. A later micro-batch may bring smaller seqs, from
-another topic partition; they are added when they arrive.
-
-A key's rows of one micro-batch go through one task, so a hot key costs at
-most one micro-batch of rows there; ``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger`` bound that.
+Spark does not run row windows on streams, so each micro-batch is added up as a
+batch. The batch operator splits hot keys, a category with a third of all
+messages say, over many tasks, and carries on from the totals that earlier
+micro-batches left for their keys in a table of its own. A later micro-batch may
+bring smaller seqs, from another topic partition; they are added when they
+arrive.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-from decimal import Decimal, localcontext
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerline.functions.money import MONEY_SCALE, exact_money
+from ledgerline.operators.arrival import number_rows
+from ledgerline.operators.latest import latest_per_key
+from ledgerline.operators.running import key_totals, running_sum
 from ledgerline.operators.totals import category_sale, daily_sale, monthly_sale
 from ledgerline.schemas import TableSpec
-from ledgerline.sinks.tables import TableStore
-from ledgerline.streaming.jobs import StreamSettings, _start, accepted_stream, commit_name
-
-STATE_SCHEMA = "total string, first_date date"
+from ledgerline.session import materialize
+from ledgerline.sinks.tables import VERSION, TableStore
+from ledgerline.streaming.jobs import StreamSettings, _start, accepted_sales
 
 _KINDS = {
     "category": (category_sale, ["category"], ["seq", "transaction_date", "category", "total_sales"]),
@@ -50,70 +41,42 @@ _TYPES = {
 }
 
 
-def output_schema(kind: str) -> T.StructType:
-    return T.StructType([T.StructField(c, _TYPES[c], True) for c in _KINDS[kind][2]])
-
-
 def running_table(kind: str) -> TableSpec:
-    return TableSpec(f"running_{kind}_totals", output_schema(kind), ["seq"])
-
-
-def _advance(kind: str):
     columns = _KINDS[kind][2]
-    label_first = kind == "category"
+    return TableSpec(f"running_{kind}_totals", T.StructType([T.StructField(c, _TYPES[c], True) for c in columns]), ["seq"])
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            total_text, first_date = state.get
-            total = Decimal(total_text)
-        else:
-            total, first_date = Decimal(0), None
-        rows = rows.sort_values("seq")
-        if label_first and first_date is None:
-            first_date = rows["transaction_date"].iloc[0]
-            if isinstance(first_date, pd.Timestamp):
-                first_date = first_date.date()
-        running = []
-        with localcontext() as ctx:
-            ctx.prec = 38
-            for amount in rows["_amount"].tolist():
-                total += amount if isinstance(amount, Decimal) else Decimal(str(amount))
-                running.append(float(total))
-        out = rows.copy()
-        out["total_sales"] = running
-        if label_first:
-            out["transaction_date"] = first_date
-        state.update((str(total), first_date if isinstance(first_date, dt.date) else None))
-        yield out[columns]
 
-    return step
-
-
-def running_stream(txns: DataFrame, kind: str, scale: int = MONEY_SCALE) -> DataFrame:
-    """The stream of running totals of one kind, one row per accepted message."""
-    project, keys, columns = _KINDS[kind]
-    sales = project(txns).withColumn("_amount", exact_money(F.col("total_amount"), scale))
-    sales = sales.select(*[c for c in columns if c != "total_sales"], "_amount")
-    return sales.groupBy(*keys).applyInPandasWithState(
-        _advance(kind),
-        output_schema(kind),
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+def carried_table(kind: str) -> TableSpec:
+    """What each key's next running total starts from."""
+    keys = [T.StructField(c, _TYPES[c], True) for c in _KINDS[kind][1]]
+    sums = [T.StructField("exact", T.DecimalType(38, 9), True), T.StructField("rest", T.DoubleType(), True),
+            T.StructField("label", T.DateType(), True)]
+    return TableSpec(f"running_{kind}_carried", T.StructType(keys + sums), _KINDS[kind][1])
 
 
 def start_running(messages: DataFrame, store: TableStore, kind: str, settings: StreamSettings,
                   name: str | None = None) -> StreamingQuery:
     """Emit running totals and keep every emitted row in a table keyed by seq."""
-    spec = running_table(kind)
+    spec, carried = running_table(kind), carried_table(kind)
     store.create(spec)
-    name = name or spec.name
-    txns = accepted_stream(messages, settings)
-    emitted = running_stream(txns, kind)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(spec.name, batch.withColumn("_version", F.col("seq")), commit_name(name, batch_id))
-
-    return _start(emitted, name, settings, write, "append")
+    store.create(carried)
+    project, keys, columns = _KINDS[kind]
+    label = "transaction_date" if kind == "category" else None
+
+    def write(batch: DataFrame, commit: str) -> None:
+        sales = materialize(project(batch))
+        order = "seq"
+        if settings.partitioned:
+            sales, order = number_rows(sales, ["seq"]), "position"
+        # Commits of one query are equal but for the number of the micro-batch at the end.
+        query, _, number = commit.rpartition("-")
+        earlier = [c for c in store.commits(carried.name) if c.rpartition("-")[0] == query and c < commit]
+        before = latest_per_key(store.changes(carried.name, earlier), keys, VERSION) if earlier else None
+        after = key_totals(sales, keys, order=order, first_label=label, before=before)
+        store.write(carried.name, after.withColumn(VERSION, F.lit(int(number))), commit)
+        totals = running_sum(sales, keys, order=order, first_label=label, before=before)
+        if settings.partitioned:
+            totals = totals.withColumn("seq", F.col("seq.seq"))
+        store.replace(spec.name, totals.select(*columns), commit)
+
+    return _start(accepted_sales(messages, settings), name or spec.name, settings, write, "append")

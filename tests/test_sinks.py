@@ -127,9 +127,9 @@ def test_bulk_body_is_one_action_per_document():
 def test_index_keeps_newest_document_and_resending_changes_nothing(spark, scratch):
     store = TableStore(spark, scratch)
     txns = decode.accepted_transactions(frame(spark, golden_rows()))
-    search_index.index_newest(store, txns, "first")
+    search_index.index_newest(store, txns, "first", transport_factory=search_index.AcceptingTransport)
     once = sorted(search_index.index_content(store).collect())
-    search_index.index_newest(store, txns, "again")
+    search_index.index_newest(store, txns, "again", transport_factory=search_index.AcceptingTransport)
     assert sorted(search_index.index_content(store).collect()) == once
     docs = {r._id: json.loads(r.source) for r in once}
     assert docs["t4"]["totalAmount"] == 800.0
@@ -166,25 +166,19 @@ def test_console_lines_keep_every_column_untruncated(spark):
     assert line["product_name"] == long_name and "currency" in line and line["currency"] is None
 
 
-def test_compaction_keeps_the_table_and_retires_commits(spark, scratch):
+def test_a_replacing_write_ranks_above_all_earlier_ones(spark, scratch):
     store = TableStore(spark, scratch)
-    prior = spark.createDataFrame([(dt.date(2024, 1, 1), 5.0), (dt.date(2024, 1, 2), 6.0)], SALES_PER_DAY_TABLE.schema)
-    prior.write.parquet(f"{scratch}/prior")
-    store.create(SALES_PER_DAY_TABLE, f"{scratch}/prior")
-    schema = "transaction_date date, total_sales double, _version bigint"
-    for i in range(4):
-        rows = spark.createDataFrame([(dt.date(2024, 1, 2), 10.0 + i, i), (dt.date(2024, 2, i + 1), 1.0, i)], schema)
-        store.write("sales_per_day", rows, f"b{i}")
-    before = sorted(store.read("sales_per_day").collect())
-    store.compact("sales_per_day", "snapshot-1")
-    assert store.commits("sales_per_day") == ["snapshot-1"]
-    assert sorted(store.read("sales_per_day").collect()) == before
-    newer = spark.createDataFrame([(dt.date(2024, 1, 2), 99.0, 10)], schema)
-    store.write("sales_per_day", newer, "b5")
-    stale = spark.createDataFrame([(dt.date(2024, 1, 2), 0.0, 1)], schema)
-    store.write("sales_per_day", stale, "b1")
-    got = {r.transaction_date: r.total_sales for r in store.read("sales_per_day").collect()}
-    assert got[dt.date(2024, 1, 2)] == 99.0 and got[dt.date(2024, 1, 1)] == 5.0 and len(got) == 6
+    store.create(SALES_PER_DAY_TABLE)
+
+    def total(amount):
+        return spark.createDataFrame([(dt.date(2024, 1, 2), amount)], SALES_PER_DAY_TABLE.schema)
+
+    for commit, amount in (("stream-0", 1.0), ("batch", 2.0), ("stream-1", 3.0)):
+        store.replace("sales_per_day", total(amount), commit)
+        assert store.read("sales_per_day").first().total_sales == amount
+    store.replace("sales_per_day", total(2.5), "batch")  # a repeated write keeps its rank
+    assert store.read("sales_per_day").first().total_sales == 3.0
+    assert len(store.commits("sales_per_day")) == 3
 
 
 class FailFirstTransport:

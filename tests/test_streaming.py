@@ -110,7 +110,8 @@ def test_stream_records_outputs(spark, scratch, restart_last_batch):
     store = TableStore(spark, f"{scratch}/tables")
     create_output_tables(store)
     outputs = RecordOutputs(transactions=TRANSACTIONS_TABLE.name, index=True, console=True,
-                            print_console=False, rejects=True)
+                            print_console=False, rejects=True,
+                            delivery={"transport_factory": search_index.AcceptingTransport})
 
     def start(messages, settings):
         return [start_records(messages, store, outputs, settings)]
@@ -165,6 +166,72 @@ def test_later_messages_with_smaller_seqs_count(spark, scratch, redelivers):
         assert got == {1 << 44: 5.0, 0: 12.0, 1: 13.0}
 
 
+def test_partitions_of_one_batch_are_merged_by_time(spark, scratch):
+    """Two topic partitions whose messages came in turns, all in one micro-batch."""
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+    second = 1 << 44
+    arrivals = [(second, 1.0), (0, 2.0), (second + 1, 4.0), (1, 1e30), (2, 8.0)]
+    rows = [(seq, "k", payload(f"t{seq}", "toys", amount=amount, when=f"2025-03-0{9 - n}T10:00:00+0000"),
+             BASE_TIME + dt.timedelta(seconds=n)) for n, (seq, amount) in enumerate(arrivals)]
+    _deliver(spark, f"{scratch}/landing", "part-0", rows)
+    settings = StreamSettings(checkpoint_root=f"{scratch}/checkpoints", redelivers=False, partitioned=True)
+    messages = read_message_stream(spark, f"{scratch}/landing")
+    _run([start_totals(messages, store, SALES_PER_CATEGORY_TABLE.name, "category", settings),
+          start_days_as_written(messages, store, SALES_PER_DAY_TABLE.name, settings),
+          start_running(messages, store, "category", settings)])
+    assert [tuple(r) for r in store.read("sales_per_category").collect()] == [(D(2025, 3, 9), "toys", 1e30)]
+    assert store.read("sales_per_day").count() == 5
+    got = {r.seq: r.total_sales for r in store.read(running_table("category").name).collect()}
+    assert got == {second: 1.0, 0: 3.0, second + 1: 7.0, 1: 1e30, 2: 1e30}
+
+
+def test_totals_stay_right_after_a_lost_checkpoint_and_a_backfill(spark, scratch):
+    from ledgerline.plans.batch import OFFLINE_DELIVERY, backfill
+
+    store = TableStore(spark, f"{scratch}/tables")
+    create_output_tables(store)
+    tables = {"day": SALES_PER_DAY_TABLE.name, "month": SALES_PER_MONTH_TABLE.name}
+    rows = [(seq, "k", payload(f"t{seq}", amount=10.0), BASE_TIME) for seq in range(5)]
+
+    def run(checkpoint, per_trigger=None):
+        messages = read_message_stream(spark, f"{scratch}/landing", max_files_per_trigger=per_trigger)
+        _run([start_all_totals(messages, store, tables, StreamSettings(f"{scratch}/{checkpoint}"))])
+        return [store.read(table).first().total_sales for table in tables.values()]
+
+    for seq in range(3):
+        _deliver(spark, f"{scratch}/landing", f"part-{seq}", rows[seq:seq + 1])
+    assert run("first", per_trigger=1) == [30.0, 30.0]
+    _deliver(spark, f"{scratch}/landing", "part-3", rows[3:4])
+    assert run("second") == [40.0, 40.0]
+    backfill(store, frame(spark, rows[:2]), OFFLINE_DELIVERY)
+    assert store.read(SALES_PER_DAY_TABLE.name).first().total_sales == 20.0
+    _deliver(spark, f"{scratch}/landing", "part-4", rows[4:])
+    assert run("second") == [50.0, 50.0]
+    assert run("third") == [50.0, 50.0]
+
+
+def test_seen_ranges_equal_a_set_of_seen_numbers():
+    import random
+
+    import numpy as np
+
+    from ledgerline.streaming.deliveries import SeenRanges
+
+    pick, seen, known = random.Random(4), SeenRanges([], []), set()
+    for _ in range(60):
+        numbers = [pick.randrange(-40, 200) for _ in range(pick.randrange(8))]
+        fresh = [n for k, n in enumerate(numbers) if n not in known and n not in numbers[:k]]
+        assert [numbers[k] for k in seen.add(np.array(numbers, np.int64))] == fresh
+        known.update(numbers)
+        covered = {n for first, last in zip(seen.firsts, seen.lasts) for n in range(first, last + 1)}
+        assert covered == known and (seen.firsts[1:] > seen.lasts[:-1] + 1).all()
+    in_order = SeenRanges([], [])
+    for start in range(0, 100, 10):
+        in_order.add(np.arange(start, start + 10))
+    assert (in_order.firsts.tolist(), in_order.lasts.tolist()) == ([0], [99])
+
+
 def test_a_landed_slice_is_written_by_many_tasks(spark, scratch):
     from ledgerline.sources.topic import land_topic
 
