@@ -12,16 +12,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerline.plans import batch, live
+from ledgerline.plans import batch, live, upkeep
 from ledgerline.session import build_session
 
 JOBS = {
     name: getattr(module, name)
-    for module in (batch, live)
+    for module in (batch, live, upkeep)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and name not in {"output_summary", "open_output_tables", "start_live_job", "Replay"}
+    and name not in {"output_summary", "open_output_tables", "new_commit", "backfill", "start_live_job", "Replay"}
 }
 
 

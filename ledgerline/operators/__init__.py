@@ -1,10 +1,8 @@
 """Transformations from DataFrame to DataFrame; each serves batch and streaming."""
 
-from ledgerline.operators.documents import (
-    index_actions,
-    publish_messages,
-    search_documents,
-)
+from ledgerline.operators.arrival import merge_partitions
+from ledgerline.operators.documents import publish_messages, search_documents
+from ledgerline.operators.history import transaction_history
 from ledgerline.operators.latest import latest_per_key, latest_transactions
 from ledgerline.operators.running import (
     running_category_totals,
@@ -22,7 +20,8 @@ from ledgerline.operators.totals import (
 )
 
 __all__ = [
-    "index_actions",
+    "merge_partitions",
+    "transaction_history",
     "publish_messages",
     "search_documents",
     "latest_per_key",

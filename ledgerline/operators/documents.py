@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import line_total
 from ledgerline.functions.times import epoch_millis, message_time_text
-from ledgerline.schemas import DOCUMENT_FIELD_ORDER, FIELD_TO_COLUMN, INDEX_NAME, MESSAGE_FIELD_ORDER
+from ledgerline.schemas import DOCUMENT_FIELD_ORDER, FIELD_TO_COLUMN, MESSAGE_FIELD_ORDER
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -45,16 +45,6 @@ def search_documents(txns: DataFrame) -> DataFrame:
     return rows.select("seq", F.col("transaction_id").alias("_id"), document_source(rows).alias("source"))
 
 
-def index_actions(txns: DataFrame, index: str = INDEX_NAME) -> DataFrame:
-    """``_index, _id, source`` for every indexable row, without ordering columns."""
-    rows = indexable(txns)
-    return rows.select(
-        F.lit(index).alias("_index"),
-        F.col("transaction_id").alias("_id"),
-        document_source(rows).alias("source"),
-    )
-
-
 def message_value(txns: DataFrame) -> Column:
     """The producer's JSON message of a stored transaction.
 

@@ -53,7 +53,7 @@ def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableSto
     return store if store is not None else TableStore(spark, new_run_folder(spark, name))
 
 
-def _new_commit(job: str) -> str:
+def new_commit(job: str) -> str:
     """The name of one run's writes, which no other run has."""
     return f"{job}-{uuid.uuid4().hex}"
 
@@ -167,7 +167,7 @@ def index_transactions(spark: SparkSession, data_dir: str, store: TableStore | N
     example ``{"transport_factory": lambda: HttpTransport(url)}``.
     """
     store = _store(spark, "index", store)
-    search_index.index_newest(store, _copies(spark, data_dir), _new_commit("batch"), **(delivery or OFFLINE_DELIVERY))
+    search_index.index_newest(store, _copies(spark, data_dir), new_commit("batch"), **(delivery or OFFLINE_DELIVERY))
     return search_index.index_content(store)
 
 
@@ -182,7 +182,7 @@ def reindex_from_store(spark: SparkSession, data_dir: str, store: TableStore | N
         documents.document_source(stored).alias("source"),
         F.lit(0).cast("bigint").alias("_version"),
     )
-    search_index.deliver(store, actions, _new_commit("reindex"), **(delivery or OFFLINE_DELIVERY))
+    search_index.deliver(store, actions, new_commit("reindex"), **(delivery or OFFLINE_DELIVERY))
     return search_index.index_content(store)
 
 
@@ -206,13 +206,13 @@ def create_sink_tables(spark: SparkSession, data_dir: str, store: TableStore | N
 
 def upsert_transactions(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     store = open_output_tables(spark, data_dir, "transactions", store)
-    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_copies(spark, data_dir)), _new_commit("batch"))
+    store.write(TRANSACTIONS_TABLE.name, transaction_changes(_copies(spark, data_dir)), new_commit("batch"))
     return store.read(TRANSACTIONS_TABLE.name)
 
 
 def _upsert_total(spark: SparkSession, data_dir: str, table: str, compute, store: TableStore | None) -> DataFrame:
     store = open_output_tables(spark, data_dir, table, store)
-    store.replace(table, compute(_copies(spark, data_dir), dedupe=True), _new_commit("batch"))
+    store.replace(table, compute(_copies(spark, data_dir), dedupe=True), new_commit("batch"))
     return store.read(table)
 
 
@@ -271,7 +271,7 @@ def backfill(store: TableStore, messages: DataFrame, delivery: dict, print_conso
     are absolute, so running the backfill again changes nothing. ``delivery``
     says how documents reach the search index: at least its ``transport_factory``.
     """
-    commit = _new_commit("backfill")
+    commit = new_commit("backfill")
     for table in (*OUTPUT_TABLES, REJECTS_TABLE, CONSOLE_TABLE):
         store.create(table)
     decoded = decode.decode_messages(messages)

@@ -30,6 +30,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.session import new_run_folder
 from ledgerline.sinks import search_index
+from ledgerline.sinks.jdbc import JdbcTables
 from ledgerline.sinks.tables import TableStore, create_output_tables
 from ledgerline.sources.topic import land_topic, read_message_stream
 from ledgerline.streaming.jobs import (
@@ -162,12 +163,14 @@ def stream_running_monthly_totals(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def start_live_job(messages: DataFrame, store: TableStore, settings: StreamSettings,
-                   delivery: dict, print_console: bool = True) -> list:
+                   delivery: dict, print_console: bool = True, tables: TableStore | JdbcTables | None = None) -> list:
     """Start every branch of the live job over one message stream.
 
     The four output tables must exist (see :func:`create_output_tables`)
     before this is called. ``delivery`` says how documents reach the search
-    index: at least its ``transport_factory``. Returns the running queries.
+    index: at least its ``transport_factory``. ``tables`` is the database of the
+    four tables if they are not in ``store``, which keeps the quarantine, the
+    console's records and the delivery log. Returns the running queries.
     """
     outputs = RecordOutputs(
         transactions=TRANSACTIONS_TABLE.name,
@@ -177,14 +180,14 @@ def start_live_job(messages: DataFrame, store: TableStore, settings: StreamSetti
         rejects=True,
         delivery=delivery,
     )
-    totals = {
+    names = {
         "category": SALES_PER_CATEGORY_TABLE.name,
         "day": SALES_PER_DAY_TABLE.name,
         "month": SALES_PER_MONTH_TABLE.name,
     }
     return [
-        start_all_totals(messages, store, totals, settings),
-        start_records(messages, store, outputs, settings),
+        start_all_totals(messages, tables or store, names, settings),
+        start_records(messages, store, outputs, settings, tables=tables),
     ]
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def staging_name(spec: TableSpec, commit: str) -> str:
 
 
 class JdbcTables:
-    """The keyed output tables in a database reached over JDBC."""
+    """Keyed tables in a database reached over JDBC, written like those of a :class:`TableStore`."""
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str],
                  batch_size: int = 1000, max_writers: int = 8, retries: int = 5, retry_delay: float = 0.2):
@@ -79,36 +80,75 @@ class JdbcTables:
         self.max_writers = max_writers
         self.retries = retries
         self.retry_delay = retry_delay
+        self.specs: dict[str, TableSpec] = {}
 
-    def _execute(self, statement: str) -> None:
+    def _connect(self):
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
             props.setProperty(key, value)
-        attempt = 0
-        while True:
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
+
+    def _execute(self, statement: str) -> None:
+        connection = self._connect()
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def _stage(self, staging: str, rows: DataFrame) -> None:
+        options = {**self.properties, "batchsize": str(self.batch_size)}
+        rows.repartition(self.max_writers).write.mode("overwrite").jdbc(self.url, _quote(staging), properties=options)
+
+    def _retried(self, step: Callable[[], object]):
+        """The result of a step that is tried again after a failure, up to ``retries`` times."""
+        for attempt in range(1, self.retries + 1):
             try:
-                connection = jvm.java.sql.DriverManager.getConnection(self.url, props)
-                try:
-                    connection.createStatement().execute(statement)
-                finally:
-                    connection.close()
-                return
+                return step()
             except Exception:
-                attempt += 1
-                if attempt > self.retries:
-                    raise
                 time.sleep(self.retry_delay * attempt)
+        return step()
+
+    def exists(self, name: str) -> bool:
+        connection = self._connect()
+        try:
+            return connection.getMetaData().getTables(None, None, name, None).next()
+        finally:
+            connection.close()
+
+    def spec(self, name: str) -> TableSpec:
+        return self.specs[name]
+
+    def create(self, spec: TableSpec, base: str | None = None) -> bool:
+        """Create the table with its primary key if it is absent, with the rows of the dataset ``base``.
+
+        An existing table keeps its rows. Returns whether the table was created.
+        """
+        self.specs[spec.name] = spec
+        if self._retried(lambda: self.exists(spec.name)):
+            return False
+        self._retried(lambda: self._execute(create_table_sql(spec)))
+        if base is not None:
+            self.write(spec.name, self.spark.read.parquet(base), "base")
+        return True
+
+    def read(self, name: str) -> DataFrame:
+        spec = self.spec(name)
+        table = self.spark.read.jdbc(self.url, _quote(name), properties=self.properties)
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+    def write(self, name: str, rows: DataFrame, commit: str) -> None:
+        """Upsert absolute rows, one per key; a write that fails is repeated as a whole."""
+        spec = self.spec(name)
+        staging = staging_name(spec, commit)
 
-    def create(self, spec: TableSpec, unique: list[str] | None = None) -> None:
-        """Create the table only if it is absent; run once before any write."""
-        self._execute(create_table_sql(spec, unique))
+        def upsert() -> None:
+            self._stage(staging, rows.select(*spec.columns))
+            self._execute(upsert_sql(spec, staging))
+            self._execute(f"DROP TABLE IF EXISTS {_quote(staging)}")
 
-    def write(self, spec: TableSpec, rows: DataFrame, commit: str, conflict: list[str] | None = None) -> None:
-        staging = staging_name(spec, commit)
-        staged = rows.select(*[F.col(c) for c in spec.columns])
-        staged = staged.repartition(self.max_writers)
-        options = {**self.properties, "batchsize": str(self.batch_size)}
-        staged.write.mode("overwrite").jdbc(self.url, _quote(staging), properties=options)
-        self._execute(upsert_sql(spec, staging, conflict))
-        self._execute(f"DROP TABLE IF EXISTS {_quote(staging)}")
+        self._retried(upsert)
+
+    def replace(self, name: str, rows: DataFrame, commit: str) -> None:
+        """The same as ``write``: in a database the last write of a key always counts."""
+        self.write(name, rows, commit)

@@ -18,6 +18,7 @@ keeps the outcome of every delivery in a keyed table, from which
 from __future__ import annotations
 
 import json
+import logging
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -31,6 +32,8 @@ from ledgerline.operators.documents import document_source, indexable
 from ledgerline.operators.latest import latest_per_key, latest_transactions
 from ledgerline.schemas import INDEX_NAME, TableSpec
 
+LOG = logging.getLogger(__name__)
+
 RESULT_SCHEMA = (
     "_index string, _id string, source string, _version bigint, "
     "status int, error string, attempts int"
@@ -182,6 +185,9 @@ def deliver(store, docs: DataFrame, commit: str, transport_factory: Callable[[],
     store.create(DELIVERIES_TABLE)
     results = send_documents(docs, transport_factory, max_actions, max_bytes, retries, base_delay)
     store.write(DELIVERIES_TABLE.name, results, commit)
+    failed = store.changes(DELIVERIES_TABLE.name, [commit]).where(F.col("status") >= 300).count()
+    if failed:
+        LOG.warning("%d documents of %s still failed after their retries; see failed_deliveries", failed, commit)
 
 
 def index_content(store) -> DataFrame:

@@ -155,13 +155,31 @@ class TableStore:
             rows = start.unionByName(rows)
         return latest_per_key(rows, spec.key, VERSION).select(*spec.columns)
 
+    def check(self, name: str) -> None:
+        """Raise an error if the table's starting rows lack a column or break its key."""
+        spec, base = self.spec(name), self._base(name)
+        if base is None:
+            return
+        rows = self.spark.read.parquet(base)
+        lacking = [c for c in spec.columns if c not in rows.columns]
+        if lacking:
+            raise ValueError(f"{base} lacks the columns {lacking} of table {name}")
+        without = F.greatest(*[F.col(k).isNull().cast("int") for k in spec.key], F.lit(0))
+        broken = rows.groupBy(*spec.key).count().where((F.col("count") > 1) | (without == 1)).first()
+        if broken:
+            raise ValueError(f"{base} breaks the key {spec.key} of table {name}: {broken}")
+
     def describe(self, names: list[str] | None = None) -> DataFrame:
-        """One row per column: table_name, ordinal, column_name, data_type, key_position."""
+        """One row per column: table_name, ordinal, column_name, data_type, key_position.
+
+        Each table is opened and checked first.
+        """
         rows = []
         for name in names or [t.name for t in OUTPUT_TABLES]:
-            spec = self.spec(name)
-            for ordinal, field in enumerate(spec.schema.fields, start=1):
-                key_position = spec.key.index(field.name) + 1 if field.name in spec.key else None
+            self.check(name)
+            key = self.spec(name).key
+            for ordinal, field in enumerate(self.read(name).schema.fields, start=1):
+                key_position = key.index(field.name) + 1 if field.name in key else None
                 rows.append((name, ordinal, field.name, field.dataType.simpleString(), key_position))
         return self.spark.createDataFrame(
             rows,

@@ -30,6 +30,7 @@ from ledgerline.functions.times import calendar_date, calendar_month, calendar_y
 from ledgerline.operators import totals
 from ledgerline.schemas import CONSOLE_TABLE, DECODED_COLUMNS, REJECTS_TABLE
 from ledgerline.sinks.console import print_records
+from ledgerline.sinks.jdbc import JdbcTables
 from ledgerline.sinks.search_index import index_newest
 from ledgerline.sinks.tables import VERSION, TableStore
 from ledgerline.sinks.upserts import transaction_changes
@@ -140,12 +141,13 @@ class RecordOutputs:
     delivery: dict = field(default_factory=dict)
 
 
-def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs,
-                  settings: StreamSettings, name: str = "records") -> StreamingQuery:
+def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs, settings: StreamSettings,
+                  name: str = "records", tables: TableStore | JdbcTables | None = None) -> StreamingQuery:
     """The stateless branch: quarantine, transactions upsert, index and console.
 
     Each micro-batch is decoded once and cached while its outputs are written;
-    every output is one commit named after the batch.
+    every output is one commit named after the batch. ``tables`` holds the
+    transactions table if it is not in the ``store`` of the other outputs.
     """
     if outputs.rejects:
         store.create(REJECTS_TABLE)
@@ -165,7 +167,7 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
                 )
                 store.write(REJECTS_TABLE.name, rejected.withColumn(VERSION, F.col("seq")), commit)
             if outputs.transactions:
-                store.write(outputs.transactions, transaction_changes(accepted), commit)
+                (tables or store).write(outputs.transactions, transaction_changes(accepted), commit)
             if outputs.index:
                 index_newest(store, accepted, commit, **outputs.delivery)
             if outputs.console:
@@ -199,7 +201,7 @@ def _kinds_of(txns: DataFrame, kinds: list[str]) -> DataFrame:
     return txns.select("seq", "transaction_date", "total_amount", arrived, F.inline(F.array(*entries)))
 
 
-def start_all_totals(messages: DataFrame, store: TableStore, tables: dict[str, str],
+def start_all_totals(messages: DataFrame, store: TableStore | JdbcTables, tables: dict[str, str],
                      settings: StreamSettings, name: str = "totals") -> StreamingQuery:
     """Maintain several kinds of totals in one stateful query.
 
