@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,6 +20,14 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # A space opens a new piece only if a character other than white space follows.
 LOOSE_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 
+# Characters of white space in a row that are encoded without splitting them first.
+LONG_RUN = 10_000
+# White space as the pattern above reads it. The library's regular expressions fail on very long runs of it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+# Characters encoded in one call. A longer text is cut before the next single space, where no token crosses.
+CALL_CHARS = 1 << 20
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+
 
 def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary file."""
@@ -46,20 +55,48 @@ class Encoder:
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         escaped = ["".join(f"\\x{{{ord(c):x}}}" for c in text) for text in self.special]
         self.irregular = "|".join([LOOSE_SPACE, *escaped])
+        self.specials = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each has. Null is an empty text."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, self.irregular).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self.irregular).to_numpy(zero_copy_only=False).copy()
+        for k in np.flatnonzero(pc.greater(pc.binary_length(texts), LONG_RUN)):
+            whole[k] |= LONG_SPACE.search(texts[k].as_py()) is not None
         regular = pc.if_else(pa.array(whole), "", texts)
         ids, counts = self._encode_words(regular)
         if not whole.any():
             return ids, counts
         each = np.split(ids, np.cumsum(counts)[:-1])
         for k in np.flatnonzero(whole):
-            each[k] = self.encoding.encode_to_numpy(texts[k].as_py(), allowed_special="all")
+            each[k] = self._encode_whole(texts[k].as_py())
         return np.concatenate(each), np.array([len(x) for x in each], np.int64)
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        """Encode one text of any kind and length in calls of bounded length."""
+        found = [np.empty(0, np.uint32)]
+        for part in self.specials.split(text):
+            if part in self.special:
+                found.append(np.array([self.special[part]], np.uint32))
+                continue
+            start = 0
+            for run in LONG_SPACE.finditer(part):
+                # The last character of white space belongs to what follows it.
+                end = run.end() - (run.end() < len(part))
+                found += self._encode_pieces(part[start:run.start()])
+                found.append(np.array(self.encoding._encode_single_piece(part[run.start():end]), np.uint32))
+                start = end
+            found += self._encode_pieces(part[start:])
+        return np.concatenate(found)
+
+    def _encode_pieces(self, text: str) -> Iterator[np.ndarray]:
+        start = 0
+        while start < len(text):
+            space = SINGLE_SPACE.search(text, start + CALL_CHARS)
+            end = space.start() if space else len(text)
+            yield self.encoding.encode_to_numpy(text[start:end], disallowed_special=())
+            start = end
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut at spaces: the first word of a text has none before it, all others do."""
         lists = pc.split_pattern(texts, " ")

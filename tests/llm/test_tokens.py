@@ -39,6 +39,17 @@ def test_byte_level_ids_equal_the_library(folder):
     assert split(*tokens.encoder(tokens.read_definition(path)).encode(pa.array(texts))) == want
 
 
+def test_long_texts_and_long_white_space_equal_the_library(folder, monkeypatch):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    encoder, library = tokens.encoder(tokens.read_definition(path)), Tokenizer.from_file(path)
+    texts = [f"a{space * 2_000_000}{after}" for space in " \t\n" for after in ("", "b", "<|endoftext|> c")]
+    texts += ["many  words in a row " * 9000, "x" * 100_000 + " " * 10_000, "\x1c" * 30_000 + " a", " \n　" * 9000 + "é"]
+    monkeypatch.setattr(tokens, "CALL_CHARS", 5000)
+    for text in texts:
+        ids, counts = encoder.encode(pa.array(["a b", text, None]))
+        assert split(ids, counts)[1] == library.encode(text, add_special_tokens=False).ids
+
+
 def test_prefix_encoding_and_decoding_equal_the_library(folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     texts, library = odd_texts(), Tokenizer.from_file(path)
