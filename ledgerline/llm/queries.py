@@ -45,8 +45,7 @@ def fold(id_col: str, folds: int) -> Column:
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document, by models learned from nine tenths of them."""
-    docs = documents(spark, data_dir)
-    scored = scoring.score_documents(docs, docs.where(fold("doc_id", 10) != 0))
+    scored = scoring.score_documents(documents(spark, data_dir), fold("doc_id", 10) != 0)
     return scored.withColumn("held_out", fold("doc_id", 10) == 0)
 
 
