@@ -221,7 +221,7 @@ def prune(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
 
     compared = pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", compare("signature_a", "signature_b").alias("alike"))
-    return compared.where(~F.isnan("alike"))
+    return compared.where("alike is not null")  # pandas hands NaN over as null
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -106,3 +106,12 @@ def test_fingerprints_follow_the_next_text_and_estimate_likeness(spark):
             errors.append(got[doc_id]["near_edited"] - len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
     assert got[None]["fingerprint"] == got[0]["fingerprint"]
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.08
+
+
+def test_pruning_drops_unlike_pairs_and_keeps_similar_ones(spark):
+    shared = [f"s{k}" for k in range(400)]
+    texts = [" ".join(shared[:400 - cut] + [f"t{cut}x{k}" for k in range(cut)]) for cut in (0, 10, 30, 160, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    pairs = spark.createDataFrame([(0, k) for k in range(1, 5)], "a long, b long")
+    left = neardup.prune(pairs, neardup.sketch(docs, 5), 0.8).collect()
+    assert {r["b"] for r in left} == {1, 2}
