@@ -20,7 +20,7 @@ PROFILE_SIZE = 300
 # Bits that hold a code point in the number of an n-gram.
 CODE_BITS = 21
 # Letters whose n-grams are counted at once, and text handled at once: each letter gives several n-grams.
-PIECE_LETTERS = 1 << 20
+PIECE_LETTERS = 1 << 17
 GRAM_BATCH_BYTES = 2 << 20
 
 
@@ -32,17 +32,19 @@ def count_grams(letters: str) -> tuple[np.ndarray, np.ndarray]:
     code points, so it is the same for every text. A long text is counted
     piece by piece, which bounds the memory.
     """
-    codes = np.frombuffer(f" {letters.strip()} ".encode("utf-32-le"), np.uint32).astype(np.int64)
-    if len(codes) < 3:
+    padded = f" {letters.strip()} "
+    if len(padded) < 3:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     counted = []
-    for start in range(0, len(codes), PIECE_LETTERS):
+    for start in range(0, len(padded), PIECE_LETTERS):
+        piece = padded[start:start + PIECE_LETTERS + LONGEST - 1]
+        codes = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
         found = []
         for length in range(1, LONGEST + 1):
-            size = min(PIECE_LETTERS, len(codes) - start - length + 1)
+            size = min(PIECE_LETTERS, len(codes) - length + 1)
             if size <= 0:
                 continue
-            places = [codes[start + k:start + k + size] for k in range(length)]
+            places = [codes[k:k + size] for k in range(length)]
             grams = sum(place << CODE_BITS * (LONGEST - 1 - k) for k, place in enumerate(places))
             found.append(grams if length < 3 else grams[places[1] != ord(" ")])
         counted.append(np.unique(np.concatenate(found), return_counts=True))

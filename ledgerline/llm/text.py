@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Text handled at once in a Python worker. A longer text makes up a batch of its own.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text",
