@@ -29,7 +29,7 @@ while SIZES[-1] < 1 << 40:
 # the chance that it is similar enough is below the miss probability.
 STEP = 32
 MISS = 1e-4
-SKETCH_BATCH_BYTES = 4 << 20
+SKETCH_BATCH_BYTES = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -226,16 +226,16 @@ def prune(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
 
 def confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs whose full sets have at least ``percent`` of their union in common."""
-    @F.pandas_udf("boolean")
-    def linked(a: pd.Series, b: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         result = []
-        for start in range(0, len(a), 256):
+        for start in range(0, len(a), 64):
             sets = [np.split(runs, np.cumsum(counts)[:-1]) for runs, counts in (
-                shingle_sets(pa.array(x.iloc[start:start + 256], pa.string()), shingle_words) for x in (a, b))]
+                shingle_sets(x.slice(start, 64), shingle_words) for x in (a, b))]
             for left, right in zip(*sets):
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 result.append(100 * common >= percent * (len(left) + len(right) - common))
-        return pd.Series(result, dtype=bool)
+        return pa.array(result, pa.bool_())
 
     def side(name: str) -> DataFrame:
         return texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))

@@ -22,6 +22,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, stop - start)
+    # Workers live on for other tasks, so what Arrow no longer uses goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
