@@ -145,7 +145,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, by best-fit decreasing.
 
     ``pieces`` has a ``length`` of 1 to ``capacity`` in each row; the result
-    has the same rows and columns and these two. Sequences are filled from
+    has the same rows and columns and these two, which replace columns of
+    ``pieces`` with their names. Sequences are filled from
     offset 0 without gaps. Only the count of pieces per length, at most
     ``capacity`` numbers, reaches the driver. An empty table stays empty;
     equal rows are pieces of their own.
@@ -155,12 +156,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     # Pieces of one length are ranked within groups, so that a frequent length is no single task.
-    numbered = materialize(pieces.withColumns({
-        "_group": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
-    group_sizes = numbered.groupBy("length", "_group").agg(F.count("*").alias("_size"))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    group_starts = group_sizes.select(
-        "length", "_group", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    kept = pieces.drop("sequence_id", "offset")
+    numbered = materialize(kept.select(F.struct("*").alias("piece"), "length", F.spark_partition_id().alias("part"),
+                                       F.monotonically_increasing_id().alias("number")))
+    part_sizes = numbered.groupBy("length", "part").agg(F.count("*").alias("size"))
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    part_starts = part_sizes.select("length", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     counts = {r["length"]: r["n"] for r in numbered.groupBy("length").agg(F.count("*").alias("n")).collect()}
     table = pd.DataFrame(best_fit_decreasing(counts, capacity), columns=Placement._fields)
     table = table.sort_values(["length", "rank"], ignore_index=True)
@@ -177,8 +178,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return pd.DataFrame({"sequence_id": rule["sequence"].to_numpy() + beyond // each,
                              "offset": rule["offset"].to_numpy() + beyond % each * length.to_numpy()})
 
-    in_group = Window.partitionBy("length", "_group").orderBy("_row")
-    ranked = (numbered.withColumn("_rank", F.row_number().over(in_group) - 1)
-              .join(group_starts, ["length", "_group"])
-              .withColumn("_place", place(F.col("length").cast("long"), F.col("_rank") + F.col("_before"))))
-    return ranked.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    in_part = Window.partitionBy("length", "part").orderBy("number")
+    ranked = (numbered.withColumn("rank", F.row_number().over(in_part) - 1)
+              .join(part_starts, ["length", "part"])
+              .withColumn("place", place(F.col("length").cast("long"), F.col("rank") + F.col("before"))))
+    return ranked.select("piece.*", "place.sequence_id", "place.offset")

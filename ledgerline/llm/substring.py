@@ -18,8 +18,12 @@ from ledgerline.session import materialize
 WINDOW = 50
 # A window's minimiser is the smallest hash of this many consecutive words in it.
 MINIMISER_WORDS = 5
-# Strings of one minimiser that meet in one group; more are dealt to several.
-GROUP_STRINGS = 4096
+# Windows of a string; longer runs of one minimiser are cut, so that repetitive texts give many strings.
+STRING_WINDOWS = 4096
+# Words of one minimiser's strings that meet in one group; more are dealt to several.
+GROUP_WORDS = 300_000
+# Words of a text after which its strings may go to another of those groups.
+SALTED_WORDS = 1 << 16
 # Bytes of strings whose windows are counted together in a task.
 COUNTED_BYTES = 6 << 20
 STRETCH = pa.schema([("id", pa.int64()), ("copy", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()),
@@ -27,7 +31,7 @@ STRETCH = pa.schema([("id", pa.int64()), ("copy", pa.int64()), ("start", pa.int6
 
 
 def super_kmers(hashes: np.ndarray, counts: np.ndarray, window: int) -> pd.DataFrame:
-    """Runs of consecutive windows with the same minimiser.
+    """Runs of up to ``STRING_WINDOWS`` consecutive windows with the same minimiser.
 
     ``hashes`` are the word hashes of several texts, ``counts`` the words of
     each. Returns ``row`` (the text), ``anchor`` (the minimiser), ``start``
@@ -47,6 +51,8 @@ def super_kmers(hashes: np.ndarray, counts: np.ndarray, window: int) -> pd.DataF
         return pd.DataFrame({"row": [], "anchor": [], "start": [], "size": []}).astype("int64")
     row, anchor = np.repeat(np.arange(len(counts)), windows), least[at].view(np.int64)
     begins = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])))
+    cuts = -(-np.diff(np.append(begins, len(at))) // STRING_WINDOWS)
+    begins = np.repeat(begins, cuts) + STRING_WINDOWS * ranges(np.zeros_like(cuts), cuts)
     return pd.DataFrame({"row": row[begins], "anchor": anchor[begins], "start": at[begins] - starts_of(counts)[row[begins]],
                          "size": np.diff(np.append(begins, len(at))) + window - 1})
 
@@ -78,8 +84,8 @@ def repeated_windows(strings: pd.DataFrame, window: int) -> tuple[pd.DataFrame,
     """Compare all windows of some packed strings, whose groups are complete.
 
     Returns the stretches to remove (``id, copy, start, stop``), and for
-    minimisers with several groups the windows that came first here, as
-    stretches of one window with their ``digest``.
+    minimisers with several groups the windows that came first here with their
+    ``digest``, as stretches of equal windows that follow one another.
     """
     found, counts = words(pa.array(strings["packed"], pa.string()))
     windows = counts - window + 1
@@ -94,21 +100,24 @@ def repeated_windows(strings: pd.DataFrame, window: int) -> tuple[pd.DataFrame,
     np.minimum.at(first, rank, ids)
     later = ids > first[rank]
     open_ones = np.flatnonzero(~later & (strings["parts"].to_numpy() > 1)[string])
+    new = np.ones(len(open_ones) + 1, bool)
+    new[1:-1] = (np.diff(open_ones) > 1) | (np.diff(string[open_ones]) != 0) | (np.diff(rank[open_ones]) != 0)
+    begins, ends = open_ones[new[:-1]], open_ones[new[1:]]
     listed = found.to_pylist() if len(open_ones) else []
-    digests = [xxhash.xxh3_128_digest(" ".join(listed[at[k]:at[k] + window])) for k in open_ones]
-    undecided = table.iloc[open_ones]
-    return merge_windows(table[later], window), undecided.assign(stop=undecided["start"] + window, digest=digests)
+    digests = [xxhash.xxh3_128_digest(" ".join(listed[at[k]:at[k] + window])) for k in begins]
+    undecided = table.iloc[begins].assign(stop=table["start"].to_numpy()[ends] + window, digest=digests)
+    return merge_windows(table[later], window), undecided
 
 
 def _minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct minimisers with their number of runs."""
+    """Each text's distinct minimisers with the words of their runs."""
     for batch in by_bytes(batches):
         found, counts = words(batch.column("text"))
-        runs = super_kmers(hash_words(found), counts, window).groupby(["row", "anchor"], as_index=False).size()
+        runs = super_kmers(hash_words(found), counts, window).groupby(["row", "anchor"], as_index=False)["size"].sum()
         row = pa.array(runs["row"], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [pa.array(runs["anchor"], pa.int64()), batch.column("id").take(row), batch.column("copy").take(row),
-             pa.array(runs["size"], pa.int64())], ["anchor", "id", "copy", "runs"])
+             pa.array(runs["size"], pa.int64())], ["anchor", "id", "copy", "words"])
 
 
 def _packed_strings(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -127,7 +136,9 @@ def _packed_strings(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         taken = found.take(pa.array(ranges(starts_of(counts)[runs["row"]] + runs["start"].to_numpy(), size)))
         offsets = pa.array(np.append(0, np.cumsum(size)).astype(np.int32))
         packed = pc.binary_join(pa.ListArray.from_arrays(offsets, taken), " ")
-        salt = scramble(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % runs["parts"].to_numpy().astype(np.uint64)
+        place = ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        place = scramble(place) + (runs["start"].to_numpy() // SALTED_WORDS).astype(np.uint64)
+        salt = scramble(place) % runs["parts"].to_numpy().astype(np.uint64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(runs["anchor"], pa.int64()), pa.array(salt.astype(np.int64)), pa.array(runs["parts"], pa.int64()),
              ids, batch.column("copy").take(row), pa.array(runs["start"], pa.int64()), packed],
@@ -185,11 +196,11 @@ def repeated_stretches(docs: DataFrame, window: int = WINDOW, id_col: str = "doc
     known = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).dropna().withColumn(
         "copy", F.xxhash64("text"))
     minimisers = known.mapInArrow(lambda batches: _minimisers(batches, window),
-                                  "anchor long, id long, copy long, runs long")
+                                  "anchor long, id long, copy long, words long")
     frequent = (minimisers.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"),
-                                                 F.sum("runs").alias("runs"))
+                                                 F.sum("words").alias("words"))
                 .where(F.col("first") < F.col("last"))
-                .select("anchor", F.ceil(F.col("runs") / GROUP_STRINGS).alias("parts")))
+                .select("anchor", F.ceil(F.col("words") / GROUP_WORDS).alias("parts")))
     shared = (minimisers.join(frequent, "anchor").groupBy("id", "copy")
               .agg(F.collect_set(F.struct("anchor", "parts")).alias("shared")))
     strings = (known.join(shared, ["id", "copy"])

@@ -31,10 +31,11 @@ def docs_of(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, copy string").repartition(5)
 
 
-@pytest.mark.parametrize("group_strings", [2, 4096])
-def test_repeated_windows_equal_brute_force(spark, monkeypatch, group_strings):
-    monkeypatch.setattr(substring, "GROUP_STRINGS", group_strings)
-    texts = invented_texts()
+@pytest.mark.parametrize("group_words", [150, 300_000])
+def test_repeated_windows_equal_brute_force(spark, monkeypatch, group_words):
+    monkeypatch.setattr(substring, "GROUP_WORDS", group_words)
+    # The last ones repeat one or two words.
+    texts = [*invented_texts(), "a " * 70_000, "b a " * 200, "a " * 9000 + "b a " * 60]
     first, want = {}, {}
     for k, text in enumerate(texts):
         words, removed = text.split(), set()
@@ -84,6 +85,12 @@ def test_groups_equal_brute_force(spark, texts):
     assert by_id[None]["kept"] and by_id[1000]["kept"]
 
 
+def test_repetitive_texts_give_short_strings():
+    runs = substring.super_kmers(np.full(1_000_000, 7, np.uint64), np.array([1_000_000]), 50)
+    assert runs["size"].max() == substring.STRING_WINDOWS + 49
+    assert (runs["size"] - 49).sum() == 1_000_000 - 49
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = docs_of(spark, ["a"]).limit(0)
     assert neardup.group_near_duplicates(empty).count() == 0

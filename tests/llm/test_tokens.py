@@ -104,6 +104,10 @@ def test_packed_pieces_fill_sequences_without_gaps(spark, folder):
     ids = Tokenizer.from_file(path).encode(" word" * 22, add_special_tokens=False).ids + [2]
     assert zlib.crc32(b"".join(map(bytes, whole["ids"]))) == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert packing.pack(packing.tokenize_pieces(docs.limit(0), path, 2, 16), 16).count() == 0
+    named = spark.createDataFrame([(3, "x", 1, 1, 1)], "length int, offset string, part int, number int, place int")
+    packed = packing.pack(named, 16)
+    assert packed.columns == ["length", "part", "number", "place", "sequence_id", "offset"]
+    assert packed.first()["offset"] == 0
 
 
 def test_pipeline_sequences_hold_the_tokens_of_every_text(spark, folder):
