@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_total
-from ledgerline.functions.times import calendar_month, calendar_year
+from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 
 BREAKDOWN_COLUMNS = ("product_id", "product_category", "product_brand", "payment_method")
 # The first attempt to index a document and two retries.
@@ -41,6 +41,23 @@ def monthly_sales_breakdown(txns: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(txns: DataFrame) -> DataFrame:
+    """How many customers of each first-purchase month bought in each later month.
+
+    A customer's ``cohort`` is the UTC month of their earliest purchase. Rows
+    without a customer or a date count nowhere. The first shuffle carries one row
+    per customer and month, the later ones a row per pair of months.
+    """
+    month = F.trunc(calendar_date(F.col("transaction_date")), "month").alias("month")
+    active = (txns.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+              .groupBy("customer_id", month).agg(F.count("*").alias("transactions")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cells = active.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count("*").alias("customers"), F.sum("transactions").alias("transactions"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cells.select("cohort", "month", size.alias("cohort_size"), "customers", "transactions")
+
+
 def failed_index_deliveries(attempts: DataFrame) -> DataFrame:
     """Deliveries in an attempt log that never succeeded and used all their retries.
 

@@ -120,10 +120,10 @@ def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_transactions(_copies(spark, data_dir))
 
 
-def _latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's latest version, with only the columns that totals read."""
-    columns = ["seq", "transaction_id", "transaction_date", "product_category", "total_amount"]
-    return latest.latest_transactions(_copies(spark, data_dir).select(*columns))
+def _latest_sales(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("product_category",)) -> DataFrame:
+    """Each transaction's latest version, with its date, its amount and only those other ``columns`` that are read."""
+    return latest.latest_transactions(_copies(spark, data_dir).select(
+        "seq", "transaction_id", "transaction_date", "total_amount", *columns))
 
 
 def deduplicated_sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,12 +331,18 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases of each customer in each currency, each transaction counted once."""
-    return summaries.customer_summary(latest.latest_transactions(_copies(spark, data_dir)))
+    return summaries.customer_summary(_latest_sales(spark, data_dir, ("customer_id", "currency", "product_id")))
+
+
+def customer_retention(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """How many customers buy again in later months, over the transactions table brought up to date."""
+    return summaries.customer_retention(upsert_transactions(spark, data_dir, store))
 
 
 def monthly_sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by product, category, brand and payment method, each transaction counted once."""
-    return summaries.monthly_sales_breakdown(latest.latest_transactions(_copies(spark, data_dir)))
+    columns = ("currency", "product_quantity", *summaries.BREAKDOWN_COLUMNS)
+    return summaries.monthly_sales_breakdown(_latest_sales(spark, data_dir, columns))
 
 
 def failed_index_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

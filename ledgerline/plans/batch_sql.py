@@ -390,7 +390,21 @@ SELECT c.normalized_category, c.product_category AS category, c.messages, c.tota
 FROM c JOIN s USING (normalized_category)
 """)
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH bought AS (
+  SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM ({UPSERT_TRANSACTIONS_SQL}) WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, min(month) AS cohort FROM bought GROUP BY customer_id
+), sizes AS (
+  SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort
+)
+SELECT cohort, month, cohort_size, count(DISTINCT customer_id) AS customers, count(*) AS transactions
+FROM bought JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "customer_retention": CUSTOMER_RETENTION_SQL,
     "category_variants": CATEGORY_VARIANTS_SQL,
     "sales_per_currency_day": SALES_PER_CURRENCY_DAY_SQL,
     "amount_mismatches": AMOUNT_MISMATCHES_SQL,

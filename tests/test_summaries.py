@@ -27,6 +27,15 @@ def test_breakdown_counts_every_sale_once_per_dimension(spark):
         assert sum(r["units"] for r in got if r["dimension"] == name) == 2
 
 
+def test_cohorts_begin_with_the_earliest_purchase(spark):
+    months = [("ann", 3), ("ann", 1), ("ann", 1), ("bob", 1), ("bob", 2), ("cy", 2), ("", 3), (None, 1), ("cy", None)]
+    rows = spark.createDataFrame([(c, m and dt.datetime(2025, m, 28, 23, 59)) for c, m in months],
+                                 "customer_id string, transaction_date timestamp")
+    got = {(r.cohort.month, r.month.month): tuple(r)[2:] for r in summaries.customer_retention(rows).collect()}
+    assert got == {(1, 1): (2, 2, 3), (1, 2): (2, 1, 1), (1, 3): (2, 1, 1), (2, 2): (1, 1, 1), (3, 3): (1, 1, 1)}
+    assert summaries.customer_retention(rows.limit(0)).count() == 0
+
+
 def test_only_exhausted_deliveries_are_reported(spark):
     at = dt.datetime(2025, 1, 1)
     log = [(1, 7, "a", 1, at, 500, "busy"), (2, 7, "a", 2, at, 500, "busy"), (3, 7, "a", 3, at, None, None),
