@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import money_total
-from ledgerline.operators import audits, documents, latest, running, summaries, totals
+from ledgerline.operators import audits, documents, forecast, latest, running, summaries, totals
 from ledgerline.plans import inputs
 from ledgerline.schemas import (
     CONSOLE_TABLE,
@@ -345,6 +345,11 @@ def monthly_sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_sales_breakdown(_latest_sales(spark, data_dir, columns))
 
 
+def forecast_category_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily units four weeks ahead, and the same forecast tested on the latest four weeks."""
+    return forecast.forecast_category_units(_latest_sales(spark, data_dir, ("product_category", "product_quantity")))
+
+
 def failed_index_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that the search index never accepted, although all retries were made."""
     return summaries.failed_index_deliveries(spark.read.parquet(inputs.table_path(data_dir, inputs.INDEX_DELIVERIES)))
