@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -139,3 +140,18 @@ def test_decoder_matches_plain_python_over_odd_table(spark, data_root):
         if status == "accepted":
             for column, value in expected.items():
                 assert getattr(row, column) == value, (rec["seq"], column)
+
+
+def test_decoding_fits_methods_that_the_jvm_compiles(spark, capsys):
+    """The JVM interprets methods of 8,000 bytes or more, which takes several times as long."""
+    messages = frame(spark, [(1, "k", payload(), BASE_TIME)])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for decoded in (decode.accepted_transactions(messages), decode.rejected_messages(messages),
+                        decode.strict_transactions(messages)):
+            decoded.explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
