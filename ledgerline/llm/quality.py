@@ -1,27 +1,30 @@
 """A quality classifier learned from pairs of a better and a worse text.
 
 A text is described by measures of its form and by its words, each hashed into one of a few hundred groups.
+All labelled texts are learned from. They are dealt into blocks, and in a block every better text is paired
+with every worse one. Tasks add up what the blocks say, so the driver gets sums of a fixed size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.text import by_bytes, hash_words, words
+from ledgerline.operators.arrival import number_rows
+from ledgerline.session import materialize
 
 # A score at the threshold; texts below it are rejected.
 THRESHOLD = 0.3
-# Labelled texts and pairs used for learning, chosen by hash.
-MAX_LABELLED = 20_000
-MAX_PAIRS = 50_000
-# Pairs whose differences are held at once.
-PAIR_CHUNK = 4_000
+# Labelled texts in a block, and how many of the rarer label each block has at least, if there are as many.
+BLOCK_TEXTS = 1_000
+BLOCK_RARER = 50
 # Groups of words by their hash, and text whose words are hashed at once.
 WORD_GROUPS = 256
 WORD_BATCH_BYTES = 1 << 20
@@ -77,55 +80,113 @@ class Ranking(NamedTuple):
     offset: float
 
 
-def fit_pairs(values: np.ndarray, better: np.ndarray, worse: np.ndarray, steps: int = 8, ridge: float = 1e-3) -> np.ndarray:
+def deal_blocks(texts: DataFrame, measures: list[str], counts: dict[int, int]) -> DataFrame:
+    """Blocks of labelled texts: their ``features`` as a matrix, their ``label``, and ``own``, all as bytes.
+
+    Texts of a label that few have are in several blocks, so that each block has pairs; ``own`` marks
+    them in one of those only.
+    """
+    blocks = -(-sum(counts.values()) // BLOCK_TEXTS)
+    rarer = min(counts, key=counts.get)
+    copies = min(blocks, -(-BLOCK_RARER * blocks // counts[rarer]))
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == rarer, copies - 1).otherwise(0))).alias("copy")
+    dealt = texts.select("*", copy).withColumn("block", F.pmod(F.xxhash64("id") + F.col("copy"), F.lit(blocks)))
+
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("id", *measures, "label")])
+        shares = np.frombuffer(b"".join(block["words"].to_pylist()), np.float16).reshape(-1, WORD_GROUPS)
+        features = np.column_stack([*[block[name].to_numpy() for name in measures], shares]).astype(np.float32)
+        label, own = block["label"].to_numpy().astype(np.int8), block["copy"].to_numpy() == 0
+        return pa.table({"features": [features.tobytes()], "label": [label.tobytes()], "own": [own.tobytes()]})
+
+    return dealt.groupBy("block").applyInArrow(pack, "features binary, label binary, own binary")
+
+
+def unpack(block: Row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, the labels and the ``own`` marks of a block."""
+    label = np.frombuffer(block["label"], np.int8)
+    features = np.frombuffer(block["features"], np.float32).reshape(len(label), -1)
+    return features.astype(np.float64), label, np.frombuffer(block["own"], bool)
+
+
+def spread_sums(block: Row) -> np.ndarray:
+    """Number, sum and sum of squares of each feature."""
+    features, _, own = unpack(block)
+    return np.stack([np.full(features.shape[1], own.sum()), features[own].sum(axis=0), (features[own] ** 2).sum(axis=0)])
+
+
+def pair_sums(weights: np.ndarray) -> Callable[[Row], np.ndarray]:
+    """Slope and curvature of the logistic loss over all pairs of a block, and below them the number of pairs."""
+
+    def add_up(block: Row) -> np.ndarray:
+        features, label, _ = unpack(block)
+        good, bad = features[label == 1], features[label == 0]
+        loses = 1 / (1 + np.exp(np.clip(np.subtract.outer(good @ weights, bad @ weights), -30, 30)))
+        curve = loses * (1 - loses)
+        slope = loses.sum(axis=1) @ good - loses.sum(axis=0) @ bad
+        mixed = good.T @ (curve @ bad)
+        curves = (good.T * curve.sum(axis=1)) @ good + (bad.T * curve.sum(axis=0)) @ bad - mixed - mixed.T
+        return np.vstack([slope, curves, np.full(len(weights), loses.size)])
+
+    return add_up
+
+
+def fit_pairs(blocks: DataFrame, spread: np.ndarray, steps: int = 8, ridge: float = 1e-3) -> np.ndarray:
     """Bradley-Terry weights: logistic loss on feature differences, minimised by Newton steps.
 
-    ``better`` and ``worse`` are the rows of ``values`` that make up each pair.
+    ``spread`` is the unit in which each feature is measured for the ridge.
     """
-    weights = np.zeros(values.shape[1])
+    weights = np.zeros(len(spread))
     for _ in range(steps):
-        slope, curve = -ridge * weights, ridge * np.eye(len(weights))
-        for start in range(0, len(better), PAIR_CHUNK):
-            pairs = slice(start, start + PAIR_CHUNK)
-            difference = values[better[pairs]] - values[worse[pairs]]
-            loses = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-            slope += difference.T @ loses / len(better)
-            curve += (difference * (loses * (1 - loses))[:, None]).T @ difference / len(better)
+        sums = blocks.rdd.map(pair_sums(weights / spread)).treeReduce(np.add)
+        slope = sums[0] / spread / sums[-1, 0] - ridge * weights
+        curve = sums[1:-1] / np.outer(spread, spread) / sums[-1, 0] + ridge * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, slope)
-    return weights
+    return weights / spread
+
+
+def score_quantile(blocks: DataFrame, weights: np.ndarray, share: float, count: int) -> float:
+    """The score that this share of the labelled texts stays below, between two scores if need be."""
+
+    def scores(block: Row) -> list[tuple[float]]:
+        features, _, own = unpack(block)
+        return [(value,) for value in (features[own] @ weights).tolist()]
+
+    place = share * (count - 1) + 1
+    near = number_rows(blocks.rdd.flatMap(scores).toDF("score double"), ["score"]).where(
+        F.col("position").isin(int(np.floor(place)), int(np.ceil(place))))
+    found = sorted(row["score"] for row in near.collect())
+    return found[0] + (place % 1) * (found[-1] - found[0])
 
 
 def learn(docs: DataFrame, labels: DataFrame, label_col: str, reject_share: float | None = None,
           id_col: str = "doc_id", text_col: str = "text") -> Ranking:
     """Learn to rank texts labelled 1 above texts labelled 0.
 
-    At most ``MAX_LABELLED`` labelled texts are used, the first by hash of
-    their id; rows with a null id or label are left out. The threshold is the
-    quantile ``reject_share`` of their scores, by default the share of label 0.
-    An id with both labels counts as one text of each. Without texts of both
-    labels every text gets the same passing score.
+    All labelled texts are used; rows with a null id or another label are left
+    out. The threshold is the quantile ``reject_share`` of their scores, by
+    default the share of label 0. An id with both labels counts as one text of
+    each. Without texts of both labels every text gets the same passing score.
     """
-    chosen = (labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).dropna()
-              .distinct().orderBy(F.xxhash64("id"), "id", "label").limit(MAX_LABELLED))
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label"))
+    # A merge join, as labels may be too many for one machine to hold.
+    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1)).distinct().hint("merge")
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(known, "id")
     measures = features(F.col("text"))
-    rows = (texts.join(F.broadcast(chosen), "id")
-            .select("id", "label", word_shares("text").alias("words"), *[column.alias(name) for name, column in measures.items()])
-            .toArrow().sort_by([(name, "ascending") for name in ("id", *measures, "label")]))
-    label = rows["label"].to_numpy()
-    if len(set(label)) < 2:
+    counts = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return Ranking(dict.fromkeys(measures, 0.0), [0.0] * WORD_GROUPS, 0.0)
-    shares = np.frombuffer(b"".join(rows["words"].to_pylist()), np.float16).reshape(-1, WORD_GROUPS)
-    values = np.column_stack([*[rows[name].to_numpy() for name in measures], shares]).astype(np.float32)
-    spread = np.maximum(values.std(axis=0, dtype=np.float64), 1e-6).astype(np.float32)
+    described = texts.select("id", "label", word_shares("text").alias("words"),
+                             *[column.alias(name) for name, column in measures.items()])
+    blocks = materialize(deal_blocks(described, list(measures), counts))
+    number, total, squares = blocks.rdd.map(spread_sums).treeReduce(np.add)
+    spread = np.maximum(np.sqrt(np.maximum(squares / number - (total / number) ** 2, 0)), 1e-6)
     # Words are many and single ones say little: their weights are held back more than those of the measures.
     spread[len(measures):] = WORD_RESTRAINT * np.maximum(spread[len(measures):], spread[len(measures):].mean())
-    picks = np.random.default_rng(0)
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    pairs = min(MAX_PAIRS, len(good) * len(bad))
-    weights = fit_pairs(values / spread, picks.choice(good, pairs), picks.choice(bad, pairs)) / spread
-    share = (label == 0).mean() if reject_share is None else reject_share
-    threshold = np.quantile(values @ weights, share)
+    weights = fit_pairs(blocks, spread)
+    count = sum(counts.values())
+    share = counts[0] / count if reject_share is None else reject_share
+    threshold = score_quantile(blocks, weights, share, count)
     return Ranking(dict(zip(measures, weights.tolist())), weights[len(measures):].tolist(),
                    float(np.log(THRESHOLD / (1 - THRESHOLD)) - threshold))
 

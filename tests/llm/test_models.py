@@ -116,6 +116,22 @@ def test_quality_ranks_unseen_texts(spark):
     assert set(quality.learn(docs, labels.limit(0), "quality").weights.values()) == {0.0}
 
 
+def test_quality_learns_from_every_labelled_text(spark, monkeypatch):
+    """Labelled texts fill many blocks; the only two worse ones are paired in each, and count once."""
+    monkeypatch.setattr(quality, "BLOCK_TEXTS", 10)
+    texts = [(k, text if k > 1 else text + " !!") for k, text in enumerate(sentences(ENGLISH, 60, 7))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    described = docs.select(F.col("doc_id").alias("id"), (F.col("doc_id") > 1).cast("int").alias("label"),
+                            quality.word_shares("text").alias("words"), F.col("doc_id").cast("double").alias("place"))
+    blocks = [quality.unpack(row) for row in quality.deal_blocks(described, ["place"], {0: 2, 1: 58}).collect()]
+    assert len(blocks) > 1 and all((label == 0).sum() == 2 for _, label, _ in blocks)
+    assert sorted(place for values, _, own in blocks for place in values[own, 0]) == list(range(60))
+    labels = docs.select("doc_id", (F.col("doc_id") > 1).cast("int").alias("quality"))
+    ranking = quality.learn(docs, labels, "quality")
+    scored = docs.select("doc_id", quality.score(docs["text"], ranking).alias("score")).collect()
+    assert {r["doc_id"] for r in scored if r["score"] < quality.THRESHOLD} == {0, 1}
+
+
 def test_rule_measures_equal_plain_counts(spark):
     pick = random.Random(6)
     texts = ["".join(pick.choice(["a", "b", "é", "c|", "#"]) + pick.choice([" ", " ", "\n", "\t", "\x0b"]) for _ in range(n))
