@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import materialize
 
 # Offsets that one task reads in order to carry on a partition's latest time.
-OFFSET_BUCKET = 1 << 20
+OFFSET_BUCKET = 1 << 17
 # The row number within a task takes so many low bits of Spark's increasing ids.
 ROW_BITS = 33
 
@@ -28,7 +28,7 @@ def number_rows(rows: DataFrame, order: list[str], output: str = "position") ->
     starts = ranges.groupBy(task).agg(F.count("*").alias("_size")).select(
         "_task", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
     place = F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)) + 1
-    numbered = ranges.withColumn("_task", task).join(starts, "_task")
+    numbered = ranges.withColumn("_task", task).join(F.broadcast(starts), "_task")
     return numbered.select(*rows.columns, (F.col("_start") + place).alias(output))
 
 
@@ -44,7 +44,7 @@ def latest_so_far(rows: DataFrame, partition: str, order: str, value: str, outpu
     earlier = Window.partitionBy(partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = staged.groupBy(partition, "_bucket").agg(F.max(value).alias("_largest")).select(
         partition, "_bucket", F.max("_largest").over(earlier).alias("_before"))
-    return (staged.withColumn("_so_far", F.max(value).over(inside)).join(carried, [partition, "_bucket"])
+    return (staged.withColumn("_so_far", F.max(value).over(inside)).join(F.broadcast(carried), [partition, "_bucket"])
             .select(*rows.columns, F.greatest("_so_far", "_before").alias(output)))
 
 
