@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Seqs are dealt over so many lanes, each with its own state. A checkpoint fixes the number.
-LANES = 128
+# Seqs are cut into blocks of this length, each with its own state. A checkpoint fixes the length.
+BLOCK_SEQS = 1 << 18
 
 
 class SeenRanges:
@@ -36,11 +36,17 @@ class SeenRanges:
         return np.sort(first[~known])
 
 
+def block_of(seq: Column) -> Column:
+    """The block of a seq. However far apart seqs are, no block has more than ``BLOCK_SEQS`` of them."""
+    return F.floor(seq / F.lit(BLOCK_SEQS)).cast("bigint")
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """The rows of a stream whose ``seq`` was not there before, in this micro-batch or an earlier one.
 
-    The state has the seen seqs as ranges. Messages that arrive in order extend
-    the range of their lane, so the state grows only with gaps. Rejected
+    The state has the seen seqs as ranges, block by block. A micro-batch reads and
+    writes only the blocks of its own seqs. Messages that arrive in order extend
+    the range of their block, so a block's state grows only with gaps. Rejected
     messages should still be among the rows: without their seqs they leave gaps.
     """
     columns = messages.columns
@@ -48,8 +54,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     def keep_new(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = SeenRanges(*(state.get if state.exists else ([], [])))
         for batch in batches:
-            yield batch.iloc[seen.add(batch["seq"].to_numpy() // LANES)][columns]
+            yield batch.iloc[seen.add(batch["seq"].to_numpy())][columns]
         state.update((seen.firsts.tolist(), seen.lasts.tolist()))
 
-    return messages.withColumn("_lane", F.pmod("seq", F.lit(LANES))).groupBy("_lane").applyInPandasWithState(
+    return messages.withColumn("_block", block_of(F.col("seq"))).groupBy("_block").applyInPandasWithState(
         keep_new, messages.schema, "firsts array<bigint>, lasts array<bigint>", "append", GroupStateTimeout.NoTimeout)

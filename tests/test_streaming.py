@@ -232,6 +232,17 @@ def test_seen_ranges_equal_a_set_of_seen_numbers():
     assert (in_order.firsts.tolist(), in_order.lasts.tolist()) == ([0], [99])
 
 
+def test_seqs_with_equal_gaps_are_spread_over_many_states(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.streaming.deliveries import BLOCK_SEQS, block_of
+
+    for gap in (1, 128, 1000):
+        blocks = spark.range(-gap * 5, 8 * BLOCK_SEQS, gap).groupBy(block_of(F.col("id")).alias("block")).count().collect()
+        assert sorted(row["block"] for row in blocks) == list(range(-1, 8))
+        assert max(row["count"] for row in blocks) <= BLOCK_SEQS // gap + 1
+
+
 def test_a_landed_slice_is_written_by_many_tasks(spark, scratch):
     from ledgerline.sources.topic import land_topic
 
