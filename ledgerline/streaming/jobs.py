@@ -158,18 +158,18 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
     def write(batch: DataFrame, commit: str) -> None:
         batch = batch.persist()
         try:
-            accepted = decode.distinct_messages(
-                batch.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS)
-            )
+            # Transactions and the index take the newest message of an id, so copies need not be removed first.
+            copies = batch.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS)
+            accepted = decode.distinct_messages(copies)
             if outputs.rejects:
                 rejected = decode.distinct_messages(
                     batch.where(F.col("status") == decode.REJECTED).select("seq", "msg_value", "reason")
                 )
                 store.write(REJECTS_TABLE.name, rejected.withColumn(VERSION, F.col("seq")), commit)
             if outputs.transactions:
-                (tables or store).write(outputs.transactions, transaction_changes(accepted), commit)
+                (tables or store).write(outputs.transactions, transaction_changes(copies), commit)
             if outputs.index:
-                index_newest(store, accepted, commit, **outputs.delivery)
+                index_newest(store, copies, commit, **outputs.delivery)
             if outputs.console:
                 if outputs.print_console:
                     print_records(accepted)
