@@ -35,13 +35,15 @@ def parse_event_time(text: Column) -> Column:
     )
 
     def instant(iso: Column) -> Column:
-        with_seconds = F.regexp_replace(iso, r"(T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+        # Seconds, if any, follow the 16 characters of date, hour and minute.
+        minute, rest = F.substring(iso, 1, 16), F.substring(iso, 17, 100)
+        with_seconds = F.when(rest.startswith(":"), iso).otherwise(F.concat(minute, F.lit(":00"), rest))
         return F.date_trunc("millisecond", with_seconds.try_cast("timestamp"))
 
     midnight = F.when(F.length(trimmed) == 10, F.lit("T00:00")).otherwise(F.lit(""))
     return (
-        F.when(trimmed.rlike(EPOCH_MILLIS), from_millis)
-        .when(trimmed.rlike(ISO_WITH_OFFSET), instant(trimmed))
+        F.when(trimmed.rlike(ISO_WITH_OFFSET), instant(trimmed))
+        .when(trimmed.rlike(EPOCH_MILLIS), from_millis)
         .when(trimmed.rlike(ISO_WITHOUT_OFFSET), instant(F.concat(trimmed, midnight, F.lit("Z"))))
         .cast("timestamp")
     )

@@ -55,6 +55,14 @@ def _text(name: str) -> Column:
     return text if name in STRING_FIELDS else F.trim(text)
 
 
+def _is_regular(members: Column) -> Column:
+    """Whether a payload has every transaction field once and no other member.
+
+    Most messages do, and their names need no further look.
+    """
+    return F.sort_array(F.map_keys(members)) == F.array(*[F.lit(name) for name in sorted(FIELD_TO_COLUMN)])
+
+
 def _last_members(value: Column, members: Column) -> Column:
     """The members, each repeated name with its last value, where a map lookup would find the first.
 
@@ -64,7 +72,8 @@ def _last_members(value: Column, members: Column) -> Column:
     names = F.map_keys(members)
     known = F.transform(F.array(F.from_json(value, _LAST_SCHEMA, _JSON_OPTIONS)), lambda last: F.map_from_arrays(
         F.array(*[F.lit(name) for name in FIELD_TO_COLUMN]), F.array(*[last[name] for name in FIELD_TO_COLUMN])))[0]
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), known).otherwise(members)
+    repeated = ~F.col("_regular") & (F.size(F.array_distinct(names)) < F.size(names))
+    return F.when(repeated, known).otherwise(members)
 
 
 def _is_flat_object(value: Column) -> Column:
@@ -80,17 +89,19 @@ def _is_flat_object(value: Column) -> Column:
 
 def _reason(value: Column) -> Column:
     """The first broken rule of a message, or null when it is accepted."""
-    trimmed = F.trim(value)
-    parsed = F.when(F.col("_members").isNotNull(), F.lit(True))
-    unknown = F.filter("_names", lambda name: ~name.isin(*FIELD_TO_COLUMN))
+    # Only a payload that is not an object gets as far as the rules for those.
+    unparsed = (
+        F.when(value.isNull(), F.lit("null payload"))
+        .when(F.trim(value) == "", F.lit("empty payload"))
+        .when(F.trim(value).startswith("["), F.lit("not a JSON object: top-level array"))
+        .when(value.rlike(r'^\s*(true|false|-?[0-9]|")'), F.lit("not a JSON object"))
+        .otherwise(F.lit("invalid JSON"))
+    )
+    # Written without a lone brace, which Spark's explain("codegen") cannot indent.
     rules: list[tuple[Column, Column]] = [
-        (value.isNull(), F.lit("null payload")),
-        (trimmed == "", F.lit("empty payload")),
-        (parsed.isNull() & trimmed.startswith("["), F.lit("not a JSON object: top-level array")),
-        (parsed.isNull() & value.rlike(r'^\s*(true|false|-?[0-9]|")'), F.lit("not a JSON object")),
-        (parsed.isNull(), F.lit("invalid JSON")),
-        (~(value.endswith("}") | value.rlike(r"\}\s*$")), F.lit("invalid JSON: data after the object")),
-        (F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(F.array_distinct(unknown), ", "))),
+        (F.col("_members").isNull(), unparsed),
+        (~((F.ascii(F.substring(value, -1, 1)) == ord("}")) | value.rlike(r"\x7D\s*$")), F.lit("invalid JSON: data after the object")),
+        (F.size("_unknown") > 0, F.concat(F.lit("unknown field: "), F.array_join(F.array_distinct("_unknown"), ", "))),
         (~_is_flat_object(value), F.lit("invalid JSON: nested value or data after the object")),
     ]
     for name in REQUIRED_FIELDS:
@@ -110,7 +121,7 @@ def _reason(value: Column) -> Column:
 
 def _verdict(value: Column) -> Column:
     """The status, the reason and the typed transaction columns of a message."""
-    skipped = F.coalesce(value.rlike(_LITERAL_NULL), F.lit(False))
+    skipped = F.col("_members").isNull() & F.coalesce(value.rlike(_LITERAL_NULL), F.lit(False))
     status = (
         F.when(skipped, F.lit(SKIPPED))
         .when(F.col("_reason").isNotNull(), F.lit(REJECTED))
@@ -142,7 +153,12 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "msg_value",
         *keep,
         F.from_json(value, _MEMBER_SCHEMA, _JSON_OPTIONS).alias("_members"),
-    ).withColumns({"_names": F.map_keys("_members"), "_members": _last_members(value, F.col("_members"))})
+    ).withColumn("_regular", F.coalesce(_is_regular(F.col("_members")), F.lit(False)))
+    unknown = F.filter(F.map_keys("_members"), lambda name: ~name.isin(*FIELD_TO_COLUMN))
+    parsed = parsed.withColumns({
+        "_unknown": F.when(~F.col("_regular"), unknown),
+        "_members": _last_members(value, F.col("_members")),
+    })
     # Trimmed texts are columns of their own. A bare lookup would be repeated wherever its value is used.
     texts = parsed.withColumns({f"_{name}": _text(name) for name in FIELD_TO_COLUMN})
     values = texts.withColumns({

@@ -4,7 +4,9 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.schemas import FIELD_TO_COLUMN
 from ledgerline.sources import decode
 from tests import brute_force
 from tests.messages import BASE_TIME, frame, payload, without
@@ -155,3 +157,13 @@ def test_decoding_fits_methods_that_the_jvm_compiles(spark, capsys):
             assert sizes and max(sizes) < 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_only_payloads_with_every_field_once_skip_the_look_at_names(spark):
+    names = list(FIELD_TO_COLUMN)
+    payloads = [names, names[::-1], names[1:], [*names, "extra"], [*names, names[0]], [*names[1:], names[1]]]
+    texts = [(k, "{" + ", ".join(f'"{name}": null' for name in found) + "}") for k, found in enumerate(payloads)]
+    members = F.from_json("text", decode._MEMBER_SCHEMA)
+    rows = spark.createDataFrame(texts, "k int, text string").withColumn("members", members)
+    assert [row[0] for row in rows.orderBy("k").select(decode._is_regular(F.col("members"))).collect()] == [
+        True, True, False, False, False, False]
