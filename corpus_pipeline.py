@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import language, neardup, packing, quality, substring
 from ledgerline.llm.queries import END_OF_TEXT, SEQUENCE_TOKENS, documents, vocabulary
-from ledgerline.session import new_run_folder
+from ledgerline.session import limit_batches, new_run_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that a classifier learned from ``labels`` scores below its threshold."""
+    """Drop documents that a classifier learned from ``labels`` scores below its threshold.
+
+    This stage comes first and limits the rows per batch for all stages.
+    """
+    limit_batches(spark)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     ranking = quality.learn(docs, labels, "quality")
     return docs.where(quality.score(docs["text"], ranking) >= quality.THRESHOLD)
