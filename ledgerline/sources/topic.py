@@ -18,21 +18,27 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 # Bits of a packed Kafka position kept for the offset; the partition takes the rest.
 OFFSET_BITS = 44
 
+# A topic of fewer splits than this for each core is spread before decoding.
+SPLITS_PER_CORE = 3
+
 
 def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
     """All stored message rows of a message folder or file, copies included.
 
-    Decoding is the costly step and runs where the rows are read. A topic
-    stored in fewer splits than the cluster has cores (one large row group,
-    say) is first spread over the cores by a hash of seq; the copies of a
-    message then share a partition, so the later seq de-duplication needs no
-    shuffle of its own. A topic stored in many splits is decoded in place.
+    Decoding is the costly step and runs where the rows are read. Files are
+    split by bytes, but a row group is read as a whole, so some splits have no
+    rows and others hold a large row group. A topic of few splits is therefore
+    first spread evenly over the cores by a hash of seq; the copies of a message
+    then share a partition, so the later seq de-duplication needs no shuffle of
+    its own. A topic stored in many splits is decoded in place.
     """
     frame = spark.read.parquet(path).select(*MESSAGE_COLUMNS)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if frame.rdd.getNumPartitions() < cores:
-            frame = frame.repartition(cores, "seq")
+        splits = frame.rdd.getNumPartitions()
+        if splits < SPLITS_PER_CORE * cores:
+            # As many partitions as keep all cores busy to the end.
+            frame = frame.repartition(max(1, -(-splits // cores)) * cores, "seq")
     return frame
 
 
