@@ -240,13 +240,13 @@ def output_summary(store: TableStore) -> DataFrame:
     """One row per output: its name, row count and money total."""
     amount = F.get_json_object(F.col("source"), "$.totalAmount").cast("double")
     parts = [
-        ("transactions", store.read(TRANSACTIONS_TABLE.name), F.col("total_amount")),
+        ("transactions", store.read(TRANSACTIONS_TABLE.name, ["total_amount"]), F.col("total_amount")),
         ("sales_per_category", store.read(SALES_PER_CATEGORY_TABLE.name), F.col("total_sales")),
         ("sales_per_day", store.read(SALES_PER_DAY_TABLE.name), F.col("total_sales")),
         ("sales_per_month", store.read(SALES_PER_MONTH_TABLE.name), F.col("total_sales")),
-        ("index", search_index.index_content(store), amount),
-        ("console", store.read(CONSOLE_TABLE.name), F.col("total_amount")),
-        ("rejects", store.read(REJECTS_TABLE.name), None),
+        ("index", search_index.index_content(store, amount), F.col("source")),
+        ("console", store.read(CONSOLE_TABLE.name, ["total_amount"]), F.col("total_amount")),
+        ("rejects", store.read(REJECTS_TABLE.name, []), None),
     ]
     frames = []
     for name, frame, money in parts:
@@ -290,7 +290,9 @@ def backfill(store: TableStore, messages: DataFrame, delivery: dict, print_conso
     store.replace(SALES_PER_CATEGORY_TABLE.name, totals.sales_per_category(accepted), commit)
     store.replace(SALES_PER_DAY_TABLE.name, totals.sales_per_day(accepted), commit)
     store.replace(SALES_PER_MONTH_TABLE.name, totals.sales_per_month(accepted), commit)
-    search_index.index_newest(store, accepted, commit, **delivery)
+    # The transactions just written are the newest messages, which the index takes too.
+    newest = store.changes(TRANSACTIONS_TABLE.name, [commit]).withColumnRenamed(VERSION, "seq")
+    search_index.deliver(store, search_index.versioned_actions(newest), commit, **delivery)
 
 
 def sales_backfill_job(spark: SparkSession, data_dir: str, store: TableStore | None = None,

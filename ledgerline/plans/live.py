@@ -60,8 +60,8 @@ class Replay:
         self.store = TableStore(spark, f"{self.root}/tables")
 
     def messages(self) -> DataFrame:
-        spread = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return read_message_stream(self.spark, self.landing, spread=spread)
+        """The landed messages. They lie in about as many files as they had tasks, so each query reads them in place."""
+        return read_message_stream(self.spark, self.landing)
 
     def run(self, start: Callable[[DataFrame], list]) -> None:
         """Deliver the topic in two parts, running the queries after each."""

@@ -24,7 +24,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,9 +190,15 @@ def deliver(store, docs: DataFrame, commit: str, transport_factory: Callable[[],
         LOG.warning("%d documents of %s still failed after their retries; see failed_deliveries", failed, commit)
 
 
-def index_content(store) -> DataFrame:
-    """The index as deliveries left it: per id, the newest delivered document."""
+def index_content(store, value: Column | None = None) -> DataFrame:
+    """The index as deliveries left it: per id, the newest delivered document.
+
+    With ``value``, an expression of ``source``, its result takes the place of the
+    document, so that whole documents are not shuffled.
+    """
     delivered = store.changes(DELIVERIES_TABLE.name).where(F.col("status") < 300)
+    if value is not None:
+        delivered = delivered.withColumn("source", value)
     latest = latest_per_key(delivered.select("_index", "_id", "source", "_version"), ["_index", "_id"], "_version")
     return latest.select("_index", "_id", "source")
 

@@ -142,18 +142,22 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self._changes(name)}/{c}" for c in commits])
 
-    def read(self, name: str) -> DataFrame:
-        """The table: per key, the row of the highest version."""
+    def read(self, name: str, values: list[str] | None = None) -> DataFrame:
+        """The table: per key, the row of the highest version.
+
+        With ``values``, only the key and those columns are read and shuffled.
+        """
         spec = self.spec(name)
         base = self._base(name)
-        rows = self.changes(name)
+        columns = spec.columns if values is None else [c for c in spec.columns if c in {*spec.key, *values}]
+        rows = self.changes(name).select(*columns, VERSION)
         if base is not None:
             start = self.spark.read.parquet(base).select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
+                *[F.col(c).cast(spec.schema[c].dataType).alias(c) for c in columns],
                 F.lit(BASE_VERSION).cast("bigint").alias(VERSION),
             )
             rows = start.unionByName(rows)
-        return latest_per_key(rows, spec.key, VERSION).select(*spec.columns)
+        return latest_per_key(rows, spec.key, VERSION).select(*columns)
 
     def check(self, name: str) -> None:
         """Raise an error if the table's starting rows lack a column or break its key."""

@@ -22,12 +22,16 @@ from ledgerline.sinks.tables import VERSION
 TEXT_LIMIT = 255
 
 
+def versioned_transactions(txns: DataFrame) -> DataFrame:
+    """Rows of the transactions table, versioned by their message's seq."""
+    return txns.select(*TRANSACTION_COLUMNS, F.col("seq").alias(VERSION))
+
+
 def transaction_changes(txns: DataFrame) -> DataFrame:
     """Per transaction id, the accepted message with the largest seq, as a
     table row versioned by that seq. It replaces all eleven other columns of
     the stored row, nulls included, or adds a row."""
-    latest = latest_transactions(txns)
-    return latest.select(*TRANSACTION_COLUMNS, F.col("seq").alias(VERSION))
+    return versioned_transactions(latest_transactions(txns))
 
 
 def _all(conditions: list[Column]) -> Column:

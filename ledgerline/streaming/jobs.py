@@ -28,12 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.money import money_total
 from ledgerline.functions.times import calendar_date, calendar_month, calendar_year
 from ledgerline.operators import totals
+from ledgerline.operators.latest import latest_transactions
 from ledgerline.schemas import CONSOLE_TABLE, DECODED_COLUMNS, REJECTS_TABLE
 from ledgerline.sinks.console import print_records
 from ledgerline.sinks.jdbc import JdbcTables
-from ledgerline.sinks.search_index import index_newest
+from ledgerline.sinks.search_index import deliver, versioned_actions
 from ledgerline.sinks.tables import VERSION, TableStore
-from ledgerline.sinks.upserts import transaction_changes
+from ledgerline.sinks.upserts import versioned_transactions
 from ledgerline.sources import decode
 from ledgerline.streaming.deliveries import first_deliveries
 
@@ -145,35 +146,46 @@ def start_records(messages: DataFrame, store: TableStore, outputs: RecordOutputs
                   name: str = "records", tables: TableStore | JdbcTables | None = None) -> StreamingQuery:
     """The stateless branch: quarantine, transactions upsert, index and console.
 
-    Each micro-batch is decoded once and cached while its outputs are written;
-    every output is one commit named after the batch. ``tables`` holds the
-    transactions table if it is not in the ``store`` of the other outputs.
+    Each micro-batch is decoded once and cached while its outputs are written,
+    payloads of rejected messages alone; every output is one commit named after
+    the batch. The newest messages are found once for the transactions table and
+    the index, and the console prints what its table recorded. ``tables`` holds
+    the transactions table if it is not in the ``store`` of the other outputs.
     """
     if outputs.rejects:
         store.create(REJECTS_TABLE)
     if outputs.console:
         store.create(CONSOLE_TABLE)
     decoded = decode.decode_messages(messages)
+    rejected = F.col("status") == decode.REJECTED
+    if outputs.transactions or outputs.index or outputs.console:
+        decoded = decoded.withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+    else:
+        decoded = decoded.where(rejected)
+
+    def write_accepted(copies: DataFrame, commit: str) -> None:
+        # Transactions and the index take the newest message of an id, so copies need not be removed first.
+        newest = latest_transactions(copies).persist()
+        try:
+            if outputs.transactions:
+                (tables or store).write(outputs.transactions, versioned_transactions(newest), commit)
+            if outputs.index:
+                deliver(store, versioned_actions(newest), commit, **outputs.delivery)
+        finally:
+            newest.unpersist()
+        if outputs.console:
+            accepted = decode.distinct_messages(copies)
+            store.write(CONSOLE_TABLE.name, accepted.withColumn(VERSION, F.col("seq")), commit)
+            if outputs.print_console:
+                print_records(store.changes(CONSOLE_TABLE.name, [commit]).select(*DECODED_COLUMNS))
 
     def write(batch: DataFrame, commit: str) -> None:
         batch = batch.persist()
         try:
-            # Transactions and the index take the newest message of an id, so copies need not be removed first.
-            copies = batch.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS)
-            accepted = decode.distinct_messages(copies)
             if outputs.rejects:
-                rejected = decode.distinct_messages(
-                    batch.where(F.col("status") == decode.REJECTED).select("seq", "msg_value", "reason")
-                )
-                store.write(REJECTS_TABLE.name, rejected.withColumn(VERSION, F.col("seq")), commit)
-            if outputs.transactions:
-                (tables or store).write(outputs.transactions, transaction_changes(copies), commit)
-            if outputs.index:
-                index_newest(store, copies, commit, **outputs.delivery)
-            if outputs.console:
-                if outputs.print_console:
-                    print_records(accepted)
-                store.write(CONSOLE_TABLE.name, accepted.withColumn(VERSION, F.col("seq")), commit)
+                bad = decode.distinct_messages(batch.where(rejected).select("seq", "msg_value", "reason"))
+                store.write(REJECTS_TABLE.name, bad.withColumn(VERSION, F.col("seq")), commit)
+            write_accepted(batch.where(F.col("status") == decode.ACCEPTED).select(*DECODED_COLUMNS), commit)
         finally:
             batch.unpersist()
 

@@ -209,3 +209,19 @@ def test_executors_retry_failed_bulk_requests(spark, scratch):
     assert max(r.attempts for r in deliveries) == 2
     assert {r._id for r in search_index.index_content(store).collect()} == {f"t{i}" for i in range(1, 8)}
     assert search_index.failed_deliveries(store).count() == 0
+
+
+def test_summary_of_outputs_reads_amounts_only(spark, scratch, capsys):
+    """Whole transactions and records would be shuffled only to add up one column."""
+    from ledgerline.plans.batch import OFFLINE_DELIVERY, backfill, output_summary
+
+    store = TableStore(spark, scratch)
+    backfill(store, frame(spark, golden_rows()), OFFLINE_DELIVERY)
+    summary = output_summary(store)
+    got = {r.output: (r.rows, r.total) for r in summary.collect()}
+    assert got["transactions"] == got["index"] == (7, 1180.0)
+    assert got["console"] == (8, 1580.0) and got["rejects"] == (0, None)
+    capsys.readouterr()
+    summary.explain()
+    plan = capsys.readouterr().out
+    assert "total_amount" in plan and "product_name" not in plan
